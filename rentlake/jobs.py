@@ -17,7 +17,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentlake.plans import activity, catalog, payments
+from rentlake.plans import activity, catalog, payments, sales
 from rentlake.sources import Tables
 
 # --- catalogue -----------------------------------------------------------------------
@@ -188,6 +188,53 @@ def approx_payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.approx_payment_quantiles(Tables(spark, data_dir).payment)
 
 
+# --- sales API responses -------------------------------------------------------------
+
+
+def classify_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.classify_pages(Tables(spark, data_dir).api_pages)
+
+
+def page_retry_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.page_retry_summary(Tables(spark, data_dir).api_pages)
+
+
+def run_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.run_outcome(Tables(spark, data_dir).api_pages)
+
+
+def latest_run_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.latest_run_per_day(Tables(spark, data_dir).api_pages)
+
+
+def decode_json_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.decode_json_pages(Tables(spark, data_dir).api_pages)
+
+
+def daily_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.daily_sales_totals(Tables(spark, data_dir).api_pages)
+
+
+def sales_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.sales_per_product(Tables(spark, data_dir).api_pages)
+
+
+def top_clients_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.top_clients_by_spend(Tables(spark, data_dir).api_pages)
+
+
+def records_date_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.records_date_mismatch(Tables(spark, data_dir).api_pages)
+
+
+def repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.repeated_records(Tables(spark, data_dir).api_pages)
+
+
+def approx_distinct_clients_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.approx_distinct_clients_per_day(Tables(spark, data_dir).api_pages)
+
+
 # --- command line --------------------------------------------------------------------
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from rentlake import jobs
-from rentlake.plans import activity, catalog, payments
+from rentlake.plans import activity, catalog, payments, sales
 from tests.compare import duck, rows_of_spark, rows_of_sql, same_rows
 
 # (report, SQL, whether row order is part of the result)
@@ -42,6 +42,16 @@ CASES = [
     ("rentals_without_payment", payments.RENTALS_WITHOUT_PAYMENT_SQL, False),
     ("duplicate_payment_rows", payments.DUPLICATE_PAYMENT_ROWS_SQL, False),
     ("split_payments", payments.SPLIT_PAYMENTS_SQL, False),
+    ("classify_pages", sales.CLASSIFY_PAGES_SQL, False),
+    ("page_retry_summary", sales.PAGE_RETRY_SUMMARY_SQL, False),
+    ("run_outcome", sales.RUN_OUTCOME_SQL, False),
+    ("latest_run_per_day", sales.LATEST_RUN_PER_DAY_SQL, False),
+    ("decode_json_pages", sales.DECODE_JSON_PAGES_SQL, False),
+    ("daily_sales_totals", sales.DAILY_SALES_TOTALS_SQL, False),
+    ("sales_per_product", sales.SALES_PER_PRODUCT_SQL, False),
+    ("top_clients_by_spend", sales.TOP_CLIENTS_BY_SPEND_SQL, True),
+    ("records_date_mismatch", sales.RECORDS_DATE_MISMATCH_SQL, False),
+    ("repeated_records", sales.REPEATED_RECORDS_SQL, False),
 ]
 
 
