@@ -42,7 +42,7 @@ def date_parts(date_text: str | Column) -> tuple[Column, Column, Column]:
 
     Malformed text gives nulls instead of failing the job.
     """
-    parsed = F.try_to_date(_col(date_text), F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(_col(date_text), "yyyy-MM-dd")
     return (
         F.date_format(parsed, "yyyy"),
         F.date_format(parsed, "MM"),

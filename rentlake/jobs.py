@@ -17,7 +17,10 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentlake.plans import activity, catalog, payments, sales
+from rentlake.plans import activity, catalog, ingestion, payments, sales
+from rentlake.session import new_work_dir
+from rentlake.sinks import read_purchases_avro, read_sales_csv
+from rentlake.sources.tables import read_csv_table, write_csv_table
 from rentlake.sources import Tables
 
 # --- catalogue -----------------------------------------------------------------------
@@ -235,6 +238,88 @@ def approx_distinct_clients_per_day(spark: SparkSession, data_dir: str) -> DataF
     return sales.approx_distinct_clients_per_day(Tables(spark, data_dir).api_pages)
 
 
+# --- loads ---------------------------------------------------------------------------
+
+# Request days read back by ``read_sales_partitions``.
+READ_BACK_START, READ_BACK_END = "2024-01-10", "2024-01-11"
+# The period whose unloaded feed-days ``backfill_missing_dates`` lists.
+BACKFILL_START, BACKFILL_END = "2024-01-01", "2024-01-30"
+
+
+def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingestion.validate_requests(Tables(spark, data_dir).load_requests)
+
+
+def conform_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit every decoded record to the purchase schema; rejects also go to a quarantine
+    table below the shared folder."""
+    checked = sales.conform_records(Tables(spark, data_dir).api_pages)
+    checked.where(checked.reject_reason.isNotNull()).write.mode("overwrite").parquet(
+        f"{new_work_dir(spark, 'conform_records')}/quarantine"
+    )
+    return checked
+
+
+def raw_page_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land raw pages below a fresh folder and return the stored manifest."""
+    t = Tables(spark, data_dir)
+    base = new_work_dir(spark, "raw_page_landing")
+    manifest = ingestion.land_raw_pages(spark, t.load_requests, t.api_pages, base)
+    manifest.write.mode("overwrite").parquet(f"{base}/_manifest")
+    return spark.read.parquet(f"{base}/_manifest")
+
+
+def sales_avro_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "sales_avro_load")
+    ingestion.load_sales_avro(Tables(spark, data_dir).api_pages, out)
+    return read_purchases_avro(spark, out)
+
+
+def sales_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "sales_csv_load")
+    ingestion.load_sales_csv(Tables(spark, data_dir).api_pages, out)
+    return read_sales_csv(spark, out)
+
+
+def read_sales_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "read_sales_partitions")
+    ingestion.load_sales_csv(Tables(spark, data_dir).api_pages, out)
+    return ingestion.read_sales_days(spark, out, READ_BACK_START, READ_BACK_END)
+
+
+def reload_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the restartable CSV load as an interrupted run (stopped after two dates), then
+    restart it, then run it once more; return what is stored."""
+    api_pages = Tables(spark, data_dir).api_pages
+    out = new_work_dir(spark, "reload_after_failure")
+    ingestion.load_sales_csv_resumable(spark, api_pages, out, stop_after_batches=2)
+    ingestion.load_sales_csv_resumable(spark, api_pages, out)
+    ingestion.load_sales_csv_resumable(spark, api_pages, out)
+    return read_sales_csv(spark, out)
+
+
+def backfill_missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ingestion.missing_days(t.load_requests, t.api_pages, BACKFILL_START, BACKFILL_END)
+
+
+def rental_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export ``actor`` as CSV and load it back under its declared schema."""
+    from rentlake.schemas import ACTOR
+
+    path = f"{new_work_dir(spark, 'rental_csv_load')}/actor"
+    write_csv_table(Tables(spark, data_dir).actor.select(*ACTOR.fieldNames()), path)
+    return read_csv_table(spark, path, ACTOR)
+
+
+def payment_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the payment extract into a clean table twice; the second run adds nothing."""
+    payment = Tables(spark, data_dir).payment
+    target = f"{new_work_dir(spark, 'payment_dedup')}/payment"
+    ingestion.dedupe_payments_into(spark, payment, target)
+    return ingestion.dedupe_payments_into(spark, payment, target)
+
+
 # --- command line --------------------------------------------------------------------
 
 
