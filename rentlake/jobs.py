@@ -320,6 +320,39 @@ def payment_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.dedupe_payments_into(spark, payment, target)
 
 
+# --- streams -------------------------------------------------------------------------
+
+
+def stream_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream ``payment`` into per-category revenue until all files are processed."""
+    from rentlake.streaming import category_revenue as cr
+
+    t = Tables(spark, data_dir)
+    work = new_work_dir(spark, "stream_category_revenue")
+    mapping = cr.materialize(cr.rental_categories(t.rental, t.inventory, t.film_category, t.category), f"{work}/rental_categories")
+    query = cr.start_category_revenue(t.stream("payment"), mapping, f"{work}/totals", f"{work}/_checkpoint")
+    query.awaitTermination()
+    return cr.read_category_revenue(spark, f"{work}/totals")
+
+
+def stream_sales_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream ``api_pages`` into stored purchases until all files are processed."""
+    from rentlake.streaming import sales_feed
+
+    work = new_work_dir(spark, "stream_sales_records")
+    sales_feed.start_sales_feed(Tables(spark, data_dir).stream("api_pages"), work, records=True, totals=False).awaitTermination()
+    return sales_feed.read_records(spark, work)
+
+
+def stream_daily_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream ``api_pages`` into per feed-day totals until all files are processed."""
+    from rentlake.streaming import sales_feed
+
+    work = new_work_dir(spark, "stream_daily_sales_totals")
+    sales_feed.start_sales_feed(Tables(spark, data_dir).stream("api_pages"), work, records=False, totals=True).awaitTermination()
+    return sales_feed.read_daily_totals(spark, work)
+
+
 # --- command line --------------------------------------------------------------------
 
 

@@ -42,6 +42,18 @@ class Tables:
             raise AttributeError(name)
         return self.table(name)
 
+    def stream(self, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+        """The table as a streaming source, files picked up in name order.
+
+        ``<name>.parquet`` may be one file or a folder of files; the brace glob makes the
+        file source accept either."""
+        schema = self.table(name).schema
+        return (
+            self.spark.readStream.schema(schema)
+            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .parquet(f"{self.root}/{{{name}.parquet}}")
+        )
+
     def register_views(self, *names: str) -> None:
         """Register tables as temporary views so that SQL can address them by name."""
         for name in names:

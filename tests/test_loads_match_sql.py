@@ -7,7 +7,7 @@ import os
 import pytest
 
 from rentlake import jobs
-from rentlake.plans import ingestion, sales
+from rentlake.plans import ingestion, payments, sales
 from tests.compare import duck, rows_of_spark, rows_of_sql, same_rows
 from tests.conftest import data_root
 
@@ -21,6 +21,9 @@ CASES = [
     ("rental_csv_load", ingestion.RENTAL_CSV_LOAD_SQL),
     ("payment_dedup", ingestion.PAYMENT_DEDUP_SQL),
     ("conform_records", sales.CONFORM_RECORDS_SQL),
+    ("stream_category_revenue", payments.CATEGORY_REVENUE_RANKING_SQL),
+    ("stream_sales_records", ingestion.SALES_AVRO_LOAD_SQL),
+    ("stream_daily_sales_totals", sales.DAILY_SALES_TOTALS_SQL),
 ]
 
 
