@@ -57,8 +57,9 @@ def _landing_plan(load_requests: DataFrame, api_pages: DataFrame) -> tuple[DataF
     stop_pages = pages.join(walks, "run_id").where(F.col("page") == F.col("walk_end")).select(
         "run_id", F.col("http_status").alias("stop_status")
     )
+    walked = sales.walked_data_pages(pages, walks, accepted.select(F.col("request_id").alias("run_id")))
     landed = (
-        sales.walked_data_pages(pages, walks, accepted.select(F.col("request_id").alias("run_id")))
+        sales.with_bodies(walked, api_pages)
         .join(accepted.withColumnRenamed("request_id", "run_id"), "run_id")
         .select(
             F.col("run_id").alias("request_id"),
@@ -152,7 +153,8 @@ def avro_candidates(api_pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFra
     """
     pages, walks = sales.run_walks(api_pages)
     ok_runs = sales._outcomes(pages, walks).where(F.col("status") == "ok").select("run_id", "feed", "request_date")
-    records = sales.conform(sales.records_of(sales.walked_data_pages(pages, walks, ok_runs), ["run_id", "page"]))
+    walked = sales.walked_data_pages(pages, walks, ok_runs)
+    records = sales.conform(sales.records_of(sales.with_bodies(walked, api_pages), ["run_id", "page"]))
     fit = records.groupBy("run_id").agg(F.count(F.col("reject_reason")).alias("rejects"))
     runs = ok_runs.join(fit, "run_id", "left").withColumn("fits", F.coalesce(F.col("rejects"), F.lit(0)) == 0)
     per_day = runs.groupBy("feed", "request_date").agg(
@@ -187,7 +189,7 @@ def csv_records(api_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     request date). Every array element is kept; missing fields stay null."""
     pages, walks = sales.run_walks(api_pages)
     runs = sales.loaded_runs(sales._outcomes(pages, walks))
-    records = sales.records_of(sales.walked_data_pages(pages, walks, runs), ["run_id"])
+    records = sales.records_of(sales.with_bodies(sales.walked_data_pages(pages, walks, runs), api_pages), ["run_id"])
     year, month, day = date_parts(F.col("request_date"))
     rows = records.join(runs, "run_id").select(
         "run_id",

@@ -46,12 +46,29 @@ def page_kind(status: Column, body: Column) -> Column:
     )
 
 
-def final_responses(api_pages: DataFrame) -> DataFrame:
-    """One row per (run_id, page): its final attempt's status and body, the number of
-    attempts, and the run's feed and request date."""
-    last = F.max_by(F.struct("attempt", "http_status", "body"), "attempt")
+def response_facts(api_pages: DataFrame) -> DataFrame:
+    """Per response, without its body: kind and record count, computed map-side while
+    scanning so that no body ever travels through a shuffle for the page walk."""
+    kind = page_kind(F.col("http_status"), F.col("body"))
+    return api_pages.select(
+        "run_id",
+        "feed",
+        "request_date",
+        "page",
+        "attempt",
+        "http_status",
+        kind.alias("kind"),
+        F.when(kind == "data", F.json_array_length("body")).cast("int").alias("records"),
+    )
+
+
+def classified_pages(api_pages: DataFrame) -> DataFrame:
+    """One row per (run_id, page): the final attempt's number, status, kind and record
+    count, the number of attempts, and the run's feed and request date."""
+    last = F.max_by(F.struct("attempt", "http_status", "kind", "records"), "attempt")
     return (
-        api_pages.groupBy("run_id", "page")
+        response_facts(api_pages)
+        .groupBy("run_id", "page")
         .agg(
             F.count(F.lit(1)).cast("int").alias("attempts"),
             last.alias("_last"),
@@ -66,18 +83,17 @@ def final_responses(api_pages: DataFrame) -> DataFrame:
             "attempts",
             F.col("_last.attempt").alias("attempt"),
             F.col("_last.http_status").alias("http_status"),
-            F.col("_last.body").alias("body"),
+            F.col("_last.kind").alias("kind"),
+            F.col("_last.records").alias("records"),
         )
     )
 
 
-def classified_pages(api_pages: DataFrame) -> DataFrame:
-    """Final responses with their ``kind`` and, for data pages, their record count."""
-    final = final_responses(api_pages)
-    kind = page_kind(F.col("http_status"), F.col("body"))
-    return final.withColumn("kind", kind).withColumn(
-        "records", F.when(F.col("kind") == "data", F.json_array_length("body")).cast("int")
-    )
+def with_bodies(page_rows: DataFrame, api_pages: DataFrame) -> DataFrame:
+    """Attach each final response's body to ``page_rows`` (keyed by run_id, page and
+    attempt); only the pages that are needed are fetched from the log."""
+    bodies = api_pages.select("run_id", "page", "attempt", "body")
+    return page_rows.join(bodies, ["run_id", "page", "attempt"])
 
 
 def classify_pages(api_pages: DataFrame) -> DataFrame:
@@ -127,8 +143,13 @@ def _walk_ends(pages: DataFrame) -> DataFrame:
 
 
 def run_walks(api_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(classified pages, per-run walk ends) for reuse by several reports."""
-    pages = classified_pages(api_pages)
+    """(classified pages, per-run walk ends) for reuse by several reports.
+
+    The page facts feed several branches of every plan (gaps, stops, record sums, the
+    pages to decode). They are checkpointed once to the shared checkpoint folder, so the
+    response log's bodies are scanned and parsed once instead of once per branch; the
+    facts are a few small columns per page, far smaller than the log."""
+    pages = classified_pages(api_pages).checkpoint(eager=True)
     return pages, _walk_ends(pages)
 
 
@@ -247,11 +268,13 @@ def conform_records(api_pages: DataFrame) -> DataFrame:
 
 
 def walked_data_pages(pages: DataFrame, walks: DataFrame, runs: DataFrame) -> DataFrame:
-    """Final data pages walked by the chosen ``runs`` (a frame with ``run_id``)."""
+    """Final data pages walked by the chosen ``runs`` (a frame with ``run_id``), without
+    bodies (see ``with_bodies``)."""
     return (
         pages.join(runs.select("run_id"), "run_id")
         .join(walks.select("run_id", "walk_end"), "run_id")
         .where((F.col("page") < F.col("walk_end")) & (F.col("kind") == "data"))
+        .select("run_id", "page", "attempt")
     )
 
 
@@ -269,7 +292,7 @@ def loaded_records(api_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     run's data pages, repeated records kept, with ``reject_reason`` and 32-bit price."""
     pages, walks = run_walks(api_pages)
     runs = loaded_runs(_outcomes(pages, walks))
-    data = walked_data_pages(pages, walks, runs)
+    data = with_bodies(walked_data_pages(pages, walks, runs), api_pages).join(runs, "run_id")
     records = records_of(data, ["run_id", "feed", "request_date", "page"])
     return runs, conform(records)
 
