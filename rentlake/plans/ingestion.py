@@ -310,6 +310,52 @@ def read_stored_csv(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_sales_csv(spark, out_dir)
 
 
+# --- fetching and backfilling ------------------------------------------------------------
+
+
+def accepted_requests(load_requests: DataFrame) -> DataFrame:
+    """Requests that pass the checks, as fetch requests (run_id = request_id)."""
+    return load_requests.where(request_error().isNull()).select(F.col("request_id").alias("run_id"), "feed", "date")
+
+
+def fetch_and_land(spark: SparkSession, load_requests: DataFrame, settings, log_dir: str) -> DataFrame:
+    """Fetch every accepted request's pages on the executors and append the responses to
+    the log at ``log_dir``; returns the whole stored log."""
+    from rentlake.sources import paged_api
+
+    return paged_api.land_responses(paged_api.fetch_responses(accepted_requests(load_requests), settings), log_dir)
+
+
+def backfill(
+    spark: SparkSession,
+    load_requests: DataFrame,
+    responses: DataFrame,
+    start: str,
+    end: str,
+    settings,
+    log_dir: str,
+    out_dir: str,
+) -> DataFrame:
+    """Fetch and store each feed-day from ``start`` to ``end`` that no run has loaded yet,
+    once, leaving loaded days untouched. New runs get ids above every id seen so far, so
+    they count as the newest runs of their days. Returns the day manifest of the
+    backfilled days."""
+    from rentlake.sources import paged_api
+
+    todo = missing_days(load_requests, responses, start, end)
+    # Two scalars reach the driver: the highest run and request ids so far.
+    base = max(
+        responses.agg(F.max("run_id")).first()[0] or 0,
+        load_requests.agg(F.max("request_id")).first()[0] or 0,
+    )
+    # Unique ids above ``base``; checkpointed so that every later use sees the same ids.
+    runs = todo.select((F.lit(base + 1) + F.monotonically_increasing_id()).alias("run_id"), "feed", "date").checkpoint(eager=True)
+    fetched = paged_api.land_responses(paged_api.fetch_responses(runs, settings), log_dir)
+    new_days = fetched.join(runs.select("run_id"), "run_id", "left_semi")
+    load_sales_csv(new_days, out_dir)
+    return day_manifest(new_days)
+
+
 # --- the same results in plain SQL (tables registered under their own names) ----------
 
 VALIDATE_REQUESTS_SQL = """
