@@ -51,3 +51,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, run-specific folder for one job below the shared folder."""
     return f"{shared_dir(spark)}/rentlake/{job}/{uuid.uuid4().hex}"
+
+
+def ship_library() -> None:
+    """Send rentlake's Python code to the executors together with the functions that use
+    it (pickled by value), so Python-side operators work even where the package is not
+    installed on the workers."""
+    from pyspark import cloudpickle
+
+    import rentlake
+
+    cloudpickle.register_pickle_by_value(rentlake)

@@ -73,4 +73,7 @@ class NamedFilesDataSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    from rentlake.session import ship_library
+
+    ship_library()
     spark.dataSource.register(NamedFilesDataSource)

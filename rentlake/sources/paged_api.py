@@ -136,6 +136,9 @@ def fetch_run(transport, settings: FetchSettings, run_id: int, feed: str, date:
 def fetch_responses(requests: DataFrame, settings: FetchSettings, partitions: int | None = None) -> DataFrame:
     """Fetch every request (columns ``run_id, feed, date``) on the executors and return
     the response log. Requests are spread round-robin over ``partitions`` tasks."""
+    from rentlake.session import ship_library
+
+    ship_library()
     encoded = settings.to_json()
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -198,6 +201,9 @@ class PagedApiDataSource(DataSource):
 
 def read_dates(spark: SparkSession, settings: FetchSettings, feed: str, dates: list[str], first_run_id: int = 1) -> DataFrame:
     """The response log of one run per date of ``feed``, fetched in parallel."""
+    from rentlake.session import ship_library
+
+    ship_library()
     spark.dataSource.register(PagedApiDataSource)
     return (
         spark.read.format(FORMAT)
