@@ -1,7 +1,9 @@
 """Partitioned table writers and readers for the sales loads.
 
 Both loads replace only the partitions they write (dynamic partition overwrite), so
-reloading one day never touches another. Readers declare every column, partition
+reloading one day never touches another. Rows are rebalanced on the partition columns
+before writing, so each day lands in few files; adaptive execution splits a large day
+over several tasks instead of one. Readers declare every column, partition
 columns included, so that ``month=01`` stays the text ``01`` and no inference pass runs.
 """
 
@@ -44,6 +46,7 @@ def write_purchases_avro(records: DataFrame, path: str) -> None:
     A null field or a price beyond 32 bits fails the write."""
     (
         records.select("feed", "request_date", "client", "purchase_date", "product", "price")
+        .hint("rebalance", "feed", "request_date")
         .write.format(AVRO_FORMAT)
         .option("avroSchema", PURCHASE_AVRO_SCHEMA)
         .option("partitionOverwriteMode", "dynamic")
@@ -67,6 +70,7 @@ def write_sales_csv(records: DataFrame, path: str) -> None:
     header under ``feed=/year=/month=/day=``, replacing only the days present."""
     (
         records.select("feed", "year", "month", "day", "client", "purchase_date", "product", "price")
+        .hint("rebalance", "feed", "year", "month", "day")
         .write.options(**CSV_OPTIONS)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("feed", "year", "month", "day")
