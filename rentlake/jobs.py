@@ -191,6 +191,11 @@ def approx_payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.approx_payment_quantiles(Tables(spark, data_dir).payment)
 
 
+def late_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return payments.late_payments(t.payment, t.rental)
+
+
 # --- sales API responses -------------------------------------------------------------
 
 
@@ -303,6 +308,11 @@ def backfill_missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.missing_days(t.load_requests, t.api_pages, BACKFILL_START, BACKFILL_END)
 
 
+def feed_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ingestion.feed_day_coverage(t.load_requests, t.api_pages, BACKFILL_START, BACKFILL_END)
+
+
 def rental_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export ``actor`` as CSV and load it back under its declared schema."""
     from rentlake.schemas import ACTOR

@@ -310,6 +310,53 @@ def read_stored_csv(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_sales_csv(spark, out_dir)
 
 
+def feed_day_coverage(load_requests: DataFrame, api_pages: DataFrame, start: str, end: str) -> DataFrame:
+    """Per feed, how the days from ``start`` to ``end`` stand: stored (an ok run),
+    empty (no sales that day), failed (fetched, but no run finished) or never fetched."""
+    feeds = load_requests.where(F.col("feed").isNotNull()).select("feed").distinct()
+    days = F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)))
+    calendar = feeds.select("feed", F.explode(F.transform(days, lambda d: F.date_format(d, "yyyy-MM-dd"))).alias("date"))
+    per_day = (
+        sales.run_outcome(api_pages)
+        .groupBy("feed", F.col("request_date").alias("date"))
+        .agg(
+            F.max(F.col("status") == "ok").alias("_ok"),
+            F.max(F.col("status") == "empty").alias("_empty"),
+        )
+    )
+    state = (
+        F.when(F.col("_ok"), F.lit("stored"))
+        .when(F.col("_empty"), F.lit("empty"))
+        .when(F.col("_ok").isNotNull(), F.lit("failed"))
+        .otherwise(F.lit("never_fetched"))
+    )
+    classified = calendar.join(per_day, ["feed", "date"], "left").select("feed", state.alias("state"))
+    return classified.groupBy("feed").agg(
+        *[F.count(F.when(F.col("state") == s, True)).alias(f"days_{s}") for s in ("stored", "empty", "failed", "never_fetched")]
+    )
+
+
+FEED_DAY_COVERAGE_SQL = sales._PAGES_SQL + """
+, feeds AS (SELECT DISTINCT feed FROM load_requests WHERE feed IS NOT NULL)
+, days AS (SELECT strftime(d, '%Y-%m-%d') AS date
+           FROM generate_series(DATE '2024-01-01', DATE '2024-01-30', INTERVAL 1 DAY) t(d))
+, per_day AS (
+  SELECT f.feed, d.date,
+         CASE WHEN EXISTS (SELECT 1 FROM outcome o WHERE o.feed = f.feed AND o.request_date = d.date AND o.status = 'ok') THEN 'stored'
+              WHEN EXISTS (SELECT 1 FROM outcome o WHERE o.feed = f.feed AND o.request_date = d.date AND o.status = 'empty') THEN 'empty'
+              WHEN EXISTS (SELECT 1 FROM outcome o WHERE o.feed = f.feed AND o.request_date = d.date) THEN 'failed'
+              ELSE 'never_fetched' END AS state
+  FROM feeds f, days d
+)
+SELECT feed,
+       count(*) FILTER (WHERE state = 'stored') AS days_stored,
+       count(*) FILTER (WHERE state = 'empty') AS days_empty,
+       count(*) FILTER (WHERE state = 'failed') AS days_failed,
+       count(*) FILTER (WHERE state = 'never_fetched') AS days_never_fetched
+FROM per_day GROUP BY feed
+"""
+
+
 # --- fetching and backfilling ------------------------------------------------------------
 
 

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlake.functions import utc_month
+from rentlake.functions import micros_between, utc_month
+from rentlake.functions.timeparts import MICROS_PER_DAY
 from rentlake.operators import fixed_size, one_per_key, rental_copy, revenue_per_rental, top_k, unmatched
 
 MONEY = "decimal(22,2)"
@@ -257,3 +258,28 @@ def approx_payment_quantiles(payment: DataFrame, accuracy: int = 10_000) -> Data
             F.col("q")[2].cast("double").alias("p99"),
         )
     )
+
+
+def late_payments(payment: DataFrame, rental: DataFrame, days: int = 30) -> DataFrame:
+    """Payments recorded more than ``days`` days after the rental they pay for, per UTC
+    month of the payment: distinct payments and their money. Late entries are why file
+    order is not payment order; this sizes that backlog."""
+    rentals = rental.select("rental_id", "rental_date")
+    late = (
+        distinct_payments(payment.select("payment_id", "rental_id", "payment_date", "amount"))
+        .join(rentals, "rental_id")
+        .where(micros_between("rental_date", "payment_date") > F.lit(days * MICROS_PER_DAY))
+    )
+    return late.groupBy(utc_month("payment_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("amount").cast(MONEY).alias("paid")
+    )
+
+
+LATE_PAYMENTS_SQL = """
+WITH p AS (SELECT DISTINCT ON (payment_id) * FROM payment)
+SELECT strftime(p.payment_date AT TIME ZONE 'UTC', '%Y-%m') AS month,
+       count(*) AS payments, CAST(sum(p.amount) AS DECIMAL(22,2)) AS paid
+FROM p JOIN rental r ON r.rental_id = p.rental_id
+WHERE epoch_us(p.payment_date) - epoch_us(r.rental_date) > 30 * 86400000000
+GROUP BY 1
+"""

@@ -14,6 +14,7 @@ from tests.conftest import data_root
 CASES = [
     ("validate_requests", ingestion.VALIDATE_REQUESTS_SQL),
     ("backfill_missing_dates", ingestion.BACKFILL_MISSING_DATES_SQL),
+    ("feed_day_coverage", ingestion.FEED_DAY_COVERAGE_SQL),
     ("sales_csv_load", ingestion.SALES_CSV_LOAD_SQL),
     ("reload_after_failure", ingestion.RELOAD_AFTER_FAILURE_SQL),
     ("read_sales_partitions", ingestion.READ_SALES_PARTITIONS_SQL),

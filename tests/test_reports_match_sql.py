@@ -42,6 +42,7 @@ CASES = [
     ("rentals_without_payment", payments.RENTALS_WITHOUT_PAYMENT_SQL, False),
     ("duplicate_payment_rows", payments.DUPLICATE_PAYMENT_ROWS_SQL, False),
     ("split_payments", payments.SPLIT_PAYMENTS_SQL, False),
+    ("late_payments", payments.LATE_PAYMENTS_SQL, False),
     ("classify_pages", sales.CLASSIFY_PAGES_SQL, False),
     ("page_retry_summary", sales.PAGE_RETRY_SUMMARY_SQL, False),
     ("run_outcome", sales.RUN_OUTCOME_SQL, False),
