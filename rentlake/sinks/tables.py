@@ -13,7 +13,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentlake.sources.tables import CSV_OPTIONS
+from rentlake.sources.tables import CSV_OPTIONS, CSV_READ_OPTIONS
 
 # The Avro record every stored sale must fit: four required fields.
 PURCHASE_AVRO_SCHEMA = json.dumps(
@@ -81,7 +81,7 @@ def write_sales_csv(records: DataFrame, path: str) -> None:
 
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     return (
-        spark.read.options(**CSV_OPTIONS)
+        spark.read.options(**CSV_READ_OPTIONS)
         .option("multiLine", "true")
         .option("basePath", path)
         .schema(CSV_READ_SCHEMA)

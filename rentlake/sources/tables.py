@@ -19,10 +19,15 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "encoding": "UTF-8",
 }
 
+# Reading the same dialect back: the CSV parser hands an unquoted empty field over as
+# ``nullValue`` and a quoted "" as ``emptyValue``; Spark then turns whatever equals
+# ``nullValue`` into null. A marker no real value contains keeps the two apart, so empty
+# fields load as null and "" as the empty string.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
+
 # Timestamp layout of the rental CSV exports: microseconds and a UTC offset.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS XXX"
 
@@ -62,7 +67,7 @@ class Tables:
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
     """Read a CSV export with a header under a declared schema (no inference pass)."""
-    opts = {**CSV_OPTIONS, "timestampFormat": CSV_TIMESTAMP_FORMAT, "multiLine": "true", **options}
+    opts = {**CSV_READ_OPTIONS, "timestampFormat": CSV_TIMESTAMP_FORMAT, "multiLine": "true", **options}
     return spark.read.schema(schema).options(**opts).csv(path)
 
 
