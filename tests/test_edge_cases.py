@@ -1,4 +1,4 @@
-"""The rental questions on a handful of hand-made rows that exercise the corner cases:
+"""The rental reports on a handful of hand-made rows that cover the corner cases:
 an empty category, repeated titles, a film in two categories, an orphan bridge row,
 namesakes, a null last name, a null inventory key, split and null payments."""
 
