@@ -231,6 +231,10 @@ def top_clients_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.top_clients_by_spend(Tables(spark, data_dir).api_pages)
 
 
+def client_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.client_name_variants(Tables(spark, data_dir).api_pages)
+
+
 def records_date_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.records_date_mismatch(Tables(spark, data_dir).api_pages)
 
@@ -372,13 +376,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", help="folder holding <table>.parquet files")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--output", help="write the result as Parquet here instead of printing")
+    parser.add_argument("--checkpoint-dir", help="shared folder for loads, streams and checkpoints")
     args = parser.parse_args(argv)
     job = globals().get(args.name)
     if job is None or args.name.startswith("_") or not callable(job) or args.name == "main":
         parser.error(f"unknown report {args.name!r}")
     from rentlake.session import build_session
 
-    spark = build_session()
+    spark = build_session(conf={"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else None)
     result = job(spark, args.data_dir)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

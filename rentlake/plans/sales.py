@@ -333,6 +333,24 @@ def top_clients_by_spend(api_pages: DataFrame, k: int = 10) -> DataFrame:
     return top_k(per_client, k, [F.desc("total_price"), F.asc("client")])
 
 
+def client_name_variants(api_pages: DataFrame) -> DataFrame:
+    """Client names in the loaded records that differ only by letter case or trailing
+    blanks, grouped under their folded form, with every spelling and its record count;
+    a worklist for cleaning the client dimension."""
+    _, records = conforming_loaded_records(api_pages)
+    spellings = records.groupBy("client").agg(F.count(F.lit(1)).alias("records"))
+    folded = spellings.withColumn("folded_name", F.lower(F.rtrim("client")))
+    return (
+        folded.groupBy("folded_name")
+        .agg(
+            F.count(F.lit(1)).alias("spellings"),
+            F.sum("records").cast("bigint").alias("records"),
+            F.sort_array(F.collect_list("client")).alias("variants"),
+        )
+        .where(F.col("spellings") >= 2)
+    )
+
+
 def records_date_mismatch(api_pages: DataFrame) -> DataFrame:
     """Loaded records whose purchase date differs from their request date, counted per
     feed, request date and purchase date."""
@@ -490,3 +508,10 @@ SELECT run_id, page, attempt, position, client, purchase_date, product,
             WHEN price NOT BETWEEN -2147483648 AND 2147483647 THEN 'price out of range' END AS reject_reason
 FROM decoded
 """
+
+CLIENT_NAME_VARIANTS_SQL = _PAGES_SQL + """
+, spellings AS (SELECT client, count(*) AS records FROM good GROUP BY client)
+SELECT lower(rtrim(client)) AS folded_name, count(*) AS spellings, CAST(sum(records) AS BIGINT) AS records,
+       list(client ORDER BY client) AS variants
+FROM spellings GROUP BY 1 HAVING count(*) >= 2
+"""

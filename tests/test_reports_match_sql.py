@@ -53,6 +53,7 @@ CASES = [
     ("top_clients_by_spend", sales.TOP_CLIENTS_BY_SPEND_SQL, True),
     ("records_date_mismatch", sales.RECORDS_DATE_MISMATCH_SQL, False),
     ("repeated_records", sales.REPEATED_RECORDS_SQL, False),
+    ("client_name_variants", sales.CLIENT_NAME_VARIANTS_SQL, False),
 ]
 
 
