@@ -30,7 +30,16 @@ def _landed(spark: SparkSession, work_dir: str) -> DataFrame:
 def refresh_days(spark: SparkSession, responses: DataFrame, work_dir: str, records: bool, totals: bool) -> None:
     """Recompute the feed-days present in ``responses`` from everything landed so far."""
     touched = responses.select("feed", "request_date").distinct()
-    history = _landed(spark, work_dir).join(touched, ["feed", "request_date"], "left_semi").drop("batch_id")
+    # Only the request dates of this micro-batch reach the driver (a handful of keys);
+    # filtering the landing on its partition column lists and reads only their folders,
+    # so a micro-batch costs the same however long the stream has been running.
+    dates = [r["request_date"] for r in touched.select("request_date").distinct().collect()]
+    history = (
+        _landed(spark, work_dir)
+        .where(F.col("request_date").isin(dates))
+        .join(touched, ["feed", "request_date"], "left_semi")
+        .drop("batch_id")
+    )
     if records:
         _, chosen_records, _ = ingestion.avro_candidates(history)
         write_purchases_avro(chosen_records, f"{work_dir}/records")
