@@ -184,14 +184,11 @@ def load_sales_avro(api_pages: DataFrame, out_dir: str) -> DataFrame:
     return report
 
 
-def csv_records(api_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(newest ok run per feed-day, its records as CSV rows with year/month/day of the
-    request date). Every array element is kept; missing fields stay null."""
-    pages, walks = sales.run_walks(api_pages)
-    runs = sales.loaded_runs(sales._outcomes(pages, walks))
-    records = sales.records_of(sales.with_bodies(sales.walked_data_pages(pages, walks, runs), api_pages), ["run_id"])
+def _csv_rows(data_pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """CSV rows (with year/month/day of the request date) of data pages with bodies."""
+    records = sales.records_of(data_pages, ["run_id"])
     year, month, day = date_parts(F.col("request_date"))
-    rows = records.join(runs, "run_id").select(
+    return records.join(runs.select("run_id", "feed", "request_date"), "run_id").select(
         "run_id",
         "feed",
         "request_date",
@@ -203,7 +200,15 @@ def csv_records(api_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
         "product",
         "price",
     )
-    return runs, rows
+
+
+def csv_records(api_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(newest ok run per feed-day, its records as CSV rows with year/month/day of the
+    request date). Every array element is kept; missing fields stay null."""
+    pages, walks = sales.run_walks(api_pages)
+    runs = sales.loaded_runs(sales._outcomes(pages, walks))
+    data = sales.with_bodies(sales.walked_data_pages(pages, walks, runs), api_pages)
+    return runs, _csv_rows(data, runs)
 
 
 def day_manifest(api_pages: DataFrame) -> DataFrame:
@@ -244,7 +249,8 @@ def load_sales_csv_resumable(
     Returns the number of dates loaded.
     """
     ledger = f"{out_dir}/_loaded_days"
-    runs, rows = csv_records(api_pages)
+    pages, walks = sales.run_walks(api_pages)
+    runs = sales.loaded_runs(sales._outcomes(pages, walks))
     try:
         done = spark.read.schema("feed string, request_date string, run_id bigint").parquet(ledger)
     except AnalysisException:  # no ledger yet: nothing was loaded before
@@ -257,7 +263,11 @@ def load_sales_csv_resumable(
         if stop_after_batches is not None and loaded >= stop_after_batches:
             break
         day_runs = todo.where(F.col("request_date") == date).select("run_id", "feed", "request_date")
-        write_sales_csv(rows.join(day_runs.select("run_id"), "run_id"), out_dir)
+        # Bodies are read for this date only: a filter on the log's request date column,
+        # which prunes folders when the log is partitioned by it.
+        bodies = api_pages.where(F.col("request_date") == date)
+        data = sales.with_bodies(sales.walked_data_pages(pages, walks, day_runs), bodies)
+        write_sales_csv(_csv_rows(data, day_runs), out_dir)
         day_runs.select("feed", "request_date", "run_id").write.mode("append").parquet(ledger)
         loaded += 1
     return loaded
