@@ -40,7 +40,13 @@ class Tables:
         self.root = root.rstrip("/")
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{name}.parquet")
+        """The table, read with its declared schema when it has one."""
+        from rentlake.schemas import TABLES
+
+        reader = self.spark.read
+        if name in TABLES:
+            reader = reader.schema(TABLES[name])
+        return reader.parquet(f"{self.root}/{name}.parquet")
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
