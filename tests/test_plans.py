@@ -77,3 +77,15 @@ def test_reading_two_days_prunes_partitions(spark):
     partition_filters = leaf.metadata().get("PartitionFilters").get()
     assert all(part in partition_filters for part in ("year", "month", "day"))
     assert {r["day"] for r in df.select("day").distinct().collect()} <= {"10", "11"}
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_reports_stay_on_the_jvm(spark, name):
+    text = plan_of(getattr(jobs, name)(spark, sf()))
+    assert "EvalPython" not in text and "MapInPandas" not in text
+
+
+@pytest.mark.parametrize("name", ["customer_spend_ranking", "monthly_revenue", "daily_rentals", "top_clients_by_spend"])
+def test_hot_keys_are_combined_before_the_shuffle(spark, name):
+    text = plan_of(getattr(jobs, name)(spark, sf()))
+    assert "partial_" in text
