@@ -2,7 +2,6 @@
 pre-aggregated bridge walks and ranked top-k."""
 
 from rentlake.operators.relational import (
-    count_per_key,
     fixed_size,
     matched,
     one_per_key,
@@ -15,7 +14,6 @@ from rentlake.operators.relational import (
 from rentlake.operators.topk import top_k, top_k_per_group
 
 __all__ = [
-    "count_per_key",
     "fixed_size",
     "matched",
     "one_per_key",

@@ -49,11 +49,6 @@ def one_per_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     return df.dropDuplicates(keys)
 
 
-def count_per_key(df: DataFrame, key: str, name: str = "n") -> DataFrame:
-    """Number of rows per non-null key, aggregated map-side before the shuffle."""
-    return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(name))
-
-
 def rentals_per_copy(rental: DataFrame, *extra: Column) -> DataFrame:
     """Rentals counted per inventory copy (``inventory_id``, ``rentals`` plus extra sums).
 

@@ -53,7 +53,7 @@ def _landing_plan(load_requests: DataFrame, api_pages: DataFrame) -> tuple[DataF
     requests = load_requests.withColumn("error", request_error())
     accepted = requests.where(F.col("error").isNull()).select("request_id", "date", "raw_dir")
     pages, walks = sales.run_walks(api_pages.join(accepted.select(F.col("request_id").alias("run_id")), "run_id", "left_semi"))
-    outcomes = sales._outcomes(pages, walks)
+    outcomes = sales.run_outcomes(pages, walks)
     stop_pages = pages.join(walks, "run_id").where(F.col("page") == F.col("walk_end")).select(
         "run_id", F.col("http_status").alias("stop_status")
     )
@@ -152,7 +152,7 @@ def avro_candidates(api_pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFra
     schema; a newer ok run that does not fit is reported and the earlier one is kept.
     """
     pages, walks = sales.run_walks(api_pages)
-    ok_runs = sales._outcomes(pages, walks).where(F.col("status") == "ok").select("run_id", "feed", "request_date")
+    ok_runs = sales.run_outcomes(pages, walks).where(F.col("status") == "ok").select("run_id", "feed", "request_date")
     walked = sales.walked_data_pages(pages, walks, ok_runs)
     records = sales.conform(sales.records_of(sales.with_bodies(walked, api_pages), ["run_id", "page"]))
     fit = records.groupBy("run_id").agg(F.count(F.col("reject_reason")).alias("rejects"))
@@ -206,7 +206,7 @@ def csv_records(api_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(newest ok run per feed-day, its records as CSV rows with year/month/day of the
     request date). Every array element is kept; missing fields stay null."""
     pages, walks = sales.run_walks(api_pages)
-    runs = sales.loaded_runs(sales._outcomes(pages, walks))
+    runs = sales.loaded_runs(sales.run_outcomes(pages, walks))
     data = sales.with_bodies(sales.walked_data_pages(pages, walks, runs), api_pages)
     return runs, _csv_rows(data, runs)
 
@@ -250,7 +250,7 @@ def load_sales_csv_resumable(
     """
     ledger = f"{out_dir}/_loaded_days"
     pages, walks = sales.run_walks(api_pages)
-    runs = sales.loaded_runs(sales._outcomes(pages, walks))
+    runs = sales.loaded_runs(sales.run_outcomes(pages, walks))
     try:
         done = spark.read.schema("feed string, request_date string, run_id bigint").parquet(ledger)
     except AnalysisException:  # no ledger yet: nothing was loaded before
@@ -346,7 +346,7 @@ def feed_day_coverage(load_requests: DataFrame, api_pages: DataFrame, start: str
     )
 
 
-FEED_DAY_COVERAGE_SQL = sales._PAGES_SQL + """
+FEED_DAY_COVERAGE_SQL = sales.PAGE_WALK_SQL + """
 , feeds AS (SELECT DISTINCT feed FROM load_requests WHERE feed IS NOT NULL)
 , days AS (SELECT strftime(d, '%Y-%m-%d') AS date
            FROM generate_series(DATE '2024-01-01', DATE '2024-01-30', INTERVAL 1 DAY) t(d))
@@ -423,7 +423,7 @@ SELECT request_id, feed,
 FROM load_requests
 """
 
-BACKFILL_MISSING_DATES_SQL = sales._PAGES_SQL + """
+BACKFILL_MISSING_DATES_SQL = sales.PAGE_WALK_SQL + """
 , feeds AS (SELECT DISTINCT feed FROM load_requests WHERE feed IS NOT NULL)
 , days AS (SELECT strftime(d, '%Y-%m-%d') AS date
            FROM generate_series(DATE '2024-01-01', DATE '2024-01-30', INTERVAL 1 DAY) t(d))
@@ -444,15 +444,15 @@ _CSV_ROWS = """
 )
 """
 
-SALES_CSV_LOAD_SQL = sales._PAGES_SQL + _CSV_ROWS + "SELECT * FROM csv_rows\n"
+SALES_CSV_LOAD_SQL = sales.PAGE_WALK_SQL + _CSV_ROWS + "SELECT * FROM csv_rows\n"
 
 RELOAD_AFTER_FAILURE_SQL = SALES_CSV_LOAD_SQL
 
 READ_SALES_PARTITIONS_SQL = (
-    sales._PAGES_SQL + _CSV_ROWS + "SELECT * FROM csv_rows WHERE year || '-' || month || '-' || day BETWEEN '2024-01-10' AND '2024-01-11'\n"
+    sales.PAGE_WALK_SQL + _CSV_ROWS + "SELECT * FROM csv_rows WHERE year || '-' || month || '-' || day BETWEEN '2024-01-10' AND '2024-01-11'\n"
 )
 
-SALES_AVRO_LOAD_SQL = sales._PAGES_SQL + """
+SALES_AVRO_LOAD_SQL = sales.PAGE_WALK_SQL + """
 , ok_elements AS (
   SELECT c.run_id, unnest(from_json(c.body, '["json"]')) AS e
   FROM cls c JOIN outcome o ON o.run_id = c.run_id

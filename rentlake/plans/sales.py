@@ -157,10 +157,11 @@ def run_outcome(api_pages: DataFrame) -> DataFrame:
     """Per run: status ('ok', 'empty', 'error'), data pages walked, their records, and
     the last walked page that has a response."""
     pages, walks = run_walks(api_pages)
-    return _outcomes(pages, walks)
+    return run_outcomes(pages, walks)
 
 
-def _outcomes(pages: DataFrame, walks: DataFrame) -> DataFrame:
+def run_outcomes(pages: DataFrame, walks: DataFrame) -> DataFrame:
+    """Per run outcome from classified pages and their walk ends (see ``run_walks``)."""
     per_run = pages.groupBy("run_id").agg(F.min("feed").alias("feed"), F.min("request_date").alias("request_date"))
     walked_records = (
         pages.join(walks.select("run_id", "walk_end"), "run_id")
@@ -291,7 +292,7 @@ def loaded_records(api_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(loaded runs, their records) where records are every element of the newest ok
     run's data pages, repeated records kept, with ``reject_reason`` and 32-bit price."""
     pages, walks = run_walks(api_pages)
-    runs = loaded_runs(_outcomes(pages, walks))
+    runs = loaded_runs(run_outcomes(pages, walks))
     data = with_bodies(walked_data_pages(pages, walks, runs), api_pages).join(runs, "run_id")
     records = records_of(data, ["run_id", "feed", "request_date", "page"])
     return runs, conform(records)
@@ -381,7 +382,10 @@ def approx_distinct_clients_per_day(api_pages: DataFrame, rsd: float = 0.01) ->
 
 # --- the same results in plain SQL (tables registered under their own names) ----------
 
-_PAGES_SQL = """
+# Common table expressions shared by the statements below: final responses (fin, cls),
+# the walk (seq, walk, outcome), the newest ok runs (loaded) and their records
+# (decoded, and the conforming ones in good).
+PAGE_WALK_SQL = """
 WITH fin AS (
   SELECT run_id, page, CAST(count(*) AS INTEGER) AS attempts,
          arg_max(http_status, attempt) AS http_status, arg_max(body, attempt) AS body,
@@ -435,47 +439,47 @@ WITH fin AS (
 )
 """
 
-CLASSIFY_PAGES_SQL = _PAGES_SQL + "SELECT run_id, page, attempts, http_status, kind, records FROM cls\n"
+CLASSIFY_PAGES_SQL = PAGE_WALK_SQL + "SELECT run_id, page, attempts, http_status, kind, records FROM cls\n"
 
-PAGE_RETRY_SUMMARY_SQL = _PAGES_SQL + """
+PAGE_RETRY_SUMMARY_SQL = PAGE_WALK_SQL + """
 SELECT run_id, CAST(sum(attempts) AS BIGINT) AS responses, count(*) AS pages,
        count(*) FILTER (WHERE attempts > 1) AS retried_pages,
        count(*) FILTER (WHERE kind = 'error') AS failed_pages
 FROM cls GROUP BY run_id
 """
 
-RUN_OUTCOME_SQL = _PAGES_SQL + """
+RUN_OUTCOME_SQL = PAGE_WALK_SQL + """
 SELECT run_id, feed, request_date, status, data_pages, records, last_page FROM outcome
 """
 
-LATEST_RUN_PER_DAY_SQL = _PAGES_SQL + """
+LATEST_RUN_PER_DAY_SQL = PAGE_WALK_SQL + """
 SELECT feed, request_date, count(*) AS runs, max(run_id) AS latest_run_id,
        arg_max(status, run_id) AS latest_status,
        max(run_id) FILTER (WHERE status = 'ok') AS loaded_run_id
 FROM outcome GROUP BY 1, 2
 """
 
-DAILY_SALES_TOTALS_SQL = _PAGES_SQL + """
+DAILY_SALES_TOTALS_SQL = PAGE_WALK_SQL + """
 SELECT l.feed, l.request_date, count(g.price) AS records, CAST(coalesce(sum(g.price), 0) AS BIGINT) AS total_price
 FROM loaded l LEFT JOIN good g ON g.feed = l.feed AND g.request_date = l.request_date
 GROUP BY 1, 2
 """
 
-SALES_PER_PRODUCT_SQL = _PAGES_SQL + """
+SALES_PER_PRODUCT_SQL = PAGE_WALK_SQL + """
 SELECT product, count(*) AS records, CAST(sum(price) AS BIGINT) AS total_price FROM good GROUP BY product
 """
 
-TOP_CLIENTS_BY_SPEND_SQL = _PAGES_SQL + """
+TOP_CLIENTS_BY_SPEND_SQL = PAGE_WALK_SQL + """
 SELECT client, count(*) AS records, CAST(sum(price) AS BIGINT) AS total_price
 FROM good GROUP BY client ORDER BY total_price DESC, client LIMIT 10
 """
 
-RECORDS_DATE_MISMATCH_SQL = _PAGES_SQL + """
+RECORDS_DATE_MISMATCH_SQL = PAGE_WALK_SQL + """
 SELECT feed, request_date, purchase_date, count(*) AS records
 FROM good WHERE purchase_date <> request_date GROUP BY 1, 2, 3
 """
 
-REPEATED_RECORDS_SQL = _PAGES_SQL + """
+REPEATED_RECORDS_SQL = PAGE_WALK_SQL + """
 SELECT feed, request_date, client, purchase_date, product, price, count(*) AS copies
 FROM good GROUP BY 1, 2, 3, 4, 5, 6 HAVING count(*) >= 2
 """
@@ -509,7 +513,7 @@ SELECT run_id, page, attempt, position, client, purchase_date, product,
 FROM decoded
 """
 
-CLIENT_NAME_VARIANTS_SQL = _PAGES_SQL + """
+CLIENT_NAME_VARIANTS_SQL = PAGE_WALK_SQL + """
 , spellings AS (SELECT client, count(*) AS records FROM good GROUP BY client)
 SELECT lower(rtrim(client)) AS folded_name, count(*) AS spellings, CAST(sum(records) AS BIGINT) AS records,
        list(client ORDER BY client) AS variants
