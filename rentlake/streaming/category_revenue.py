@@ -3,7 +3,7 @@
 Payments arrive as files; each micro-batch joins them to a static rental -> category
 map and folds them into a running sum per category kept in Spark's state store (one
 row per category, so state stays tiny however many payments arrive). The complete
-result is written after every micro-batch. Progress lives in the checkpoint folder, so
+result is written after every micro-batch as a snapshot under its batch id. Progress lives in the checkpoint folder, so
 a stopped query resumes where it left off and counts no payment twice.
 """
 
@@ -47,7 +47,16 @@ def start_category_revenue(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
+        # One complete snapshot per micro-batch; a replayed batch rewrites only its own
+        # folder, and readers take the newest snapshot, so nothing older is removed and
+        # a crash mid-write never exposes a partial table.
+        (
+            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(out_dir)
+        )
 
     writer = (
         totals.writeStream.outputMode("complete")
@@ -59,7 +68,14 @@ def start_category_revenue(
 
 
 def read_category_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).orderBy(F.desc_nulls_last("paid"), F.asc("category_name"))
+    """The newest complete snapshot, largest revenue first."""
+    snapshots = spark.read.schema("category_name string, paid decimal(22,2), batch_id long").parquet(out_dir)
+    newest = snapshots.agg(F.max("batch_id")).first()[0]
+    return (
+        snapshots.where(F.col("batch_id") == F.lit(newest))
+        .select("category_name", "paid")
+        .orderBy(F.desc_nulls_last("paid"), F.asc("category_name"))
+    )
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
