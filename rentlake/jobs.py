@@ -375,7 +375,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("name", help="report or load name, e.g. films_per_category")
     parser.add_argument("data_dir", help="folder holding <table>.parquet files")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
-    parser.add_argument("--output", help="write the result as Parquet here instead of printing")
+    parser.add_argument("--output", help="write the result as Parquet to this new folder instead of printing")
     parser.add_argument("--checkpoint-dir", help="shared folder for loads, streams and checkpoints")
     args = parser.parse_args(argv)
     job = globals().get(args.name)
@@ -386,7 +386,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(conf={"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else None)
     result = job(spark, args.data_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
     return 0
