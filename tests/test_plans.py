@@ -66,7 +66,8 @@ def test_top_k_is_take_ordered(spark, name):
 def test_per_group_top_k_limits_before_shuffle(spark):
     df = jobs.top_actors_per_category(spark, sf())
     df.collect()
-    assert "WindowGroupLimit" in plan_of(df)
+    text = plan_of(df)
+    assert "WindowGroupLimit" in text and "Partial" in text
 
 
 def test_reading_two_days_prunes_partitions(spark):
