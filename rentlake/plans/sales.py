@@ -150,7 +150,8 @@ def run_walks(api_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     response log's bodies are scanned and parsed once instead of once per branch; the
     facts are a few small columns per page, far smaller than the log."""
     pages = classified_pages(api_pages).checkpoint(eager=True)
-    return pages, _walk_ends(pages)
+    # One row per run, also used by several branches: computed once as well.
+    return pages, _walk_ends(pages).checkpoint(eager=True)
 
 
 def run_outcome(api_pages: DataFrame) -> DataFrame:
