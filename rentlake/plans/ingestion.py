@@ -214,7 +214,10 @@ def csv_records(api_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 def day_manifest(api_pages: DataFrame) -> DataFrame:
     """Per feed-day in the responses: 'written' when an ok run exists (its data is
     stored), else 'empty' when the day had no sales, else 'failed' (left untouched)."""
-    outcomes = sales.run_outcome(api_pages)
+    return _day_manifest(sales.run_outcome(api_pages))
+
+
+def _day_manifest(outcomes: DataFrame) -> DataFrame:
     return outcomes.groupBy("feed", "request_date").agg(
         F.max(F.when(F.col("status") == "ok", F.col("run_id"))).alias("loaded_run_id"),
         F.max(F.col("status") == "empty").alias("_empty"),
@@ -231,9 +234,12 @@ def day_manifest(api_pages: DataFrame) -> DataFrame:
 def load_sales_csv(api_pages: DataFrame, out_dir: str) -> DataFrame:
     """Store each feed-day's records as CSV under ``feed=/year=/month=/day=`` in one job,
     replacing only the days loaded, and return the day manifest."""
-    _, rows = csv_records(api_pages)
-    write_sales_csv(rows, out_dir)
-    return day_manifest(api_pages)
+    pages, walks = sales.run_walks(api_pages)
+    outcomes = sales.run_outcomes(pages, walks)
+    runs = sales.loaded_runs(outcomes)
+    data = sales.with_bodies(sales.walked_data_pages(pages, walks, runs), api_pages)
+    write_sales_csv(_csv_rows(data, runs), out_dir)
+    return _day_manifest(outcomes)
 
 
 def load_sales_csv_resumable(
