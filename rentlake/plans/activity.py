@@ -128,7 +128,7 @@ def rental_duration_by_category(rental: DataFrame, inventory: DataFrame, film_ca
 
 RENTAL_DURATION_BY_CATEGORY_SQL = """
 SELECT c.name AS category_name, count(*) AS returned,
-       avg(epoch_us(r.return_date) - epoch_us(r.rental_date)) / 3600000000.0 AS avg_hours
+       CAST(sum(epoch_us(r.return_date) - epoch_us(r.rental_date)) AS DOUBLE) / count(*) / CAST(3600000000 AS DOUBLE) AS avg_hours
 FROM rental r
 JOIN inventory i ON i.inventory_id = r.inventory_id
 JOIN film_category fc ON fc.film_id = i.film_id
