@@ -297,11 +297,11 @@ def read_sales_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reload_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the restartable CSV load as an interrupted run (stopped after two dates), then
-    restart it, then run it once more; return what is stored."""
+    """Run the restartable CSV load as an interrupted run (stopped after its first batch
+    of dates), then restart it, then run it once more; return what is stored."""
     api_pages = Tables(spark, data_dir).api_pages
     out = new_work_dir(spark, "reload_after_failure")
-    ingestion.load_sales_csv_resumable(spark, api_pages, out, stop_after_batches=2)
+    ingestion.load_sales_csv_resumable(spark, api_pages, out, stop_after_batches=1)
     ingestion.load_sales_csv_resumable(spark, api_pages, out)
     ingestion.load_sales_csv_resumable(spark, api_pages, out)
     return read_sales_csv(spark, out)

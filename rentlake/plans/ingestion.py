@@ -243,16 +243,21 @@ def load_sales_csv(api_pages: DataFrame, out_dir: str) -> DataFrame:
 
 
 def load_sales_csv_resumable(
-    spark: SparkSession, api_pages: DataFrame, out_dir: str, stop_after_batches: int | None = None
+    spark: SparkSession,
+    api_pages: DataFrame,
+    out_dir: str,
+    stop_after_batches: int | None = None,
+    dates_per_batch: int = 7,
 ) -> int:
-    """Load the CSV sales one request date at a time, recording each finished feed-day
-    durably in ``<out_dir>/_loaded_days``.
+    """Load the CSV sales a few request dates at a time, recording each finished
+    feed-day durably in ``<out_dir>/_loaded_days``.
 
     A rerun skips the feed-days already stored from the same run and rewrites the rest
     whole, so a stop or crash at any point followed by a restart, or a second run, ends
     in the state of one clean run. A newer ok run of a stored day replaces it whole.
-    ``stop_after_batches`` stops after that many dates, as an interrupted run would.
-    Returns the number of dates loaded.
+    ``dates_per_batch`` sets how much work one write (and so one restart step) covers;
+    ``stop_after_batches`` stops after that many batches, as an interrupted run would.
+    Returns the number of batches loaded.
     """
     ledger = f"{out_dir}/_loaded_days"
     pages, walks = sales.run_walks(api_pages)
@@ -264,17 +269,18 @@ def load_sales_csv_resumable(
     todo = runs.join(done, ["feed", "request_date", "run_id"], "left_anti")
     # The driver only sees the list of request dates still to load, never the records.
     dates = [r["request_date"] for r in todo.select("request_date").distinct().orderBy("request_date").collect()]
+    batches = [dates[i : i + dates_per_batch] for i in range(0, len(dates), dates_per_batch)]
     loaded = 0
-    for date in dates:
+    for batch in batches:
         if stop_after_batches is not None and loaded >= stop_after_batches:
             break
-        day_runs = todo.where(F.col("request_date") == date).select("run_id", "feed", "request_date")
-        # Bodies are read for this date only: a filter on the log's request date column,
-        # which prunes folders when the log is partitioned by it.
-        bodies = api_pages.where(F.col("request_date") == date)
-        data = sales.with_bodies(sales.walked_data_pages(pages, walks, day_runs), bodies)
-        write_sales_csv(_csv_rows(data, day_runs), out_dir)
-        day_runs.select("feed", "request_date", "run_id").write.mode("append").parquet(ledger)
+        batch_runs = todo.where(F.col("request_date").isin(batch)).select("run_id", "feed", "request_date")
+        # Bodies are read for these dates only: a filter on the log's request date
+        # column, which prunes folders when the log is partitioned by it.
+        bodies = api_pages.where(F.col("request_date").isin(batch))
+        data = sales.with_bodies(sales.walked_data_pages(pages, walks, batch_runs), bodies)
+        write_sales_csv(_csv_rows(data, batch_runs), out_dir)
+        batch_runs.select("feed", "request_date", "run_id").write.mode("append").parquet(ledger)
         loaded += 1
     return loaded
 
