@@ -97,8 +97,9 @@ WHERE NOT EXISTS (
 
 def films_not_in_inventory(film: DataFrame, inventory: DataFrame) -> DataFrame:
     """Distinct titles of films with no copy in the inventory (an anti-join, so a null
-    film_id in the inventory hides nothing)."""
-    return unmatched(film.select("film_id", "title"), inventory, "film_id").select("title").distinct()
+    film_id in the inventory hides nothing). Copies are reduced to distinct film ids
+    map-side first, so a heavily stocked film is one row per task, not all its copies."""
+    return unmatched(film.select("film_id", "title"), inventory, "film_id", distinct_keys=True).select("title").distinct()
 
 
 FILMS_NOT_IN_INVENTORY_SQL = """
@@ -111,7 +112,7 @@ WHERE NOT EXISTS (SELECT 1 FROM inventory i WHERE i.film_id = f.film_id)
 def films_in_inventory(film: DataFrame, inventory: DataFrame) -> DataFrame:
     """Titles of films with at least one copy, one row per film (a semi-join never
     repeats a film however many copies it has)."""
-    return matched(film.select("film_id", "title"), inventory, "film_id").select("title")
+    return matched(film.select("film_id", "title"), inventory, "film_id", distinct_keys=True).select("title")
 
 
 FILMS_IN_INVENTORY_SQL = """
