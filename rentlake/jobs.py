@@ -191,6 +191,11 @@ def approx_payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.approx_payment_quantiles(Tables(spark, data_dir).payment)
 
 
+def store_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return payments.store_monthly_revenue(t.payment, t.rental, t.inventory)
+
+
 def late_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return payments.late_payments(t.payment, t.rental)
@@ -231,6 +236,10 @@ def top_clients_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.top_clients_by_spend(Tables(spark, data_dir).api_pages)
 
 
+def feed_page_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.feed_page_latency(Tables(spark, data_dir).api_pages)
+
+
 def client_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.client_name_variants(Tables(spark, data_dir).api_pages)
 

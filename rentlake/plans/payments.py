@@ -283,3 +283,29 @@ FROM p JOIN rental r ON r.rental_id = p.rental_id
 WHERE epoch_us(p.payment_date) - epoch_us(r.rental_date) > 30 * 86400000000
 GROUP BY 1
 """
+
+
+def store_monthly_revenue(payment: DataFrame, rental: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Money per store and UTC month of the payment, through the store that holds the
+    rented copy; each payment counts once, null amounts are skipped."""
+    payments = distinct_payments(payment.select("payment_id", "rental_id", "payment_date", "amount")).where(
+        F.col("rental_id").isNotNull()
+    )
+    stores = inventory.select("inventory_id", "store_id")
+    return (
+        payments.join(rental_copy(rental), "rental_id")
+        .join(stores, "inventory_id")
+        .groupBy("store_id", utc_month("payment_date").alias("month"))
+        .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").cast(MONEY).alias("paid"))
+    )
+
+
+STORE_MONTHLY_REVENUE_SQL = """
+WITH p AS (SELECT DISTINCT ON (payment_id) * FROM payment)
+SELECT i.store_id, strftime(p.payment_date AT TIME ZONE 'UTC', '%Y-%m') AS month,
+       count(*) AS payments, CAST(sum(p.amount) AS DECIMAL(22,2)) AS paid
+FROM p
+JOIN rental r ON r.rental_id = p.rental_id
+JOIN inventory i ON i.inventory_id = r.inventory_id
+GROUP BY 1, 2
+"""

@@ -353,6 +353,18 @@ def client_name_variants(api_pages: DataFrame) -> DataFrame:
     )
 
 
+def feed_page_latency(api_pages: DataFrame) -> DataFrame:
+    """Per feed and request day, the loaded run's number of responses and the seconds
+    from its first to its last response, to spot slow or stalled API days."""
+    pages, walks = run_walks(api_pages)
+    runs = loaded_runs(run_outcomes(pages, walks))
+    timing = api_pages.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("responses"),
+        ((F.max(F.unix_micros("fetched_at")) - F.min(F.unix_micros("fetched_at"))) / F.lit(1e6)).alias("seconds"),
+    )
+    return runs.join(timing, "run_id").select("feed", "request_date", "run_id", "responses", "seconds")
+
+
 def records_date_mismatch(api_pages: DataFrame) -> DataFrame:
     """Loaded records whose purchase date differs from their request date, counted per
     feed, request date and purchase date."""
@@ -520,3 +532,10 @@ SELECT lower(rtrim(client)) AS folded_name, count(*) AS spellings, CAST(sum(reco
        list(client ORDER BY client) AS variants
 FROM spellings GROUP BY 1 HAVING count(*) >= 2
 """
+
+FEED_PAGE_LATENCY_SQL = PAGE_WALK_SQL + """
+SELECT l.feed, l.request_date, l.run_id, count(*) AS responses,
+       (max(epoch_us(a.fetched_at)) - min(epoch_us(a.fetched_at))) / CAST(1000000 AS DOUBLE) AS seconds
+FROM loaded l JOIN api_pages a ON a.run_id = l.run_id
+GROUP BY 1, 2, 3
+"""

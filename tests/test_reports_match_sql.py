@@ -43,6 +43,8 @@ CASES = [
     ("duplicate_payment_rows", payments.DUPLICATE_PAYMENT_ROWS_SQL, False),
     ("split_payments", payments.SPLIT_PAYMENTS_SQL, False),
     ("late_payments", payments.LATE_PAYMENTS_SQL, False),
+    ("store_monthly_revenue", payments.STORE_MONTHLY_REVENUE_SQL, False),
+    ("feed_page_latency", sales.FEED_PAGE_LATENCY_SQL, False),
     ("classify_pages", sales.CLASSIFY_PAGES_SQL, False),
     ("page_retry_summary", sales.PAGE_RETRY_SUMMARY_SQL, False),
     ("run_outcome", sales.RUN_OUTCOME_SQL, False),
