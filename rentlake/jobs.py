@@ -134,6 +134,10 @@ def unrented_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.unrented_inventory(t.inventory, t.rental)
 
 
+def customer_first_rental_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.customer_first_rental_cohorts(Tables(spark, data_dir).rental)
+
+
 def approx_distinct_customers_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.approx_distinct_customers_per_month(Tables(spark, data_dir).rental)
 

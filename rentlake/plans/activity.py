@@ -222,3 +222,30 @@ def approx_distinct_customers_per_month(rental: DataFrame, rsd: float = 0.01) ->
     return rental.groupBy(utc_month("rental_date").alias("month")).agg(
         F.approx_count_distinct("customer_id", rsd).alias("approx_customers")
     )
+
+
+def customer_first_rental_cohorts(rental: DataFrame) -> DataFrame:
+    """Customers grouped by the UTC month of their first rental (cohort_month), with how
+    many of them rented in each month from then on (the cohort month itself included).
+
+    Rentals are reduced to one row per customer and month before anything is joined, so
+    a customer with very many rentals weighs no more than any other."""
+    active = rental.select("customer_id", utc_month("rental_date").alias("month")).distinct()
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    return (
+        active.join(first, "customer_id")
+        .groupBy("cohort_month", "month")
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
+
+
+CUSTOMER_FIRST_RENTAL_COHORTS_SQL = """
+WITH active AS (
+  SELECT DISTINCT customer_id, strftime(rental_date AT TIME ZONE 'UTC', '%Y-%m') AS month FROM rental
+), first AS (
+  SELECT customer_id, min(month) AS cohort_month FROM active GROUP BY customer_id
+)
+SELECT f.cohort_month, a.month, count(*) AS customers
+FROM active a JOIN first f ON f.customer_id = a.customer_id
+GROUP BY 1, 2
+"""

@@ -32,6 +32,7 @@ CASES = [
     ("daily_rentals", activity.DAILY_RENTALS_SQL, False),
     ("open_rentals", activity.OPEN_RENTALS_SQL, False),
     ("unrented_inventory", activity.UNRENTED_INVENTORY_SQL, False),
+    ("customer_first_rental_cohorts", activity.CUSTOMER_FIRST_RENTAL_COHORTS_SQL, False),
     ("top_category_by_revenue", payments.TOP_CATEGORY_BY_REVENUE_SQL, True),
     ("category_revenue_ranking", payments.CATEGORY_REVENUE_RANKING_SQL, True),
     ("top_films_by_revenue", payments.TOP_FILMS_BY_REVENUE_SQL, True),
