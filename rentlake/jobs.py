@@ -356,8 +356,8 @@ def stream_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
     t = Tables(spark, data_dir)
     work = new_work_dir(spark, "stream_category_revenue")
-    mapping = cr.materialize(cr.rental_categories(t.rental, t.inventory, t.film_category, t.category), f"{work}/rental_categories")
-    query = cr.start_category_revenue(t.stream("payment"), mapping, f"{work}/totals", f"{work}/_checkpoint")
+    cr.store_rental_categories(cr.rental_categories(t.rental, t.inventory, t.film_category, t.category), f"{work}/rental_categories")
+    query = cr.start_category_revenue(t.stream("payment"), f"{work}/rental_categories", f"{work}/totals", f"{work}/_checkpoint")
     query.awaitTermination()
     return cr.read_category_revenue(spark, f"{work}/totals")
 

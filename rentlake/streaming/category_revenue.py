@@ -1,20 +1,35 @@
 """Rental money per film category, kept up to date while payments stream in.
 
-Payments arrive as files; each micro-batch joins them to a static rental -> category
-map and folds them into a running sum per category kept in Spark's state store (one
-row per category, so state stays tiny however many payments arrive). The complete
-result is written after every micro-batch as a snapshot under its batch id. Progress lives in the checkpoint folder, so
-a stopped query resumes where it left off and counts no payment twice.
+Payments arrive as files. Each micro-batch is summed per rental, joined to the stored
+rental -> category map, and added to the previous totals (one row per category). The
+map is stored partitioned by rental-id range, and a micro-batch reads only the ranges
+its payments name, so its cost follows the batch, not the size of the rental history.
+
+Totals are written as one complete snapshot per micro-batch, under its batch id:
+snapshot N is snapshot N-1 plus batch N. A replayed batch rewrites only its own
+snapshot from the same inputs, readers take the newest one, and the source offsets live
+in the checkpoint folder, so a stopped query resumes where it left off and counts no
+payment twice.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rentlake.operators import fixed_size
 
+# Rental ids per stored map partition.
+RANGE_WIDTH = 1_000_000
+
+SNAPSHOT_SCHEMA = "category_name string, paid decimal(22,2), batch_id long"
+
+
+def _id_range(col: str = "rental_id"):
+    return F.floor(F.col(col) / F.lit(RANGE_WIDTH)).cast("long")
+
 
 def rental_categories(rental: DataFrame, inventory: DataFrame, film_category: DataFrame, category: DataFrame) -> DataFrame:
     """(rental_id, category_name): one row per category of each rental's film."""
@@ -30,56 +45,76 @@ def rental_categories(rental: DataFrame, inventory: DataFrame, film_category: Da
     )
 
 
+def store_rental_categories(mapping: DataFrame, path: str) -> None:
+    """Store the rental -> category map partitioned by rental-id range."""
+    mapping.withColumn("id_range", _id_range()).write.mode("overwrite").partitionBy("id_range").parquet(path)
+
+
+def _previous_snapshot(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
+    empty = spark.createDataFrame([], "category_name string, paid decimal(22,2)")
+    try:
+        snapshots = spark.read.schema(SNAPSHOT_SCHEMA).parquet(out_dir).where(F.col("batch_id") < batch_id)
+    except AnalysisException:  # no snapshot has been written yet
+        return empty
+    latest = snapshots.agg(F.max("batch_id")).first()[0]
+    if latest is None:
+        return empty
+    return snapshots.where(F.col("batch_id") == F.lit(latest)).select("category_name", "paid")
+
+
 def start_category_revenue(
     payments: DataFrame,
-    categories_of_rentals: DataFrame,
+    map_path: str,
     out_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the streaming aggregation of ``payments`` (a streaming DataFrame) into
-    ``out_dir`` (Parquet, replaced after each micro-batch with the complete result)."""
-    totals = (
-        payments.select("rental_id", "amount")
-        .join(categories_of_rentals, "rental_id")
-        .groupBy("category_name")
-        .agg(F.sum("amount").cast("decimal(22,2)").alias("paid"))
-    )
+    """Start folding ``payments`` (a streaming DataFrame) into per-category totals under
+    ``out_dir``, using the map stored at ``map_path`` by ``store_rental_categories``."""
+    spark = payments.sparkSession
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        # One complete snapshot per micro-batch; a replayed batch rewrites only its own
-        # folder, and readers take the newest snapshot, so nothing older is removed and
-        # a crash mid-write never exposes a partial table.
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        per_rental = (
+            batch.where(F.col("rental_id").isNotNull())
+            .groupBy("rental_id")
+            .agg(F.sum("amount").alias("paid"))
+            .withColumn("id_range", _id_range())
+            .persist()
+        )
+        # A handful of range numbers reaches the driver, to prune the map's folders.
+        ranges = [r[0] for r in per_rental.select("id_range").distinct().collect()]
+        mapping = spark.read.parquet(map_path).where(F.col("id_range").isin(ranges))
+        delta = (
+            per_rental.join(mapping, ["id_range", "rental_id"])
+            .groupBy("category_name")
+            .agg(F.sum("paid").cast("decimal(22,2)").alias("paid"))
+        )
+        totals = (
+            _previous_snapshot(spark, out_dir, batch_id)
+            .unionByName(delta)
+            .groupBy("category_name")
+            .agg(F.sum("paid").cast("decimal(22,2)").alias("paid"))
+        )
         (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            totals.withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
             .parquet(out_dir)
         )
+        per_rental.unpersist()
 
-    writer = (
-        totals.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint_dir)
-    )
+    writer = payments.writeStream.foreachBatch(add_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_category_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest complete snapshot, largest revenue first."""
-    snapshots = spark.read.schema("category_name string, paid decimal(22,2), batch_id long").parquet(out_dir)
+    snapshots = spark.read.schema(SNAPSHOT_SCHEMA).parquet(out_dir)
     newest = snapshots.agg(F.max("batch_id")).first()[0]
     return (
         snapshots.where(F.col("batch_id") == F.lit(newest))
         .select("category_name", "paid")
         .orderBy(F.desc_nulls_last("paid"), F.asc("category_name"))
     )
-
-
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write a static input once and read it back, so every micro-batch joins stored
-    rows instead of recomputing its lineage."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)

@@ -67,11 +67,12 @@ def test_category_revenue_restart_matches_batch(spark):
     staged = _split_by(t.payment, "payment_id", 4, os.path.join(scratch, "staged"))
     source = os.path.join(scratch, "source")
     os.makedirs(source)
-    mapping = cr.rental_categories(t.rental, t.inventory, t.film_category, t.category)
+    map_path = os.path.join(scratch, "map")
+    cr.store_rental_categories(cr.rental_categories(t.rental, t.inventory, t.film_category, t.category), map_path)
 
     def run():
         stream = spark.readStream.schema(t.payment.schema).option("maxFilesPerTrigger", 1).parquet(source)
-        cr.start_category_revenue(stream, mapping, os.path.join(scratch, "out"), os.path.join(scratch, "ck")).awaitTermination()
+        cr.start_category_revenue(stream, map_path, os.path.join(scratch, "out"), os.path.join(scratch, "ck")).awaitTermination()
 
     _feed(spark, staged[:1], source)
     run()
