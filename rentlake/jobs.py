@@ -383,17 +383,30 @@ def stream_daily_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- command line --------------------------------------------------------------------
 
 
+def names() -> list[str]:
+    """Every report and load runnable by name."""
+    return sorted(
+        n for n, f in globals().items() if callable(f) and not n.startswith("_") and n not in ("main", "names")
+        and getattr(f, "__module__", None) == __name__
+    )
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description="Run one rentlake report or load by name.")
-    parser.add_argument("name", help="report or load name, e.g. films_per_category")
-    parser.add_argument("data_dir", help="folder holding <table>.parquet files")
+    parser.add_argument("name", help="report or load name, e.g. films_per_category, or 'list'")
+    parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet files")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--output", help="write the result as Parquet to this new folder instead of printing")
     parser.add_argument("--checkpoint-dir", help="shared folder for loads, streams and checkpoints")
     args = parser.parse_args(argv)
-    job = globals().get(args.name)
-    if job is None or args.name.startswith("_") or not callable(job) or args.name == "main":
-        parser.error(f"unknown report {args.name!r}")
+    if args.name == "list":
+        print("\n".join(names()))
+        return 0
+    if args.name not in names():
+        parser.error(f"unknown report {args.name!r}; 'list' shows them all")
+    if not args.data_dir:
+        parser.error("data_dir is required")
+    job = globals()[args.name]
     from rentlake.session import build_session
 
     spark = build_session(conf={"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else None)

@@ -54,7 +54,8 @@ class Tables:
         return self.table(name)
 
     def stream(self, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-        """The table as a streaming source, files picked up in name order.
+        """The table as a streaming source; new files are picked up oldest first,
+        ``max_files_per_trigger`` per micro-batch.
 
         ``<name>.parquet`` may be one file or a folder of files; the brace glob makes the
         file source accept either."""
