@@ -200,6 +200,11 @@ def store_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.store_monthly_revenue(t.payment, t.rental, t.inventory)
 
 
+def staff_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return payments.staff_activity(t.rental, t.payment)
+
+
 def late_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return payments.late_payments(t.payment, t.rental)

@@ -309,3 +309,37 @@ JOIN rental r ON r.rental_id = p.rental_id
 JOIN inventory i ON i.inventory_id = r.inventory_id
 GROUP BY 1, 2
 """
+
+
+def staff_activity(rental: DataFrame, payment: DataFrame) -> DataFrame:
+    """Per staff member and UTC month: rentals handed out (by rental date) and distinct
+    payments taken with their money (by payment date). A month with only one of the two
+    shows 0 for the other; paid is null when no amount was recorded."""
+    rentals = rental.groupBy("staff_id", utc_month("rental_date").alias("month")).agg(F.count(F.lit(1)).alias("rentals"))
+    taken = (
+        distinct_payments(payment.select("payment_id", "staff_id", "payment_date", "amount"))
+        .groupBy("staff_id", utc_month("payment_date").alias("month"))
+        .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").cast(MONEY).alias("paid"))
+    )
+    return rentals.join(taken, ["staff_id", "month"], "full").select(
+        "staff_id",
+        "month",
+        F.coalesce("rentals", F.lit(0)).alias("rentals"),
+        F.coalesce("payments", F.lit(0)).alias("payments"),
+        "paid",
+    )
+
+
+STAFF_ACTIVITY_SQL = """
+WITH r AS (
+  SELECT staff_id, strftime(rental_date AT TIME ZONE 'UTC', '%Y-%m') AS month, count(*) AS rentals
+  FROM rental GROUP BY 1, 2
+), p AS (
+  SELECT staff_id, strftime(payment_date AT TIME ZONE 'UTC', '%Y-%m') AS month,
+         count(*) AS payments, CAST(sum(amount) AS DECIMAL(22,2)) AS paid
+  FROM (SELECT DISTINCT ON (payment_id) * FROM payment) GROUP BY 1, 2
+)
+SELECT coalesce(r.staff_id, p.staff_id) AS staff_id, coalesce(r.month, p.month) AS month,
+       coalesce(r.rentals, 0) AS rentals, coalesce(p.payments, 0) AS payments, p.paid
+FROM r FULL OUTER JOIN p ON r.staff_id = p.staff_id AND r.month = p.month
+"""

@@ -45,6 +45,7 @@ CASES = [
     ("split_payments", payments.SPLIT_PAYMENTS_SQL, False),
     ("late_payments", payments.LATE_PAYMENTS_SQL, False),
     ("store_monthly_revenue", payments.STORE_MONTHLY_REVENUE_SQL, False),
+    ("staff_activity", payments.STAFF_ACTIVITY_SQL, False),
     ("feed_page_latency", sales.FEED_PAGE_LATENCY_SQL, False),
     ("classify_pages", sales.CLASSIFY_PAGES_SQL, False),
     ("page_retry_summary", sales.PAGE_RETRY_SUMMARY_SQL, False),
