@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlake.llm import decontamination, license_scan, simhash_dedup, source_mix, token_counts, toxicity, url_filter
+from rentlake.llm import (
+    decontamination,
+    license_scan,
+    page_text,
+    quality,
+    simhash_dedup,
+    source_mix,
+    token_counts,
+    toxicity,
+    url_filter,
+    vector_dedup,
+)
 from rentlake.session import new_work_dir
 
 #: Longest document that fits one training sequence, in tokens.
@@ -20,6 +31,9 @@ CONTEXT_TOKENS = 512
 #: From this score on a document counts as toxic.
 TOXIC_SCORE = 0.7
 
+#: Quality grade that a document must probably reach to stay.
+GOOD_GRADE = 1
+
 #: Hosts and sections that a crawl may or may not use: host, path, action.
 URL_RULES = [
     ("com", "/", "allow"),
@@ -64,6 +78,28 @@ def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return license_scan.license_blocks(_table(spark, data_dir, "documents"))
 
 
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings grouped by a cosine of 0.95 or more."""
+    return vector_dedup.embedding_groups(spark, _table(spark, data_dir, "embeddings"), min_cosine=0.95)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected quality grade of every document, and whether it is more likely good than not."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    grades = quality.quality_grades(spark, docs, quality_ratings(spark, docs, data_dir), wanted=GOOD_GRADE)
+    return grades.withColumn("keep", F.col("p_wanted") >= 0.5)
+
+
+def quality_ratings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    labels = _table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("grade"))
+    return docs.select("doc_id", "text").join(labels, "doc_id")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every page."""
+    return page_text.main_text(spark, _table(spark, data_dir, "pages").select("page_id", "url", "html"))
+
+
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document. A third of the ids is held out: their labels
     teach nothing, so they measure the score."""
