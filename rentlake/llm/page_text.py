@@ -178,8 +178,10 @@ def _voter(batches: Iterator) -> Iterator:
     for batch in batches:
         votes: dict[tuple[str, str], float] = {}
         for host, html in zip(batch["host"], batch["html"]):
-            for path, score in Page(html).scores().items():
-                votes[host, path] = votes.get((host, path), 0.0) + score
+            scores = Page(html).scores()
+            total = sum(scores.values()) or 1.0  # long pages have no more say than short ones
+            for path, score in scores.items():
+                votes[host, path] = votes.get((host, path), 0.0) + score / total
         yield pd.DataFrame([(*k, v) for k, v in votes.items()], columns=["host", "path", "score"])
 
 

@@ -10,10 +10,11 @@ the thirds holds a differing bit, and the rest then differs in at most r - 1.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake.llm.common import connected_components, staged
@@ -65,9 +66,12 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, shingle_words: int =
 def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links ``a, b`` between the distinct fingerprints ``fp`` that differ in 1 to
     ``max_bits`` bits."""
-    variants = prints.select("fp", F.explode(F.array(*_variants(F.col("fp"), max_bits))).alias("v")).select(
-        "fp", "v.part", "v.key"
-    )
+    parts = []
+    for part, mask in enumerate(_masks(max_bits)):
+        flipped = prints.select("fp", F.explode(F.lit(_flips(mask, max_bits // 2))).alias("flip"))
+        key = F.col("fp").bitwiseAND(F.lit(mask)).bitwiseXOR(F.col("flip"))
+        parts.append(flipped.select("fp", F.lit(part).cast("byte").alias("part"), key.alias("key")))
+    variants = reduce(DataFrame.unionByName, parts)
     a, b = variants.alias("a"), variants.alias("b")
     differ = F.col("a.fp").bitwiseXOR(F.col("b.fp"))
     same_outside = F.lit(False)
@@ -92,16 +96,10 @@ def _masks(max_bits: int) -> list[int]:
     return [_signed(((1 << BITS) - 1) ^ third) for third in thirds]
 
 
-def _variants(fp: Column, max_bits: int) -> list[Column]:
-    out = []
-    for part, mask in enumerate(_masks(max_bits)):
-        bits = [i for i in range(BITS) if mask >> i & 1]
-        for n in range(max_bits // 2 + 1):
-            for flipped in combinations(bits, n):
-                flip = _signed(sum(1 << i for i in flipped))
-                key = fp.bitwiseAND(F.lit(mask)).bitwiseXOR(F.lit(flip))
-                out.append(F.struct(F.lit(part).cast("byte").alias("part"), key.alias("key")))
-    return out
+def _flips(mask: int, most: int) -> list[int]:
+    """All ways to flip up to ``most`` of the mask's bits."""
+    bits = [i for i in range(BITS) if mask >> i & 1]
+    return [_signed(sum(1 << i for i in some)) for n in range(most + 1) for some in combinations(bits, n)]
 
 
 def _signed(bits: int) -> int:

@@ -26,7 +26,7 @@ def mix_sources(
     share: float = 1.5,
     max_epochs: float = 2.0,
 ) -> DataFrame:
-    """``docs`` without its text, with ``size, source_size, target, taken`` for every row.
+    """``doc_id, source, size, source_size, target, taken`` for every row of ``docs``.
 
     A document's size is its number of words (0 for a null or empty text). Sources in the
     order of their names by code point, null last, weigh ``weights``, repeating, and share
@@ -36,16 +36,15 @@ def mix_sources(
     each source gives exactly its target, rounded down.
 
     Keys depend on the rows alone, so reruns agree; repeated rows are interchangeable.
-    Columns of ``docs`` with the names of the new ones are replaced.
     """
     sized = staged(
         spark,
-        docs.withColumns(
-            {
-                "size": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"),
-                "key": F.xxhash64(*[c for c in docs.columns if c in ("doc_id", "source", "lang", "text")]),
-            }
-        ).drop("text", "source_size", "target", "taken", "range"),
+        docs.select(
+            "doc_id",
+            "source",
+            F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+            F.xxhash64("doc_id", "text").alias("key"),
+        ),
         "source-mix",
     )
     budgets = source_targets(
@@ -78,7 +77,7 @@ def mix_sources(
         placed.withColumn("upto", F.sum("size").over(inside))
         .join(before, F.col("name").eqNullSafe(F.col("name_")) & (F.col("range") == F.col("range_")))
         .withColumn("taken", taken.cast("long"))
-        .drop("key", "name", "name_", "range", "range_", "rows", "upto", "before")
+        .select("doc_id", "source", "size", "source_size", "target", "taken")
     )
 
 

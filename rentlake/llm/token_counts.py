@@ -28,31 +28,28 @@ REMEMBERED_PIECES = 1_000_000
 
 
 def token_counts(spark: SparkSession, docs: DataFrame, tokenizer_file: str, cache: str) -> DataFrame:
-    """``docs`` with ``n_bytes``, ``n_tokens`` and ``digest``, one row per row of ``docs``.
+    """``doc_id, n_bytes, n_tokens`` for every row of ``docs``.
 
     ``tokenizer_file`` is a tokenizers ``.json`` file on the driver; its contents travel
     with the tasks. ``cache`` is a folder that all executors reach; it is made on first
     use. Counts are those of the whole text without added begin or end tokens.
 
-    A null text counts as empty: 0 bytes, 0 tokens. Repeated rows and ids stay. Columns of
-    ``docs`` with the names of the new ones are replaced. An empty table gives an empty one.
+    A null text counts as empty: 0 bytes, 0 tokens. Repeated rows and ids stay. An empty
+    table gives an empty one.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         model = f.read()
     version = hashlib.sha256(model.encode()).hexdigest()
-    texts = docs.withColumn("text", F.coalesce("text", F.lit("")))
-    digest = F.unhex(F.sha2(F.col("text"), 256))
+    text = F.coalesce("text", F.lit(""))
+    digest = F.unhex(F.sha2(text, 256)).alias("digest")
 
     # An empty append makes the folder, so that the first run reads an empty cache.
     spark.createDataFrame([], CACHE_SCHEMA).write.mode("append").parquet(cache)
     known = _cached(spark, cache, version)
-    # One row stands for all copies of a text: the one with the smallest hash of its other
-    # columns. Only digests and hashes are grouped; the texts move once, to the join.
-    others = [c for c in docs.columns if c != "text"]
-    keyed = texts.select("text", digest.alias("digest"), F.xxhash64(*others).alias("row"))
-    misses = (
-        keyed.groupBy("digest").agg(F.min("row").alias("row")).join(known, "digest", "left_anti")
-    )
+    # The document with the least hash of its id stands for all copies of a text. Only digests
+    # and hashes are grouped; the texts move once, to the join.
+    keyed = docs.select(text.alias("text"), digest, F.xxhash64("doc_id").alias("row"))
+    misses = keyed.groupBy("digest").agg(F.min("row").alias("row")).join(known, "digest", "left_anti")
     found = (
         keyed.join(misses.hint("shuffle_hash"), ["digest", "row"], "left_semi")
         .select("digest", "text")
@@ -62,11 +59,11 @@ def token_counts(spark: SparkSession, docs: DataFrame, tokenizer_file: str, cach
     )
     found.write.mode("append").parquet(cache)
 
-    out = docs.drop("n_bytes", "n_tokens", "digest")
-    whole = F.coalesce("text", F.lit(""))
-    return out.withColumns(
-        {"n_bytes": F.octet_length(whole).cast("long"), "digest": F.unhex(F.sha2(whole, 256))}
-    ).join(_cached(spark, cache, version), "digest", "left")
+    return (
+        docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), digest)
+        .join(_cached(spark, cache, version), "digest", "left")
+        .select("doc_id", "n_bytes", "n_tokens")
+    )
 
 
 def _cached(spark: SparkSession, cache: str, version: str) -> DataFrame:

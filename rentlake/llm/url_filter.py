@@ -30,7 +30,7 @@ def url_path(url: Column) -> Column:
 
 
 def filter_urls(spark: SparkSession, pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """``pages`` without ``html``, with ``host, path, rule, verdict``, one row per row.
+    """``page_id, url, host, path, rule, verdict`` for every row of ``pages``.
 
     ``rules`` has ``host, path, action`` (allow or block). A rule fits its host and all
     subdomains where the URL's path starts with the rule's path. The longest rule decides
@@ -60,7 +60,7 @@ def filter_urls(spark: SparkSession, pages: DataFrame, rules: DataFrame) -> Data
         .agg(F.min("action").alias("inherited"))
     )
     inherited = members.join(groups, "component").select(F.col("node").alias("address"), "inherited")
-    kept = pages.drop("html", "host", "path", "rule", "verdict")
+    kept = pages.select("page_id", "url")
     return (
         kept.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url")), "address": _address(F.col("url"))})
         .join(ruled, ["host", "path"], "left")
