@@ -23,9 +23,12 @@ from rentlake.llm.common import staged
 STEMS = (4, 5, 6)
 WORDS = re.compile(r"[^\W\d_]+").findall
 
-#: Least likelihood ratio of a term against the labels (1 in 100,000 by chance), and documents it is in.
+#: Least likelihood ratio of a term against the labels (1 in 100,000 by chance), documents it
+#: is in, and factor between its odds in toxic and other examples. Common words may differ
+#: beyond chance, but by a small factor.
 MIN_RATIO = 19.5
 MIN_DOCS = 4
+MIN_ODDS = 8.0
 
 
 def terms_of(word: str) -> list[str]:
@@ -91,7 +94,10 @@ def _telling_terms(sample: DataFrame, sizes: dict[int, int], limit: int) -> list
         part(a, share * toxic) + part(b, share * other)
         + part(toxic - a, (1 - share) * toxic) + part(other - b, (1 - share) * other)
     )
-    best = counts.select("term", ratio.alias("ratio")).where(F.col("ratio") >= MIN_RATIO)
+    odds = (a + 0.5) / (toxic - a + 0.5) / ((b + 0.5) / (other - b + 0.5))
+    best = counts.select("term", ratio.alias("ratio"), F.abs(F.log(odds)).alias("odds")).where(
+        (F.col("ratio") >= MIN_RATIO) & (F.col("odds") >= F.log(F.lit(MIN_ODDS)))
+    )
     return [r.term for r in best.orderBy(F.desc("ratio"), "term").limit(limit).collect()]
 
 
