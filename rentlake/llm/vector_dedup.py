@@ -195,16 +195,14 @@ class Graph:
     def beam(self, queries: np.ndarray, entry: np.ndarray, width: int, level: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``width`` nearest found for each query, nearest first, and their cosines; -1 and
         -2 where there are fewer. All queries take their steps together."""
-        layer, q = self.layers[level], np.arange(len(queries))
-        seen = np.zeros((len(queries), len(self.vectors) + 1), bool)
-        seen[:, -1] = True  # stands for no neighbour
-        nodes = np.where(np.arange(entry.shape[1])[None, :] > 0, entry, entry[:, :1]).astype(np.int64)
-        fresh = self._first(nodes, seen)
+        layer = self.layers[level]
+        nodes = entry.astype(np.int64)
+        fresh = self._first(nodes, nodes[:, :0])
         cosines = np.where(fresh, np.einsum("nkd,nd->nk", self.vectors[nodes], queries), -2)
         open_ = fresh.copy()
         nodes = np.where(fresh, nodes, -1)
         at_once = max(2, width // 16)
-        active = q
+        active = np.arange(len(queries))
         while len(active):
             now = np.where(open_[active], cosines[active], -3)
             best = np.argsort(-now, axis=1, kind="stable")[:, :at_once]
@@ -217,9 +215,8 @@ class Graph:
             state = open_[active]
             np.put_along_axis(state, best, False, 1)
             around = np.where(going[:, :, None], layer[at], -1).reshape(len(active), -1).astype(np.int64)
-            mine = seen[active]
-            fresh = self._first(around, mine)
-            seen[active] = mine
+            # A node that fell out of the beam is no match for the rest, so it can't return.
+            fresh = self._first(around, nodes[active])
             new = np.where(fresh, np.einsum("nkd,nd->nk", self.vectors[around], queries[active]), -2)
             all_cosines = np.hstack([cosines[active], new])
             order = np.argsort(-all_cosines, axis=1, kind="stable")[:, :width]
@@ -239,16 +236,15 @@ class Graph:
         return np.take_along_axis(nodes, order, 1), np.take_along_axis(cosines, order, 1)
 
     @staticmethod
-    def _first(nodes: np.ndarray, seen: np.ndarray) -> np.ndarray:
-        """Which entries are new to their row, each node once; marks them as seen."""
-        rows = np.arange(len(nodes))[:, None]
-        fresh = ~seen[rows, nodes]
+    def _first(nodes: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """Which entries are nodes that their row doesn't know yet, each once."""
         order = np.argsort(nodes, axis=1, kind="stable")
         ordered = np.take_along_axis(nodes, order, 1)
-        again = np.zeros_like(fresh)
+        again = np.zeros(nodes.shape, bool)
         np.put_along_axis(again, order[:, 1:], ordered[:, 1:] == ordered[:, :-1], 1)
-        fresh &= ~again
-        seen[rows, nodes] = True
+        fresh = (nodes >= 0) & ~again
+        for column in known.T:
+            fresh &= nodes != column[:, None]
         return fresh
 
     def near(self, queries: np.ndarray, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
