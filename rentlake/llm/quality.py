@@ -84,8 +84,8 @@ def fit(vectors: list[tuple], grades: list[int], steps: int = 300, penalty: floa
         return OrdinalModel(levels, np.zeros(FEATURES), np.zeros(0))
     sizes = np.array([len(v[0]) for v in vectors])
     row = np.repeat(np.arange(len(vectors)), sizes)
-    ids = np.concatenate([np.asarray(v[0], np.int64) for v in vectors])
-    values = np.concatenate([np.asarray(v[1], float) for v in vectors])
+    ids = np.concatenate([v[0] for v in vectors])
+    values = np.concatenate([v[1] for v in vectors])
     y = np.searchsorted(levels, grades)
     cuts = len(levels) - 1
     share = np.clip([np.mean(y > k) for k in range(cuts)], 1e-6, 1 - 1e-6)
@@ -116,7 +116,7 @@ def fit(vectors: list[tuple], grades: list[int], steps: int = 300, penalty: floa
 
 
 def quality_grades(
-    spark: SparkSession, docs: DataFrame, ratings: DataFrame, wanted: int, max_ratings: int = 15_000
+    spark: SparkSession, docs: DataFrame, ratings: DataFrame, wanted: int, max_ratings: int = 8_000
 ) -> DataFrame:
     """``doc_id, expected_grade, p_wanted`` for every row of ``docs``.
 
@@ -133,10 +133,11 @@ def quality_grades(
     chance = F.shiftright(F.xxhash64("text"), 11) / F.lit(2.0**53) + 0.5
     sample = (
         known.where(chance < min(1.0, max_ratings / max(total, 1)))
-        .mapInPandas(_rated, "ids array<int>, shares array<double>, grade int")
+        .mapInPandas(_rated, "ids binary, shares binary, grade int")
         .collect()
     )
-    model = fit([(r.ids, r.shares) for r in sample], [r.grade for r in sample])
+    vectors = [(np.frombuffer(r.ids, np.int32), np.frombuffer(r.shares, np.float32)) for r in sample]
+    model = fit(vectors, [r.grade for r in sample])
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, expected_grade double, p_wanted double"
     return docs.select("doc_id", "text").mapInPandas(_grader(spark.sparkContext.broadcast(model), wanted), schema)
 
@@ -144,7 +145,9 @@ def quality_grades(
 def _rated(batches: Iterator) -> Iterator:
     for batch in batches:
         found = [features(t) for t in batch.pop("text")]
-        batch["ids"], batch["shares"] = [f[0] for f in found], [f[1] for f in found]
+        # Packed numbers take a tenth of the driver's memory that lists would.
+        batch["ids"] = [f[0].astype(np.int32).tobytes() for f in found]
+        batch["shares"] = [f[1].astype(np.float32).tobytes() for f in found]
         yield batch[["ids", "shares", "grade"]]
 
 
