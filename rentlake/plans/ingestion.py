@@ -9,14 +9,23 @@ or resumed and ends in the state of one clean run.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake.functions import date_parts
 from rentlake.plans import sales
 from rentlake.sinks import files as named_files
-from rentlake.sinks.tables import read_purchases_avro, read_sales_csv, write_purchases_avro, write_sales_csv
+from rentlake.sinks.tables import (
+    empty_purchase_days,
+    empty_sales_days,
+    read_purchases_avro,
+    read_sales_csv,
+    write_purchases_avro,
+    write_sales_csv,
+)
+from rentlake.sources.tables import matching_paths
 
 # Messages for a load request that lacks a required parameter, checked in this order.
 MISSING_DATE = 'You have to set the "date" parameter'
@@ -146,13 +155,15 @@ def land_raw_pages(spark: SparkSession, load_requests: DataFrame, api_pages: Dat
 
 
 def avro_candidates(api_pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(chosen runs, their records, per-day report) for the Avro load.
+    """(chosen runs, their records, per-day report) for the Avro load. ``no_records`` marks
+    chosen runs without any.
 
     A feed-day is stored from its newest ok run whose records all fit the purchase
     schema; a newer ok run that does not fit is reported and the earlier one is kept.
     """
     pages, walks = sales.run_walks(api_pages)
-    ok_runs = sales.run_outcomes(pages, walks).where(F.col("status") == "ok").select("run_id", "feed", "request_date")
+    outcomes = sales.run_outcomes(pages, walks)
+    ok_runs = outcomes.where(F.col("status") == "ok").select("run_id", "feed", "request_date")
     walked = sales.walked_data_pages(pages, walks, ok_runs)
     records = sales.conform(sales.records_of(sales.with_bodies(walked, api_pages), ["run_id", "page"]))
     fit = records.groupBy("run_id").agg(F.count(F.col("reject_reason")).alias("rejects"))
@@ -170,7 +181,9 @@ def avro_candidates(api_pages: DataFrame) -> tuple[DataFrame, DataFrame, DataFra
         .when(F.col("stored_run").isNotNull(), F.lit("schema_error_kept_earlier"))
         .otherwise(F.lit("schema_error")).alias("status"),
     )
-    chosen = per_day.where(F.col("stored_run").isNotNull()).select(F.col("stored_run").alias("run_id"), "feed", "request_date")
+    chosen = per_day.where(F.col("stored_run").isNotNull()).select(F.col("stored_run").alias("run_id"), "feed", "request_date").join(
+        outcomes.select("run_id", (F.col("records") == 0).alias("no_records")), "run_id"
+    )
     chosen_records = records.join(chosen, "run_id").select("feed", "request_date", "client", "purchase_date", "product", "price")
     return chosen, chosen_records, report
 
@@ -179,8 +192,9 @@ def load_sales_avro(api_pages: DataFrame, out_dir: str) -> DataFrame:
     """Store each feed-day's purchases as Avro under ``feed=/request_date=`` and return the
     per-day report (written, or kept earlier output because the newest run broke the
     schema)."""
-    _, records, report = avro_candidates(api_pages)
+    chosen, records, report = avro_candidates(api_pages)
     write_purchases_avro(records, out_dir)
+    empty_purchase_days(chosen.where("no_records"), out_dir)
     return report
 
 
@@ -239,9 +253,17 @@ def load_sales_csv(api_pages: DataFrame, out_dir: str) -> DataFrame:
     runs = sales.loaded_runs(outcomes)
     data = sales.with_bodies(sales.walked_data_pages(pages, walks, runs), api_pages)
     write_sales_csv(_csv_rows(data, runs), out_dir)
+    empty_sales_days(_days_without_records(runs, outcomes), out_dir)
     return _day_manifest(outcomes)
 
 
+def _days_without_records(runs: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The feed-days of ``runs`` that had pages but no record on them."""
+    year, month, day = date_parts(F.col("request_date"))
+    none = outcomes.where(F.col("records") == 0).select("run_id")
+    return runs.join(none, "run_id", "left_semi").select("feed", year.alias("year"), month.alias("month"), day.alias("day"))
+
+
 def load_sales_csv_resumable(
     spark: SparkSession,
     api_pages: DataFrame,
@@ -261,11 +283,13 @@ def load_sales_csv_resumable(
     """
     ledger = f"{out_dir}/_loaded_days"
     pages, walks = sales.run_walks(api_pages)
-    runs = sales.loaded_runs(sales.run_outcomes(pages, walks))
-    try:
-        done = spark.read.schema("feed string, request_date string, run_id bigint").parquet(ledger)
-    except AnalysisException:  # no ledger yet: nothing was loaded before
-        done = spark.createDataFrame([], "feed string, request_date string, run_id bigint")
+    outcomes = sales.run_outcomes(pages, walks)
+    runs = sales.loaded_runs(outcomes)
+    ledger_schema = "feed string, request_date string, run_id bigint"
+    if matching_paths(spark, ledger):
+        done = spark.read.schema(ledger_schema).parquet(ledger)
+    else:  # nothing was loaded before
+        done = spark.createDataFrame([], ledger_schema)
     todo = runs.join(done, ["feed", "request_date", "run_id"], "left_anti")
     # The driver only sees the list of request dates still to load, never the records.
     dates = [r["request_date"] for r in todo.select("request_date").distinct().orderBy("request_date").collect()]
@@ -280,6 +304,7 @@ def load_sales_csv_resumable(
         bodies = api_pages.where(F.col("request_date").isin(batch))
         data = sales.with_bodies(sales.walked_data_pages(pages, walks, batch_runs), bodies)
         write_sales_csv(_csv_rows(data, batch_runs), out_dir)
+        empty_sales_days(_days_without_records(batch_runs, outcomes), out_dir)
         batch_runs.select("feed", "request_date", "run_id").write.mode("append").parquet(ledger)
         loaded += 1
     return loaded
@@ -288,11 +313,11 @@ def load_sales_csv_resumable(
 def read_sales_days(spark: SparkSession, out_dir: str, start: str, end: str) -> DataFrame:
     """Stored CSV sales of request days ``start``..``end`` (``yyyy-MM-dd``, inclusive).
 
-    The filter uses only partition columns, so Spark lists and reads only the folders of
-    those days."""
-    stored = read_sales_csv(spark, out_dir)
-    day = F.concat_ws("-", "year", "month", "day")
-    return stored.where(day.between(F.lit(start), F.lit(end)))
+    Only the folders of those days are listed and read."""
+    first, last = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
+    days = [first + dt.timedelta(n) for n in range((last - first).days + 1)]
+    patterns = [f"{out_dir}/feed=*/year={d:%Y}/month={d:%m}/day={d:%d}" for d in days]
+    return read_sales_csv(spark, out_dir, [f for p in patterns for f in matching_paths(spark, p)])
 
 
 def missing_days(load_requests: DataFrame, api_pages: DataFrame, start: str, end: str) -> DataFrame:
@@ -315,11 +340,10 @@ def dedupe_payments_into(spark: SparkSession, payment: DataFrame, target: str) -
     Only ids not yet in the target are appended, so rerunning with the same or
     overlapping input adds nothing; the first run creates the table."""
     clean = payment.dropDuplicates(["payment_id"])
-    try:
+    fresh = clean
+    if matching_paths(spark, target):
         existing = spark.read.schema(payment.schema).parquet(target).select("payment_id")
         fresh = clean.join(existing, "payment_id", "left_anti").select(*payment.columns)
-    except AnalysisException:  # the target does not exist yet
-        fresh = clean
     fresh.write.mode("append").parquet(target)
     return spark.read.parquet(target)
 

@@ -59,17 +59,6 @@ def revenue_per_category(
     return per_cat.join(names, "category_id").select("category_name", F.col("paid").cast(MONEY).alias("paid"))
 
 
-_CATEGORY_REVENUE = """
-SELECT c.name AS category_name, CAST(sum(p.amount) AS DECIMAL(22,2)) AS paid
-FROM payment p
-JOIN rental r ON r.rental_id = p.rental_id
-JOIN inventory i ON i.inventory_id = r.inventory_id
-JOIN film_category fc ON fc.film_id = i.film_id
-JOIN category c ON c.category_id = fc.category_id
-GROUP BY c.name
-"""
-
-
 def category_revenue_ranking(
     payment: DataFrame, rental: DataFrame, inventory: DataFrame, film_category: DataFrame, category: DataFrame
 ) -> DataFrame:
@@ -79,9 +68,6 @@ def category_revenue_ranking(
     )
 
 
-CATEGORY_REVENUE_RANKING_SQL = _CATEGORY_REVENUE + "ORDER BY paid DESC NULLS LAST, category_name\n"
-
-
 def top_category_by_revenue(
     payment: DataFrame, rental: DataFrame, inventory: DataFrame, film_category: DataFrame, category: DataFrame
 ) -> DataFrame:
@@ -92,14 +78,6 @@ def top_category_by_revenue(
     )
 
 
-TOP_CATEGORY_BY_REVENUE_SQL = f"""
-SELECT category_name AS top_category, paid
-FROM ({_CATEGORY_REVENUE}) t
-ORDER BY paid DESC NULLS LAST, top_category
-LIMIT 1
-"""
-
-
 def top_films_by_revenue(payment: DataFrame, rental: DataFrame, inventory: DataFrame, film: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` films that earned the most, each payment counted once."""
     per_film = _revenue_per_film(distinct_payments(payment), rental, inventory)

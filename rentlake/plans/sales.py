@@ -35,10 +35,20 @@ INT_MAX = 2**31 - 1
 # --- pages -----------------------------------------------------------------------------
 
 
+def json_body(body: Column, opening: str) -> Column:
+    """Whether the whole body is one JSON value that starts with ``opening``.
+
+    Spark's JSON functions accept single quotes and ignore what follows the first value.
+    Here the body stands between two fields of an object, so the second is only reached if
+    nothing but the value was there."""
+    framed = F.concat(F.lit('{"body":'), body, F.lit(',"end":1}'))
+    parsed = F.from_json(framed, "body string, end int", {"allowSingleQuotes": "false"})
+    return F.coalesce(F.ltrim(F.translate(body, "\t\r\n", "   ")).startswith(opening) & (parsed["end"] == 1), F.lit(False))
+
+
 def page_kind(status: Column, body: Column) -> Column:
     """'data', 'end' or 'error' for one response (see the module notes)."""
-    is_array = F.json_array_length(body).isNotNull()
-    is_object = F.json_object_keys(body).isNotNull()
+    is_array, is_object = json_body(body, "["), json_body(body, "{")
     return (
         F.when((status == 200) & is_array, F.lit("data"))
         .when(is_object & status.isin(200, 404), F.lit("end"))
@@ -207,40 +217,38 @@ def latest_run_per_day(api_pages: DataFrame) -> DataFrame:
 # --- records ---------------------------------------------------------------------------
 
 
-def _text_field(element: Column, name: str) -> Column:
-    value = F.try_variant_get(element, f"$.{name}", "variant")
-    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
-
+def _field(name: str, kind: str, spark_type: str) -> Column:
+    """A record's field if it has the JSON type ``kind``. Where the record is no variant, since
+    a field name repeats, the last value counts."""
+    value = F.try_variant_get(F.try_parse_json("record"), f"$.{name}", "variant")
+    typed = F.when(F.schema_of_variant(value) == kind, F.try_variant_get(value, "$", spark_type))
+    last = F.from_json("record", f"{name} {spark_type}")[name]
+    return F.when(F.try_parse_json("record").isNull() & F.col("record").startswith("{"), last).otherwise(typed)
 
-def _integer_field(element: Column, name: str) -> Column:
-    value = F.try_variant_get(element, f"$.{name}", "variant")
-    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
 
-
-def records_of(data_pages: DataFrame, keep: list[str]) -> DataFrame:
+def records_of(data_pages: DataFrame, keep: list[str], original: bool = False) -> DataFrame:
     """Explode data-page bodies into one row per array element.
 
     ``position`` is the 0-based index in the page. Text fields are null unless they are
     JSON strings; ``price`` is null unless it is a JSON integer that fits 64 bits. Other
-    fields are ignored.
+    fields are ignored. With ``original``, ``record`` holds the element's JSON text.
     """
-    exploded = data_pages.select(*keep, F.posexplode(F.from_json("body", "array<variant>")).alias("position", "_e"))
-    e = F.col("_e")
+    # Elements are split as text and parsed one by one, so an odd one costs no other record.
+    exploded = data_pages.select(*keep, F.posexplode(F.from_json("body", "array<string>")).alias("position", "record"))
     return exploded.select(
         *keep,
         F.col("position").cast("int").alias("position"),
-        _text_field(e, "client").alias("client"),
-        _text_field(e, "purchase_date").alias("purchase_date"),
-        _text_field(e, "product").alias("product"),
-        _integer_field(e, "price").alias("price"),
+        *(["record"] if original else []),
+        *[_field(name, "STRING", "string").alias(name) for name in ("client", "purchase_date", "product")],
+        _field("price", "BIGINT", "bigint").alias("price"),
     )
 
 
-def decode_json_pages(api_pages: DataFrame) -> DataFrame:
+def decode_json_pages(api_pages: DataFrame, original: bool = False) -> DataFrame:
     """Every stored data response (status 200, JSON array body), any attempt, as one row
     per record."""
-    data = api_pages.where((F.col("http_status") == 200) & F.json_array_length("body").isNotNull())
-    return records_of(data, ["run_id", "page", "attempt"])
+    data = api_pages.where((F.col("http_status") == 200) & json_body(F.col("body"), "["))
+    return records_of(data, ["run_id", "page", "attempt"], original)
 
 
 def reject_reason() -> Column:
@@ -269,6 +277,14 @@ def conform_records(api_pages: DataFrame) -> DataFrame:
     )
 
 
+def rejected_records(api_pages: DataFrame) -> DataFrame:
+    """Decoded records that don't fit the purchase schema: their place, their original JSON
+    text and the reason."""
+    return conform(decode_json_pages(api_pages, original=True)).where("reject_reason is not null").select(
+        "run_id", "page", "attempt", "position", "record", "reject_reason"
+    )
+
+
 def walked_data_pages(pages: DataFrame, walks: DataFrame, runs: DataFrame) -> DataFrame:
     """Final data pages walked by the chosen ``runs`` (a frame with ``run_id``), without
     bodies (see ``with_bodies``)."""

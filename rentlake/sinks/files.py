@@ -45,6 +45,8 @@ class NamedFilesWriter(DataSourceWriter):
         count = 0
         made = set()
         for row in iterator:
+            if ".." in row["path"].split("/"):
+                raise ValueError(f"path leaves the base folder: {row['path']}")
             target = f"{root}/{row['path'].lstrip('/')}"
             parent = target.rsplit("/", 1)[0]
             if parent not in made:

@@ -10,10 +10,11 @@ columns included, so that ``month=01`` stays the text ``01`` and no inference pa
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentlake.sources.tables import CSV_OPTIONS, CSV_READ_OPTIONS
+from rentlake.sources.tables import CSV_OPTIONS, CSV_READ_OPTIONS, matching_paths
 
 # The Avro record every stored sale must fit: four required fields.
 PURCHASE_AVRO_SCHEMA = json.dumps(
@@ -56,6 +57,29 @@ def write_purchases_avro(records: DataFrame, path: str) -> None:
     )
 
 
+def empty_purchase_days(days: DataFrame, path: str) -> None:
+    """Replace the stored Avro partitions of the (feed, request_date) in ``days`` by empty ones."""
+    schema = "client string, purchase_date string, product string, price int"
+    _empty_partitions(days.select("feed", "request_date"), path, schema, AVRO_FORMAT, {})
+
+
+def empty_sales_days(days: DataFrame, path: str) -> None:
+    """Replace the stored CSV partitions of the (feed, year, month, day) in ``days`` by empty ones."""
+    schema = "client string, purchase_date string, product string, price bigint"
+    _empty_partitions(days.select("feed", "year", "month", "day"), path, schema, "csv", CSV_OPTIONS)
+
+
+def _empty_partitions(days: DataFrame, path: str, schema: str, file_format: str, options: dict) -> None:
+    """Dynamic partition overwrite leaves a partition alone that receives no rows. A day whose
+    new load has none is therefore overwritten by itself; days never stored stay absent."""
+    spark = days.sparkSession
+    part = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    for day in days.distinct().toLocalIterator():
+        folder = "/".join([path, *(part(name, value) for name, value in day.asDict().items())])
+        if matching_paths(spark, re.sub(r"([\\{}\[\]*?])", r"\\\1", folder)):
+            spark.createDataFrame([], schema).write.format(file_format).options(**options).mode("overwrite").save(folder)
+
+
 def read_purchases_avro(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.format(AVRO_FORMAT)
@@ -79,12 +103,15 @@ def write_sales_csv(records: DataFrame, path: str) -> None:
     )
 
 
-def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_sales_csv(spark: SparkSession, path: str, folders: list[str] | None = None) -> DataFrame:
+    """Stored CSV sales; with ``folders``, only those day folders are listed and read."""
+    if folders is not None and not folders:
+        return spark.createDataFrame([], CSV_READ_SCHEMA).select("feed", "year", "month", "day", "client", "purchase_date", "product", "price")
     return (
         spark.read.options(**CSV_READ_OPTIONS)
         .option("multiLine", "true")
         .option("basePath", path)
         .schema(CSV_READ_SCHEMA)
-        .csv(path)
+        .csv(folders or path)
         .select("feed", "year", "month", "day", "client", "purchase_date", "product", "price")
     )

@@ -1,7 +1,7 @@
 """Fetching a paged sales API on the executors.
 
 A request asks for one feed-day. Its run fetches pages 1, 2, ... until the API answers
-with a JSON object (the end marker), an error, or ``max_pages`` is reached. Every HTTP
+with a JSON object (the end marker), or an error. Every HTTP
 response becomes one row of the response log, in the same shape as ``api_pages``
 (``run_id, feed, request_date, page, attempt, http_status, body, fetched_at``), so every
 report and load in ``rentlake.plans`` applies to freshly fetched data unchanged.
@@ -20,6 +20,7 @@ with exponential back-off; 401 and 403 stop the run at once; any other answer is
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import json
 import os
 import time
@@ -38,17 +39,19 @@ from rentlake.schemas import API_PAGES
 FORMAT = "rentlake_paged_api"
 NETWORK_ERROR = 599  # status recorded when no HTTP answer arrived (timeout, refused)
 COLUMNS = API_PAGES.fieldNames()
+RESPONSES_AT_ONCE = 100  # held in memory before they are handed on
 
 
 @dataclass
 class FetchSettings:
     """How to reach the API. ``token_env`` names an environment variable, read on the
-    executor, that holds the value of the ``Authorization`` header."""
+    executor, that holds the value of the ``Authorization`` header. Paging goes on until the
+    end marker or a failure; a run that needs more than ``max_pages``, where given, fails."""
 
     url: str = ""
     token_env: str | None = None
     transport: str = "http"
-    max_pages: int = 10_000
+    max_pages: int | None = None
     max_attempts: int = 3
     timeout: float = 30.0
     backoff: float = 1.0
@@ -122,7 +125,9 @@ def _is_data(status: int, body: str) -> bool:
 
 def fetch_run(transport, settings: FetchSettings, run_id: int, feed: str, date: str) -> Iterator[tuple]:
     """Every response of one run, in fetch order."""
-    for page in range(1, settings.max_pages + 1):
+    for page in itertools.count(1):
+        if settings.max_pages is not None and page > settings.max_pages:
+            raise RuntimeError(f"{feed} {date}: no end marker within max_pages={settings.max_pages} pages")
         for attempt in range(1, settings.max_attempts + 1):
             status, body = transport.get(feed, date, page, attempt)
             yield (run_id, feed, date, page, attempt, status, body, dt.datetime.now(dt.timezone.utc))
@@ -146,8 +151,9 @@ def fetch_responses(requests: DataFrame, settings: FetchSettings, partitions: in
         transport = make_transport(conf)
         for batch in batches:
             for request in batch.itertuples(index=False):
-                rows = list(fetch_run(transport, conf, int(request.run_id), request.feed, request.date))
-                yield pd.DataFrame(rows, columns=COLUMNS)
+                run = fetch_run(transport, conf, int(request.run_id), request.feed, request.date)
+                while rows := list(itertools.islice(run, RESPONSES_AT_ONCE)):
+                    yield pd.DataFrame(rows, columns=COLUMNS)
 
     spread = requests.select("run_id", "feed", "date")
     n = partitions or requests.sparkSession.sparkContext.defaultParallelism

@@ -82,3 +82,10 @@ def write_csv_table(df: DataFrame, path: str, mode: str = "overwrite", **options
     """Write a table as CSV with a header in the same exact dialect."""
     opts = {**CSV_OPTIONS, "timestampFormat": CSV_TIMESTAMP_FORMAT, "quoteAll": "false", **options}
     df.write.mode(mode).options(**opts).csv(path)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Existing files or folders that match a path or glob, on any file system Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [str(f.getPath()) for f in found or []]

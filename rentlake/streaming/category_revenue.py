@@ -14,12 +14,12 @@ payment twice.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rentlake.operators import fixed_size
+from rentlake.sources.tables import matching_paths
 
 # Rental ids per stored map partition.
 RANGE_WIDTH = 1_000_000
@@ -51,15 +51,12 @@ def store_rental_categories(mapping: DataFrame, path: str) -> None:
 
 
 def _previous_snapshot(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
-    empty = spark.createDataFrame([], "category_name string, paid decimal(22,2)")
-    try:
-        snapshots = spark.read.schema(SNAPSHOT_SCHEMA).parquet(out_dir).where(F.col("batch_id") < batch_id)
-    except AnalysisException:  # no snapshot has been written yet
-        return empty
-    latest = snapshots.agg(F.max("batch_id")).first()[0]
-    if latest is None:
-        return empty
-    return snapshots.where(F.col("batch_id") == F.lit(latest)).select("category_name", "paid")
+    """Totals of the newest snapshot before ``batch_id``; only its folder is opened."""
+    stored = [int(p.rpartition("=")[2]) for p in matching_paths(spark, f"{out_dir}/batch_id=*")]
+    earlier = [n for n in stored if n < batch_id]
+    if not earlier:
+        return spark.createDataFrame([], "category_name string, paid decimal(22,2)")
+    return spark.read.schema("category_name string, paid decimal(22,2)").parquet(f"{out_dir}/batch_id={max(earlier)}")
 
 
 def start_category_revenue(

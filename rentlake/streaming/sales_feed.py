@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from rentlake.plans import ingestion, sales
 from rentlake.schemas import API_PAGES
-from rentlake.sinks.tables import read_purchases_avro, write_purchases_avro
+from rentlake.sinks.tables import empty_purchase_days, read_purchases_avro, write_purchases_avro
 
 LANDING_SCHEMA = StructType([*API_PAGES.fields, StructField("batch_id", LongType())])
 
@@ -41,8 +41,9 @@ def refresh_days(spark: SparkSession, responses: DataFrame, work_dir: str, recor
         .drop("batch_id")
     )
     if records:
-        _, chosen_records, _ = ingestion.avro_candidates(history)
+        chosen, chosen_records, _ = ingestion.avro_candidates(history)
         write_purchases_avro(chosen_records, f"{work_dir}/records")
+        empty_purchase_days(chosen.where("no_records"), f"{work_dir}/records")
     if totals:
         (
             sales.daily_sales_totals(history)

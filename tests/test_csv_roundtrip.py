@@ -15,8 +15,8 @@ from rentlake.sources import read_csv_table, write_csv_table
 def test_staff_like_rows_round_trip(spark):
     ts = dt.datetime(2006, 2, 15, 3, 57, 16, 123456)
     rows = [
-        (1, "Mike", "Hillyer ", 3, "mike@example.org", 1, True, "Mike", "0f1e2d3c4b5a69788796a5b4c3d2e1f0", ts, "0x89504E47"),
-        (2, 'Jon "JJ"', "Stephens, Jr.", 4, "", 2, False, "Jon", None, ts, None),
+        (1, "Orla", "Fennick ", 3, "orla@example.org", 1, True, "Orla", "0f1e2d3c4b5a69788796a5b4c3d2e1f0", ts, "0x89504E47"),
+        (2, 'Tam "TT"', "Brask, Jr.", 4, "", 2, False, "Tam", None, ts, None),
         (3, "Åsa", "Ødegård", None, "asa@example.org\nsecond line", 1, None, "", "x", None, ""),
     ]
     df = spark.createDataFrame(rows, STAFF)

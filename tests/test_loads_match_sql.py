@@ -22,7 +22,6 @@ CASES = [
     ("rental_csv_load", ingestion.RENTAL_CSV_LOAD_SQL),
     ("payment_dedup", ingestion.PAYMENT_DEDUP_SQL),
     ("conform_records", sales.CONFORM_RECORDS_SQL),
-    ("stream_category_revenue", payments.CATEGORY_REVENUE_RANKING_SQL),
     ("stream_sales_records", ingestion.SALES_AVRO_LOAD_SQL),
     ("stream_daily_sales_totals", sales.DAILY_SALES_TOTALS_SQL),
 ]

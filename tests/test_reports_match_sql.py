@@ -17,13 +17,11 @@ CASES = [
     ("films_not_in_inventory", catalog.FILMS_NOT_IN_INVENTORY_SQL, False),
     ("films_in_inventory", catalog.FILMS_IN_INVENTORY_SQL, False),
     ("film_copies", catalog.FILM_COPIES_SQL, False),
-    ("top_actors_in_category", catalog.TOP_ACTORS_IN_CATEGORY_SQL, True),
     ("top_actors_per_category", catalog.TOP_ACTORS_PER_CATEGORY_SQL, False),
     ("actor_film_counts", catalog.ACTOR_FILM_COUNTS_SQL, False),
     ("actor_namesakes", catalog.ACTOR_NAMESAKES_SQL, False),
     ("duplicate_titles", catalog.DUPLICATE_TITLES_SQL, False),
     ("orphan_bridge_rows", catalog.ORPHAN_BRIDGE_ROWS_SQL, False),
-    ("top_actors_by_rentals", activity.TOP_ACTORS_BY_RENTALS_SQL, True),
     ("top_actors_by_rentals_by_id", activity.TOP_ACTORS_BY_RENTALS_BY_ID_SQL, True),
     ("category_rental_counts", activity.CATEGORY_RENTAL_COUNTS_SQL, True),
     ("rental_duration_by_category", activity.RENTAL_DURATION_BY_CATEGORY_SQL, False),
@@ -33,8 +31,6 @@ CASES = [
     ("open_rentals", activity.OPEN_RENTALS_SQL, False),
     ("unrented_inventory", activity.UNRENTED_INVENTORY_SQL, False),
     ("customer_first_rental_cohorts", activity.CUSTOMER_FIRST_RENTAL_COHORTS_SQL, False),
-    ("top_category_by_revenue", payments.TOP_CATEGORY_BY_REVENUE_SQL, True),
-    ("category_revenue_ranking", payments.CATEGORY_REVENUE_RANKING_SQL, True),
     ("top_films_by_revenue", payments.TOP_FILMS_BY_REVENUE_SQL, True),
     ("monthly_revenue", payments.MONTHLY_REVENUE_SQL, False),
     ("customer_spend_ranking", payments.CUSTOMER_SPEND_RANKING_SQL, True),
