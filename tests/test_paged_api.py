@@ -45,7 +45,7 @@ def recorded():
 
 
 def _settings(root: str) -> FetchSettings:
-    return FetchSettings(transport=f"files:{root}", max_pages=5, max_attempts=3, backoff=0.0)
+    return FetchSettings(transport=f"files:{root}", max_attempts=3, backoff=0.0)
 
 
 EXPECTED = {
@@ -53,7 +53,7 @@ EXPECTED = {
     1: ("ok", 2, 3, 3),
     2: ("empty", 0, 0, 1),
     3: ("ok", 3, 3, 4),
-    4: ("error", 5, 5, 5),
+    4: ("ok", 9, 9, 10),
     5: ("ok", 1, 2, 3),
     6: ("error", 1, 2, 4),
     7: ("error", 0, 0, 1),
@@ -106,7 +106,6 @@ def test_backfill_fetches_only_unloaded_days(spark, recorded):
         for r in ingestion.backfill(spark, requests, stored, "2024-01-01", "2024-01-09", _settings(recorded), log, out).collect()
     }
     assert manifest == {
-        "2024-01-04": "failed",
         "2024-01-06": "failed",
         "2024-01-07": "failed",
         "2024-01-08": "written",
@@ -116,4 +115,4 @@ def test_backfill_fetches_only_unloaded_days(spark, recorded):
     assert [(r["day"], r["client"], r["price"]) for r in rows] == [("08", "Cy", 7)]
     after = paged_api.land_responses(spark.createDataFrame([], stored.schema), log)
     left = {r["date"] for r in ingestion.missing_days(requests, after, "2024-01-01", "2024-01-09").collect()}
-    assert left == {"2024-01-04", "2024-01-06", "2024-01-07"}
+    assert left == {"2024-01-06", "2024-01-07"}

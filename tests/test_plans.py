@@ -74,9 +74,8 @@ def test_reading_two_days_prunes_partitions(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="csv-"), "sales")
     ingestion.load_sales_csv(Tables(spark, sf()).api_pages, out)
     df = ingestion.read_sales_days(spark, out, "2024-01-10", "2024-01-11")
-    leaf = df._jdf.queryExecution().executedPlan().collectLeaves().head()
-    partition_filters = leaf.metadata().get("PartitionFilters").get()
-    assert all(part in partition_filters for part in ("year", "month", "day"))
+    files = df.inputFiles()
+    assert files and all("month=01/day=10/" in f or "month=01/day=11/" in f for f in files)
     assert {r["day"] for r in df.select("day").distinct().collect()} <= {"10", "11"}
 
 
