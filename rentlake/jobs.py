@@ -277,13 +277,12 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.validate_requests(Tables(spark, data_dir).load_requests)
 
 
-def conform_records(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Fit every decoded record to the purchase schema. Rejects also go to the table
-    ``quarantine``, with their original text and the reason; by default it is a new folder
-    below the shared one."""
+def conform_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit every decoded record to the purchase schema; rejects also go to a quarantine table
+    below the shared folder. ``ingestion.quarantine_rejects`` writes them to a table of the
+    caller's choice."""
     api_pages = Tables(spark, data_dir).api_pages
-    target = quarantine or f"{new_work_dir(spark, 'conform_records')}/quarantine"
-    sales.rejected_records(api_pages).write.mode("append").parquet(target)
+    ingestion.quarantine_rejects(api_pages, f"{new_work_dir(spark, 'conform_records')}/quarantine")
     return sales.conform_records(api_pages)
 
 

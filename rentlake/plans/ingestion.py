@@ -348,6 +348,12 @@ def dedupe_payments_into(spark: SparkSession, payment: DataFrame, target: str) -
     return spark.read.parquet(target)
 
 
+def quarantine_rejects(api_pages: DataFrame, table: str) -> None:
+    """Append the records that don't fit the purchase schema to the Parquet table at ``table``,
+    with their original text and the reason."""
+    sales.rejected_records(api_pages).write.mode("append").parquet(table)
+
+
 def read_stored_avro(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_purchases_avro(spark, out_dir)
 

@@ -79,9 +79,8 @@ def test_damaged_bodies_are_errors_and_counts_match_records(spark):
 
 def test_rejects_keep_their_text_and_reason(spark, out):
     bad = record("Cy", price=2**40)
-    os.makedirs(out)
-    responses(spark, [(1, "2024-01-05", [json.dumps([record("Ann"), bad, {"client": "D"}])])]).write.parquet(f"{out}/api_pages.parquet")
-    jobs.conform_records(spark, out, quarantine=f"{out}/rejects")
+    log = responses(spark, [(1, "2024-01-05", [json.dumps([record("Ann"), bad, {"client": "D"}])])])
+    ingestion.quarantine_rejects(log, f"{out}/rejects")
     kept = [(json.loads(r.record), r.reject_reason) for r in spark.read.parquet(f"{out}/rejects").orderBy("position").collect()]
     assert kept == [(bad, "price out of range"), ({"client": "D"}, "missing field")]
 
