@@ -2,9 +2,8 @@
 
 Texts are TF-IDF vectors over the words and word beginnings that tell the labels apart. A
 text's nearest examples by exact cosine vote on its score, weighted by their cosine. The
-examples lie in an inverted index that holds, for each term and block of examples, the
-greatest weight: blocks whose bound can't reach the nearest found so far are skipped, which
-changes no result.
+examples lie in an inverted index, so a text is compared with every example that shares a
+term with it, and costs nothing for the others.
 """
 
 from __future__ import annotations
@@ -23,12 +22,9 @@ from rentlake.llm.common import staged
 STEMS = (4, 5, 6)
 WORDS = re.compile(r"[^\W\d_]+").findall
 
-#: Least likelihood ratio of a term against the labels (1 in 100,000 by chance), documents it
-#: is in, and factor between its odds in toxic and other examples. Common words may differ
-#: beyond chance, but by a small factor.
+#: Least likelihood ratio of a term against the labels (1 in 100,000 by chance), and documents it is in.
 MIN_RATIO = 19.5
 MIN_DOCS = 4
-MIN_ODDS = 8.0
 
 
 def terms_of(word: str) -> list[str]:
@@ -94,10 +90,7 @@ def _telling_terms(sample: DataFrame, sizes: dict[int, int], limit: int) -> list
         part(a, share * toxic) + part(b, share * other)
         + part(toxic - a, (1 - share) * toxic) + part(other - b, (1 - share) * other)
     )
-    odds = (a + 0.5) / (toxic - a + 0.5) / ((b + 0.5) / (other - b + 0.5))
-    best = counts.select("term", ratio.alias("ratio"), F.abs(F.log(odds)).alias("odds")).where(
-        (F.col("ratio") >= MIN_RATIO) & (F.col("odds") >= F.log(F.lit(MIN_ODDS)))
-    )
+    best = counts.select("term", ratio.alias("ratio")).where(F.col("ratio") >= MIN_RATIO)
     return [r.term for r in best.orderBy(F.desc("ratio"), "term").limit(limit).collect()]
 
 
@@ -147,9 +140,8 @@ def _vectorizer(terms: list[str]):
 
 
 class ExampleIndex:
-    """Exact nearest examples by cosine, from block maxima."""
+    """Exact nearest examples by cosine, from the examples of each term."""
 
-    BLOCK = 64
     #: Weight of the overall share of toxic texts beside the neighbours' votes.
     PRIOR_WEIGHT = 0.5
 
@@ -157,26 +149,22 @@ class ExampleIndex:
         self.terms, self.neighbours = terms, neighbours
         seen = np.bincount(np.array([t for e in examples for t in e[0]], np.int64), minlength=len(terms))
         self.idf = np.log((1 + len(examples)) / (1 + seen)) + 1
-        # Examples with the same leading term lie together, which keeps the bounds tight.
         vectors = [(*self.vector(e[0], e[1]), e[2], e[3]) for e in examples]
         self.blank = self._share([v for v in vectors if not len(v[0])])
         self.prior = self._share(vectors)
-        vectors = sorted((v for v in vectors if len(v[0])), key=lambda v: (int(v[0][np.argmax(v[1])]), v[2], len(v[0])))
+        # Of equally near examples the first rows are taken; a mixed order favours neither label.
+        vectors = sorted((v for v in vectors if len(v[0])), key=lambda v: (sorted(zip(v[0], v[1])), v[2]))
+        vectors = [vectors[i] for i in np.random.default_rng(0).permutation(len(vectors))]
         self.toxic = np.array([v[2] for v in vectors], float)
         self.weight = np.array([v[3] for v in vectors], float)
         sizes = np.array([len(v[0]) for v in vectors], np.int64)
         self.start = np.concatenate([[0], np.cumsum(sizes)])
         self.term = np.concatenate([v[0] for v in vectors]) if vectors else np.zeros(0, np.int64)
-        self.value = np.concatenate([v[1] for v in vectors]) if vectors else np.zeros(0)
-        self.row = np.repeat(np.arange(len(vectors)), sizes)
-        self.blocks = -(-len(vectors) // self.BLOCK)
-        # For each term: its blocks, and its greatest weight in each.
-        keys = self.term * max(1, self.blocks) + self.row // self.BLOCK
-        order = np.argsort(keys, kind="stable")
-        distinct, first = np.unique(keys[order], return_index=True)
-        self.block_max = np.maximum.reduceat(self.value[order], first) if len(first) else np.zeros(0)
-        self.block_of = distinct % max(1, self.blocks)
-        self.postings = np.searchsorted(distinct // max(1, self.blocks), np.arange(len(terms) + 1))
+        value = np.concatenate([v[1] for v in vectors]) if vectors else np.zeros(0)
+        # For each term: its examples, and its weight in each.
+        order = np.argsort(self.term, kind="stable")
+        self.row_of, self.value_of = np.repeat(np.arange(len(vectors)), sizes)[order], value[order]
+        self.postings = np.searchsorted(self.term[order], np.arange(len(terms) + 1))
 
     @staticmethod
     def _share(vectors: list[tuple]) -> float:
@@ -190,29 +178,20 @@ class ExampleIndex:
 
     def nearest(self, ids: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows and cosines of the nearest examples that share a term, nearest first."""
-        bound = np.zeros(self.blocks)
+        cosines = np.zeros(len(self.toxic))
         for t, v in zip(ids, values):
             at = slice(self.postings[t], self.postings[t + 1])
-            bound[self.block_of[at]] += v * self.block_max[at]
-        query = np.zeros(len(self.terms))
-        query[ids] = values
-        rows, scores = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bound, kind="stable"):
-            least = scores[-1] if len(scores) == self.neighbours else 0.0
-            if bound[block] <= least:
-                break
-            first, last = block * self.BLOCK, min((block + 1) * self.BLOCK, len(self.toxic))
-            at = slice(self.start[first], self.start[last])
-            cosines = np.bincount(self.row[at] - first, self.value[at] * query[self.term[at]], minlength=last - first)
-            rows = np.concatenate([rows, np.arange(first, last)[cosines > 0]])
-            scores = np.concatenate([scores, cosines[cosines > 0]])
-            best = np.lexsort((rows, -scores))[: self.neighbours]
-            rows, scores = rows[best], scores[best]
-        return rows, scores
+            cosines[self.row_of[at]] += v * self.value_of[at]
+        rows = np.flatnonzero(cosines)
+        if len(rows) > self.neighbours:
+            least = np.partition(cosines[rows], -self.neighbours)[-self.neighbours]
+            rows = rows[cosines[rows] >= least]
+        rows = rows[np.lexsort((rows, -cosines[rows]))[: self.neighbours]]
+        return rows, cosines[rows]
 
     def score(self, counts: Counter) -> tuple[float, list[str]]:
         ids, values = self.vector(list(counts.keys()), list(counts.values()))
-        rows, cosines = self.nearest(ids, values) if len(ids) and self.blocks else (ids[:0], values[:0])
+        rows, cosines = self.nearest(ids, values)
         if not len(rows):
             return self.blank, []
         votes = cosines * self.weight[rows] / self.weight[rows].mean()

@@ -59,6 +59,19 @@ def test_toxicity_of_unseen_words_with_known_beginnings(spark):
     assert {r.score for r in toxicity_scores(spark, docs, examples.limit(0)).collect()} == {0.0}
 
 
+def test_mildly_telling_words_are_searched_too(spark):
+    rng = random.Random(3)
+    # Made-up words: "grump" and the like are in 60 of 100 toxic examples and in 25 of 100 others.
+    mild = ["grump", "snarl", "mope", "sulk", "jeer", "scoff"]
+
+    def text(share):
+        return " ".join(["plain", *(w for w in mild if rng.random() < share)])
+
+    examples = spark.createDataFrame([(text(0.6 if i % 2 else 0.25), i % 2) for i in range(1000)], "text string, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity_scores(spark, docs_of(spark, [" ".join(mild), "grump", "plain"]), examples).collect()}
+    assert scores[0] >= 0.7 > scores[1] > scores[2]
+
+
 def test_nearest_examples_equal_brute_force():
     rng = random.Random(4)
     terms = [str(i) for i in range(60)]
