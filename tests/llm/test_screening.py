@@ -59,6 +59,21 @@ def test_toxicity_of_unseen_words_with_known_beginnings(spark):
     assert {r.score for r in toxicity_scores(spark, docs, examples.limit(0)).collect()} == {0.0}
 
 
+def test_notices_in_long_sentences_and_full_texts(spark):
+    around = "the tables that our group gathered over nine summers along the northern coast, with maps drawn by hand"
+    texts = {
+        f"As agreed with the editors, {around}, are licensed under the Apache License, Version 2.0, and {around}.": "Apache-2.0",
+        "Copyright 2019 Some Press. All rights reserved.": "LicenseRef-All-Rights-Reserved",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": "BSD",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software": "MIT",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        f"She got her driving licence before {around}.": None,
+    }
+    found = {r.doc_id: r for r in license_blocks(docs_of(spark, texts)).collect()}
+    assert [found[i].license for i in range(len(texts))] == list(texts.values())
+    assert found[0].confirmed and found[1].confirmed and found[3].confirmed
+
+
 def test_mildly_telling_words_are_searched_too(spark):
     rng = random.Random(3)
     # Made-up words: "grump" and the like are in 60 of 100 toxic examples and in 25 of 100 others.
