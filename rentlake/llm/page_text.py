@@ -1,14 +1,15 @@
 """Main text of web pages, found by consensus among a host's pages.
 
 Pages of one host share a layout. Each page scores its containers; their generalised paths
-(tags with classes, numbers left out) collect votes per host in Spark; then every page is
-read again at its host's winning path.
+(tags with classes, numbers left out) collect votes per host in Spark, each with the
+outermost container around it that holds more of the article, such as headline and lead;
+then every page is read again at its host's winning path.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html import unescape
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,12 +52,14 @@ def main_text(spark: SparkSession, pages: DataFrame) -> DataFrame:
     A null or empty page has an empty text; pages without a URL vote as one host.
     """
     keyed = pages.withColumn("host", url_host(F.col("url")))
-    votes = keyed.select("host", "html").mapInPandas(_voter, "host string, path string, score double")
+    votes = keyed.select("host", "html").mapInPandas(_voter, "host string, path string, outer string, score double")
     winners = (
-        votes.groupBy("host", "path")
+        votes.groupBy("host", "path", "outer")
         .agg(F.sum("score").alias("score"))
+        .groupBy("host", "path")
+        .agg(F.sum("score").alias("total"), F.max_by("outer", F.struct("score", "outer")).alias("outer"))
         .groupBy("host")
-        .agg(F.max_by("path", F.struct("score", "path")).alias("winner"))
+        .agg(F.max_by("outer", F.struct("total", "path")).alias("winner"))
     )
     columns = [c for c in pages.columns if c not in ("html", "text", "n_chars", "host", "winner")]
     schema = pages.select(*columns).schema.add("text", "string").add("n_chars", "long")
@@ -69,6 +72,9 @@ class Page:
     def __init__(self, html: str | None):
         self.blocks: list[tuple[str, tuple[int, ...], int]] = []
         self.paths: list[str] = []
+        self.tags: list[str] = []
+        self.parents: list[int | None] = []
+        self.titles: set[int] = set()  # numbers of the blocks that are first-level headings
         self._read(html or "")
 
     def _read(self, html: str) -> None:
@@ -103,7 +109,10 @@ class Page:
                         continue
                     skipped.clear()  # the element around ends, and so does what it left open
                 if name in BLOCKS:
+                    before = len(self.blocks)
                     end_block()
+                    if name == "h1" and len(self.blocks) > before:
+                        self.titles.add(before)
                     if name in CONTAINERS and name in [t for t, _ in open_]:
                         while open_.pop()[0] != name:
                             pass
@@ -132,6 +141,8 @@ class Page:
             elif name in CONTAINERS:
                 classes = ".".join(sorted(re.sub(r"\d+", "", given.get("class", "")).split()))
                 above = self.paths[open_[-1][1]] + ">" if open_ else ""
+                self.parents.append(open_[-1][1] if open_ else None)
+                self.tags.append(name)
                 open_.append((name, len(self.paths)))
                 self.paths.append(above + name + ("." + classes if classes else ""))
             elif name == "a":
@@ -142,22 +153,45 @@ class Page:
             parts.append(html[at:])
         end_block()
 
-    def scores(self) -> dict[str, float]:
-        """Characters outside links, in full for a block's own container and by half for the next."""
+    def scores(self) -> dict[str, tuple[float, str]]:
+        """For each path the most characters outside links that a container has, in full for a
+        block's own container and by half for the next, and the path of the article around it."""
         found: dict[int, float] = {}
         for text, around, linked in self.blocks:
             for share, n in zip((1.0, 0.5), around[::-1]):
                 found[n] = found.get(n, 0.0) + share * (len(text) - linked)
-        best: dict[str, float] = {}
+        best: dict[str, int] = {}
         for n, score in found.items():
-            best[self.paths[n]] = max(score, best.get(self.paths[n], 0.0))
-        return best
+            if self.paths[n] not in best or score > found[best[self.paths[n]]]:
+                best[self.paths[n]] = n
+        outer = self._outermost(best.values())
+        return {path: (found[n], self.paths[outer[n]]) for path, n in best.items()}
+
+    def _outermost(self, containers: Iterable[int]) -> dict[int, int]:
+        """For each container the outermost one around it whose further text belongs to the same
+        article: mostly outside links, and within an article or main element, beside a section,
+        or under the headline that the container lacks."""
+        size, linked, titled = [0] * len(self.paths), [0] * len(self.paths), [False] * len(self.paths)
+        for i, (text, around, in_links) in enumerate(self.blocks):
+            for n in around:
+                size[n] += len(text)
+                linked[n] += in_links
+                titled[n] |= i in self.titles
+        outer = {}
+        for n in containers:
+            outer[n] = below = n
+            while (above := self.parents[below]) is not None:
+                belongs = self.tags[above] in ("article", "main") or self.tags[below] == "section" or titled[above] > titled[n]
+                if belongs and 2 * (linked[above] - linked[n]) <= size[above] - size[n]:
+                    outer[n] = above
+                below = above
+        return outer
 
     def text(self, path: str | None) -> str:
         """The blocks within ``path``; where the page lacks it, within its best container."""
         if path not in self.paths:
             scores = self.scores()
-            path = max(scores, key=lambda p: (scores[p], p)) if scores else None
+            path = scores[max(scores, key=lambda p: (scores[p][0], p))][1] if scores else None
         inside = {n for n, p in enumerate(self.paths) if p == path}
         return "\n".join(t for t, around, _ in self.blocks if path is None or inside.intersection(around))
 
@@ -176,13 +210,13 @@ def _voter(batches: Iterator) -> Iterator:
     import pandas as pd
 
     for batch in batches:
-        votes: dict[tuple[str, str], float] = {}
+        votes: dict[tuple[str, str, str], float] = {}
         for host, html in zip(batch["host"], batch["html"]):
             scores = Page(html).scores()
-            total = sum(scores.values()) or 1.0  # long pages have no more say than short ones
-            for path, score in scores.items():
-                votes[host, path] = votes.get((host, path), 0.0) + score / total
-        yield pd.DataFrame([(*k, v) for k, v in votes.items()], columns=["host", "path", "score"])
+            total = sum(score for score, _ in scores.values()) or 1.0  # long pages have no more say than short ones
+            for path, (score, outer) in scores.items():
+                votes[host, path, outer] = votes.get((host, path, outer), 0.0) + score / total
+        yield pd.DataFrame([(*k, v) for k, v in votes.items()], columns=["host", "path", "outer", "score"])
 
 
 def _reader(batches: Iterator) -> Iterator:
