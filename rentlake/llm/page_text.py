@@ -41,6 +41,13 @@ SURROUNDINGS = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs header footer masthead share sharing social related recommended "
     "pagination pager toolbar search complementary contentinfo".split()
 )
+#: Words that join those above in a class name, as in "share-buttons" or "site-header".
+BESIDES = frozenset(
+    "box bar wrap wrapper container widget list section area block inner outer buttons links link form site top bottom "
+    "left right primary secondary social content post article page text".split()
+)
+#: What readers add can be longer than the article.
+READERS = frozenset("comment comments disqus reply replies".split())
 
 
 def main_text(spark: SparkSession, pages: DataFrame) -> DataFrame:
@@ -75,13 +82,20 @@ class Page:
         self.tags: list[str] = []
         self.parents: list[int | None] = []
         self.titles: set[int] = set()  # numbers of the blocks that are first-level headings
-        self._read(html or "")
+        html = html or ""
+        left_out = self._read(html, frozenset())
+        if left_out > sum(len(t) - linked for t, _, linked in self.blocks) and (wrappers := _wrappers(html)):
+            for found in (self.blocks, self.paths, self.tags, self.parents, self.titles):
+                found.clear()
+            self._read(html, wrappers)
 
-    def _read(self, html: str) -> None:
+    def _read(self, html: str, wrappers: frozenset[int]) -> int:
+        """Collects the blocks, and returns how many characters were left out. Elements that
+        start at one of ``wrappers`` are read whatever their names say."""
         open_: list[tuple[str, int]] = []  # tags and numbers of the containers around
         skipped: list[str] = []  # open elements from the first that is left out
         parts: list[str] = []
-        linked, in_link, at = 0, False, 0
+        linked, in_link, at, left_out = 0, False, 0, 0
 
         def end_block() -> None:
             nonlocal linked
@@ -96,6 +110,8 @@ class Page:
             if tag.start() > at and not skipped:
                 parts.append(html[at : tag.start()])
                 linked += (tag.start() - at) * in_link
+            elif skipped:
+                left_out += tag.start() - at
             at = tag.end()
             if not tag[2]:
                 continue
@@ -113,7 +129,7 @@ class Page:
                     end_block()
                     if name == "h1" and len(self.blocks) > before:
                         self.titles.add(before)
-                    if name in CONTAINERS and name in [t for t, _ in open_]:
+                    if name in [t for t, _ in open_]:
                         while open_.pop()[0] != name:
                             pass
                 elif name == "a":
@@ -136,9 +152,9 @@ class Page:
             if name in BLOCKS:
                 end_block()
             given = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(tag[3])} if "=" in tag[3] else {}
-            if name not in VOID and name not in ("html", "body") and (name in LEFT_OUT or _surrounds(given)):
+            if tag.start() not in wrappers and _left_out(name, given):
                 skipped.append(name)
-            elif name in CONTAINERS:
+            elif name in CONTAINERS or name == "form":
                 classes = ".".join(sorted(re.sub(r"\d+", "", given.get("class", "")).split()))
                 above = self.paths[open_[-1][1]] + ">" if open_ else ""
                 self.parents.append(open_[-1][1] if open_ else None)
@@ -152,6 +168,7 @@ class Page:
         if not skipped:
             parts.append(html[at:])
         end_block()
+        return left_out
 
     def scores(self) -> dict[str, tuple[float, str]]:
         """For each path the most characters outside links that a container has, in full for a
@@ -196,16 +213,59 @@ class Page:
         return "\n".join(t for t, around, _ in self.blocks if path is None or inside.intersection(around))
 
 
+def _left_out(name: str, given: dict[str, str]) -> bool:
+    return name not in VOID and name not in ("html", "body") and (name in LEFT_OUT or _surrounds(given))
+
+
+def _marks(given: dict[str, str]) -> list[set[str]]:
+    """The words of each class, id and role."""
+    names = " ".join(given.get(k, "") for k in ("class", "id", "role")).split()
+    return [set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", n).lower())) for n in names]
+
+
 def _surrounds(given: dict[str, str]) -> bool:
+    """Whether a whole name says so: "cookie-notice" does, "has-sidebar" and "comments-open" don't."""
     if not given:
         return False
-    marks = " ".join(given.get(k, "") for k in ("class", "id", "role"))
-    marks = re.sub(r"(?<=[a-z])(?=[A-Z])", " ", marks).lower()
-    return not SURROUNDINGS.isdisjoint(re.split(r"[^a-z]+", marks)) or bool(
+    return any(m & SURROUNDINGS and m <= SURROUNDINGS | BESIDES for m in _marks(given)) or bool(
         re.search(r"display\s*:\s*none", given.get("style", ""))
     )
 
 
+def _wrappers(html: str) -> frozenset[int]:
+    """Where containers and forms start that would be left out, but hold most of the page's text
+    outside links, so that they are no surroundings."""
+    open_: list[tuple[str, int | None, int]] = []  # tag, start if it would be left out, text before
+    held: list[tuple[int, int]] = []
+    total, in_link, at = 0, False, 0
+
+    def close(count: int) -> None:
+        for _, start, before in open_[count:]:
+            if start is not None:
+                held.append((total - before, start))
+        del open_[count:]
+
+    while tag := TAG.search(html, at):
+        total += 0 if in_link else len(html[at : tag.start()].strip())
+        at = tag.end()
+        name = (tag[2] or "").lower()
+        if name in RAW and not tag[1]:
+            end = re.compile(rf"</{name}\s*>", re.I).search(html, at)
+            at = end.end() if end else len(html)
+        elif name == "a":
+            in_link = not tag[1]
+        elif name in CONTAINERS or name == "form":
+            if not tag[1]:
+                given = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(tag[3])}
+                marked = _left_out(name, given) and not any(m & READERS for m in _marks(given))
+                open_.append((name, tag.start() if marked else None, total))
+            elif name in (names := [o[0] for o in open_]):
+                close(len(names) - 1 - names[::-1].index(name))
+    total += len(html[at:].strip())
+    close(0)
+    return frozenset(start for size, start in held if 2 * size > total)
+
+
 def _voter(batches: Iterator) -> Iterator:
     import pandas as pd
 

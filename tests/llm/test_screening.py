@@ -142,11 +142,13 @@ def test_page_text_follows_the_hosts_consensus(spark):
     assert main_text(spark, table.limit(0)).count() == 0
 
 
-def test_page_text_keeps_headline_and_lead(spark):
+def test_page_text_keeps_headline_lead_and_marked_wrappers(spark):
     body = "<p>" + "Words of the article. " * 20 + "</p>"
     inner = f'<h1>Title</h1><div class="lead"><p>Lead</p></div><div class="body">{body}</div>'
+    around = '<nav><a href="/">Home</a></nav><div class="{}">{}<div class="share-buttons">Share</div></div><div class="cookie-notice">Cookies</div>'
     remarks = '<div id="comments"><p>' + "A long remark by a reader. " * 90 + "</p></div>"
-    pages = [f"<article>{inner}{remarks}</article>"]
+    pages = [f"<article>{inner}{remarks}</article>", *(around.format(c, inner) for c in ("content has-sidebar", "post comments-open", "page-header-fixed", "banner"))]
+    pages.append(f'<form id="search">{inner}</form>')
     table = spark.createDataFrame([(i, f"http://h{i}.example/{k}", p) for i, p in enumerate(pages) for k in range(2)], "page_id long, url string, html string")
     expected = "Title\nLead\n" + ("Words of the article. " * 20).strip()
     assert [r.text for r in main_text(spark, table).collect()] == [expected] * 2 * len(pages)
