@@ -42,19 +42,48 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(f"({TOKEN})"), F.lit(1))
 
 
-def _window_hashes(words: str) -> Column:
-    """Hashes of all windows of the array column ``words``; a shorter text is one window."""
-    n = F.size(words)
+def _window(words: Column, at: Column | int, size: int = WINDOW_WORDS) -> Column:
+    return F.xxhash64(*[F.get(words, F.lit(at) + k if isinstance(at, int) else at + k) for k in range(size)])
 
-    def item(i: Column) -> Column:
-        return F.get(words, i)
 
-    windows = F.transform(
-        F.sequence(F.lit(0), n - WINDOW_WORDS),
-        lambda i: F.xxhash64(*[item(i + k) for k in range(WINDOW_WORDS)]),
+def _windows(words: Column, size: int = WINDOW_WORDS) -> Column:
+    """``at, window`` for all windows of an array of words; none if it is shorter."""
+    starts = F.when(F.size(words) >= size, F.sequence(F.lit(0), F.size(words) - size))
+    return F.transform(starts, lambda i: F.struct(i.alias("at"), _window(words, i, size).alias("window")))
+
+
+def _item_windows(words: Column, raw: Column) -> Column:
+    """``at, window`` of a benchmark item; an item shorter than a window is one.
+
+    In a document the item's first word may follow a word or number that makes it a name or
+    a unit, so its window is there in these forms too. A short item is looked for word by
+    word, and as a template if that has two words of its own.
+    """
+    n, first, lower = F.size(words), F.get(raw, F.lit(0)), F.transform(raw, F.lower)
+    rest = F.slice(words, 2, WINDOW_WORDS)
+    as_name = F.when(first.rlike(r"^\p{Lu}"), F.concat(F.array(F.lit(NAME)), rest))
+    as_unit = F.when(first.rlike(f"^(?i)(?:{UNITS})$"), F.concat(F.array(F.lit(UNIT)), rest))
+    forms = F.array(words, as_name, as_unit)
+
+    def own_words(form: Column) -> Column:
+        return F.size(F.filter(form, lambda w: ~w.isin(NUMBER, UNIT, NAME)))
+
+    short = F.concat(F.array(lower), F.filter(forms, lambda f: f.isNotNull() & (own_words(f) >= 2)))
+    at_start = F.transform(
+        F.when(n < WINDOW_WORDS, short).otherwise(F.filter(forms, lambda f: f.isNotNull())),
+        lambda f: F.struct(F.lit(0).alias("at"), _window(f, 0).alias("window")),
     )
-    alone = F.array(F.xxhash64(*[item(F.lit(k)) for k in range(WINDOW_WORDS)]))
-    return F.when(n >= WINDOW_WORDS, windows).when(n > 0, alone)
+    return F.array_distinct(F.when(n < WINDOW_WORDS, at_start).otherwise(F.concat(at_start, _windows(words))))
+
+
+def _document_windows(words: Column, raw: Column, short_sizes: list[int]) -> Column:
+    """``at, window`` of a document, with windows for items of the sizes ``short_sizes``."""
+    if not short_sizes:
+        return _windows(words)
+    lower = F.transform(raw, F.lower)
+    found = [_windows(words), *(_windows(w, size) for size in short_sizes for w in (words, lower))]
+    none = F.array().cast("array<struct<at:int,window:bigint>>")
+    return F.array_distinct(F.concat(*[F.coalesce(f, none) for f in found]))
 
 
 def contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -89,15 +118,17 @@ def _hits(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFra
     )
     windows = staged(
         spark,
-        items.select("item_id", F.posexplode(_window_hashes("words")).alias("at", "window")),
+        items.select("item_id", F.inline(_item_windows(F.col("words"), F.col("raw")))),
         "benchmark-windows",
     )
+    sizes = items.select(F.size("words").alias("n")).where(F.col("n") < WINDOW_WORDS).distinct().collect()
     in_docs = (
-        docs.select(_row_key().alias("key"), tokens(template(F.col("text"))).alias("words"))
-        .select("key", F.posexplode(_window_hashes("words")).alias("doc_at", "window"))
+        docs.select(_row_key().alias("key"), tokens(template(F.col("text"))).alias("words"), tokens(F.col("text")).alias("raw"))
+        .select("key", F.inline(_document_windows(F.col("words"), F.col("raw"), sorted(r.n for r in sizes))))
+        .withColumnRenamed("at", "doc_at")
     )
     met = staged(spark, in_docs.join(small_side(windows, windows.count()), "window").drop("window"), "benchmark-meetings")
-    needed = windows.groupBy("item_id").agg(F.count("*").alias("windows"))
+    needed = windows.groupBy("item_id").agg(F.count_distinct("at").alias("windows"))
     held = (
         met.groupBy("key", "item_id").agg(F.count_distinct("at").alias("held"))
         .join(needed, "item_id")

@@ -35,6 +35,16 @@ def test_leaks_survive_new_parameters_but_not_new_wording(spark):
     assert contaminated(spark, docs.limit(0), bench).count() == contaminated(spark, docs, bench.limit(0)).count() == 0
 
 
+def test_short_items_are_found_within_longer_texts(spark):
+    bench = spark.createDataFrame([(1, "Name the largest moon"), (2, "Paris"), (3, "How old is the oldest oak?"), (4, "42")], "item_id long, text string")
+    texts = [
+        "Then they asked us: name the largest moon of all", "we spent a week in Paris with friends", "we spent a week in London with friends",
+        "and so she asked How old is the oldest oak? before lunch", "there were 41 of them in all", "there were 42 of them in all", "paris",
+    ]
+    found = sorted((r.doc_id, r.item_id) for r in contaminated(spark, docs_of(spark, texts), bench).collect())
+    assert found == [(0, 1), (1, 2), (3, 3), (5, 4), (6, 2)]
+
+
 def test_every_notice_is_found_and_told_apart(spark):
     texts = [f"First words here.\n{notice}.\nLast words." for notice in NOTICES.values()]
     found = license_blocks(docs_of(spark, [*texts, None, "", "She got her driving licence."])).collect()
