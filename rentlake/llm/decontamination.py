@@ -17,6 +17,9 @@ from rentlake.llm.common import small_side, staged
 WINDOW_WORDS = 5
 COVERAGE = 0.8
 
+#: Share of an item's slot values that may stand for several values within one copy.
+MAX_UNCLEAR = 0.2
+
 NUMBER, UNIT, NAME = "0num", "0unit", "0name"
 
 #: Unit words and signs that are a slot where they follow a number.
@@ -137,12 +140,15 @@ def _hits(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFra
         .select("key", "item_id", "coverage")
         .checkpoint()
     )
-    return held.join(_inconsistent(docs, items, met, held), ["key", "item_id"], "left_anti")
+    return held.join(_inconsistent(docs, items, met, held, needed), ["key", "item_id"], "left_anti")
 
 
-def _inconsistent(docs: DataFrame, items: DataFrame, met: DataFrame, held: DataFrame) -> DataFrame:
+def _inconsistent(docs: DataFrame, items: DataFrame, met: DataFrame, held: DataFrame, needed: DataFrame) -> DataFrame:
     """``key, item_id`` whose slots contradict each other: over a fifth of the item's slot
-    values stand for several values within one copy (windows at one distance)."""
+    values stand for several values within one copy (windows at one distance).
+
+    An item that repeats itself also meets its own copy at shifted places, which contradict
+    each other. So one consistent copy that covers the item by itself is enough to keep it."""
     slotted = items.where(F.exists("words", lambda w: w.isin(NUMBER, UNIT, NAME)))
     pairs = met.join(held.select("key", "item_id"), ["key", "item_id"]).join(slotted, "item_id")
     texts = (
@@ -159,9 +165,21 @@ def _inconsistent(docs: DataFrame, items: DataFrame, met: DataFrame, held: DataF
                  F.get("raw", F.col("at") + F.col("k")).alias("value"))
         .agg(F.count_distinct(F.get("doc_raw", F.col("doc_at") + F.col("k"))).alias("values"))
     )
+    covering = (
+        pairs.groupBy("key", "item_id", (F.col("doc_at") - F.col("at")).alias("copy"))
+        .agg(F.count_distinct("at").alias("held"))
+        .join(needed, "item_id")
+        .where(F.col("held") / F.col("windows") >= COVERAGE)
+        .select("key", "item_id", "copy", F.lit(True).alias("covers"))
+    )
+    copies = slots.groupBy("key", "item_id", "copy").agg(
+        F.sum((F.col("values") > 1).cast("long")).alias("unclear"), F.count("*").alias("slots")
+    )
+    consistent = F.col("covers") & (F.col("unclear") <= MAX_UNCLEAR * F.col("slots"))
     return (
-        slots.groupBy("key", "item_id")
-        .agg(F.avg((F.col("values") > 1).cast("double")).alias("share"))
-        .where(F.col("share") > 0.2)
+        copies.join(covering, ["key", "item_id", "copy"], "left")
+        .groupBy("key", "item_id")
+        .agg((F.sum("unclear") / F.sum("slots")).alias("share"), F.max(F.coalesce(consistent, F.lit(False))).alias("consistent"))
+        .where((F.col("share") > MAX_UNCLEAR) & ~F.col("consistent"))
         .select("key", "item_id")
     )

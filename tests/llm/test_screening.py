@@ -45,6 +45,13 @@ def test_short_items_are_found_within_longer_texts(spark):
     assert found == [(0, 1), (1, 2), (3, 3), (5, 4), (6, 2)]
 
 
+def test_exact_copies_with_runs_of_numbers_are_found(spark):
+    item = "Sort this list in rising order: 2 1 2 1 1 2 2 1 1 2 1 2 2 2 1"
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = docs_of(spark, [item, f"Some words before. {item} and some after."])
+    assert sorted(r.doc_id for r in contaminated(spark, docs, bench).collect()) == [0, 1]
+
+
 def test_every_notice_is_found_and_told_apart(spark):
     texts = [f"First words here.\n{notice}.\nLast words." for notice in NOTICES.values()]
     found = license_blocks(docs_of(spark, [*texts, None, "", "She got her driving licence."])).collect()
