@@ -22,6 +22,21 @@ def staged(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def sampled_texts(rows: DataFrame, label: str, limit: int, per_label: bool = False) -> DataFrame:
+    """``text``, ``label`` and ``copies``: about ``limit`` different texts at most (of each label
+    if ``per_label``), chosen by a hash of the text, each with the number of its rows.
+
+    How many texts differ is estimated from those with the lowest sixteenth of the hashes.
+    """
+    chance = F.shiftright(F.xxhash64("text"), 11) / F.lit(2.0**53) + 0.5
+    part = rows.where(chance < 1 / 16).groupBy(label).agg(F.count_distinct(F.xxhash64("text")).alias("n"))
+    texts = {r[label]: 16 * r.n for r in part.collect()}
+    rate = F.lit(1.0 if per_label else min(1.0, limit / max(1, sum(texts.values()))))
+    for value, n in texts.items() if per_label else ():
+        rate = F.when(F.col(label) == value, min(1.0, limit / n)).otherwise(rate)
+    return rows.where(chance < rate).groupBy("text", label).agg(F.count("*").alias("copies"))
+
+
 def small_side(df: DataFrame, rows: int) -> DataFrame:
     """``df`` marked for broadcast if its counted ``rows`` are few enough; otherwise as it
     is, for a shuffled join."""

@@ -19,6 +19,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentlake.llm.common import sampled_texts
+
 FEATURES = 1 << 14
 _RUNS = re.compile(r"(.)\1+").sub
 _SHAPES = str.maketrans({c: "0" for c in "0123456789"})
@@ -76,8 +78,11 @@ def _logistic(x):
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def fit(vectors: list[tuple], grades: list[int], steps: int = 300, penalty: float = 1e-5) -> OrdinalModel:
-    """Penalised maximum likelihood by full-batch Adam steps. Thresholds stay in order: each
+def fit(
+    vectors: list[tuple], grades: list[int], steps: int = 300, penalty: float = 1e-5, copies: list[int] | None = None
+) -> OrdinalModel:
+    """Penalised maximum likelihood by full-batch Adam steps; a vector counts as often as
+    ``copies`` says, or once. Thresholds stay in order: each
     adds a positive gap to the one before."""
     levels = sorted(set(grades))
     if len(levels) < 2:
@@ -88,7 +93,9 @@ def fit(vectors: list[tuple], grades: list[int], steps: int = 300, penalty: floa
     values = np.concatenate([v[1] for v in vectors])
     y = np.searchsorted(levels, grades)
     cuts = len(levels) - 1
-    share = np.clip([np.mean(y > k) for k in range(cuts)], 1e-6, 1 - 1e-6)
+    part = np.ones(len(y)) if copies is None else np.array(copies, float)
+    part /= part.sum()
+    share = np.clip([part @ (y > k) for k in range(cuts)], 1e-6, 1 - 1e-6)
     start = -np.log(share / (1 - share))
     p = np.concatenate([np.zeros(FEATURES), start[:1], np.log(np.maximum(np.diff(start), 1e-3))])
     m, v = np.zeros_like(p), np.zeros_like(p)
@@ -102,9 +109,9 @@ def fit(vectors: list[tuple], grades: list[int], steps: int = 300, penalty: floa
         upper[y == 0], lower[y == cuts] = 1.0, 0.0
         chance = np.maximum(upper - lower, 1e-12)
         d_upper, d_lower = upper * (1 - upper) / chance, lower * (1 - lower) / chance
-        d_merit = -(d_upper - d_lower) / len(y)
+        d_upper, d_lower = d_upper * part, d_lower * part
+        d_merit = -(d_upper - d_lower)
         d_theta = np.bincount(y, d_upper, cuts + 1)[1:] - np.bincount(y + 1, d_lower, cuts + 2)[1 : cuts + 1]
-        d_theta = d_theta / len(y)
         later = np.cumsum(d_theta[::-1])[::-1]
         g = np.concatenate(
             [np.bincount(ids, values * d_merit[row], minlength=FEATURES) + penalty * p[:FEATURES], later[:1], later[1:] * gaps]
@@ -121,23 +128,21 @@ def quality_grades(
     """``doc_id, expected_grade, p_wanted`` for every row of ``docs``.
 
     ``ratings`` has ``text`` and an integer ``grade``; the model is fitted on about
-    ``max_ratings`` of them at most, chosen by a hash of the text, so its cost doesn't grow
-    with the tables. ``p_wanted`` is the probability of grade ``wanted`` or better.
+    ``max_ratings`` different texts at most, chosen by a hash and weighted by their copies, so
+    its cost doesn't grow with the tables. ``p_wanted`` is the probability of grade ``wanted`` or better.
 
     Null and empty texts have no features and get the grades that the thresholds alone give.
     Rows with null ratings teach nothing; with one grade only, or none, nothing is told apart
     and ``p_wanted`` is 1. Repeated rows stay.
     """
     known = ratings.where("text is not null and grade is not null").select("text", F.col("grade").cast("int").alias("grade"))
-    total = known.count()
-    chance = F.shiftright(F.xxhash64("text"), 11) / F.lit(2.0**53) + 0.5
     sample = (
-        known.where(chance < min(1.0, max_ratings / max(total, 1)))
-        .mapInPandas(_rated, "ids binary, shares binary, grade int")
+        sampled_texts(known, "grade", max_ratings)
+        .mapInPandas(_rated, "ids binary, shares binary, grade int, copies long")
         .collect()
     )
     vectors = [(np.frombuffer(r.ids, np.int32), np.frombuffer(r.shares, np.float32)) for r in sample]
-    model = fit(vectors, [r.grade for r in sample])
+    model = fit(vectors, [r.grade for r in sample], copies=[r.copies for r in sample])
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, expected_grade double, p_wanted double"
     return docs.select("doc_id", "text").mapInPandas(_grader(spark.sparkContext.broadcast(model), wanted), schema)
 
@@ -148,7 +153,7 @@ def _rated(batches: Iterator) -> Iterator:
         # Packed numbers take a tenth of the driver's memory that lists would.
         batch["ids"] = [f[0].astype(np.int32).tobytes() for f in found]
         batch["shares"] = [f[1].astype(np.float32).tobytes() for f in found]
-        yield batch[["ids", "shares", "grade"]]
+        yield batch[["ids", "shares", "grade", "copies"]]
 
 
 def _grader(shared, wanted: int):

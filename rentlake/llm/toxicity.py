@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlake.llm.common import staged
+from rentlake.llm.common import sampled_texts, staged
 
 #: Lengths of word beginnings used besides whole words: they also catch inflected and compound forms.
 STEMS = (4, 5, 6)
@@ -43,7 +43,7 @@ def toxicity_scores(
     """``doc_id, score, evidence`` for every row of ``docs``.
 
     ``examples`` has ``text`` and ``toxic`` (0 or 1; rows with nulls teach nothing). At most
-    about ``examples_per_label`` of each label, chosen by a hash of the text, and ``max_terms``
+    about ``examples_per_label`` different texts of each label, chosen by a hash, and ``max_terms``
     terms make the index, so its size doesn't grow with the tables; votes are weighted back to
     the labels' real shares. ``score`` lies between 0 and 1; ``evidence`` lists the terms that
     the text shares with its nearest toxic example.
@@ -53,18 +53,14 @@ def toxicity_scores(
     """
     known = examples.where("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
     totals = {r.toxic: r.n for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    rate = F.lit(0.0)
-    for label, n in totals.items():
-        rate = F.when(F.col("toxic") == label, min(1.0, examples_per_label / n)).otherwise(rate)
-    chance = F.shiftright(F.xxhash64("text"), 11) / F.lit(2.0**53) + 0.5
-    sample = staged(spark, known.where(chance < rate), "toxicity-examples")
-    sizes = {r.toxic: r.n for r in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    sample = staged(spark, sampled_texts(known, "toxic", examples_per_label, per_label=True), "toxicity-examples")
+    sizes = {r.toxic: r.n for r in sample.groupBy("toxic").agg(F.sum("copies").alias("n")).collect()}
 
     terms = _telling_terms(sample, sizes, max_terms)
-    vectors = sample.mapInPandas(_vectorizer(terms), "terms array<int>, counts array<int>, toxic int").collect()
+    vectors = sample.mapInPandas(_vectorizer(terms), "terms array<int>, counts array<int>, toxic int, copies long").collect()
     weight = {label: totals[label] / n for label, n in sizes.items()}
     index = spark.sparkContext.broadcast(
-        ExampleIndex(terms, [(v.terms, v.counts, v.toxic, weight[v.toxic]) for v in vectors], neighbours)
+        ExampleIndex(terms, [(v.terms, v.counts, v.toxic, weight[v.toxic], v.copies) for v in vectors], neighbours)
     )
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double, evidence array<string>"
     return docs.select("doc_id", "text").mapInPandas(_scorer(index), schema)
@@ -99,8 +95,9 @@ def _count_terms(batches: Iterator) -> Iterator:
 
     seen = {0: Counter(), 1: Counter()}
     for batch in batches:
-        for text, toxic in zip(batch["text"], batch["toxic"]):
-            seen[toxic].update({t for w in set(WORDS(text.lower())) for t in terms_of(w)})
+        for text, toxic, copies in zip(batch["text"], batch["toxic"], batch["copies"]):
+            for term in {t for w in set(WORDS(text.lower())) for t in terms_of(w)}:
+                seen[toxic][term] += copies
     terms = list(seen[0].keys() | seen[1].keys())
     for i in range(0, len(terms), 100_000):
         some = terms[i : i + 100_000]
@@ -134,7 +131,7 @@ def _vectorizer(terms: list[str]):
             counts = [vocabulary.counts(t) for t in batch.pop("text")]
             batch["terms"] = [list(c.keys()) for c in counts]
             batch["counts"] = [list(c.values()) for c in counts]
-            yield batch[["terms", "counts", "toxic"]]
+            yield batch[["terms", "counts", "toxic", "copies"]]
 
     return run
 
@@ -147,9 +144,15 @@ class ExampleIndex:
 
     def __init__(self, terms: list[str], examples: list[tuple], neighbours: int):
         self.terms, self.neighbours = terms, neighbours
-        seen = np.bincount(np.array([t for e in examples for t in e[0]], np.int64), minlength=len(terms))
-        self.idf = np.log((1 + len(examples)) / (1 + seen)) + 1
-        vectors = [(*self.vector(e[0], e[1]), e[2], e[3]) for e in examples]
+        # An example is its terms, their counts, label, weight, and number of copies (one if not given).
+        examples = [(*e, 1)[:5] for e in examples]
+        seen = np.bincount(
+            np.array([t for e in examples for t in e[0]], np.int64),
+            np.array([e[4] for e in examples for _ in e[0]], float),
+            minlength=len(terms),
+        )
+        self.idf = np.log((1 + sum(e[4] for e in examples)) / (1 + seen)) + 1
+        vectors = [(*self.vector(e[0], e[1]), *e[2:]) for e in examples]
         self.blank = self._share([v for v in vectors if not len(v[0])])
         self.prior = self._share(vectors)
         # Of equally near examples the first rows are taken; a mixed order favours neither label.
@@ -157,6 +160,7 @@ class ExampleIndex:
         vectors = [vectors[i] for i in np.random.default_rng(0).permutation(len(vectors))]
         self.toxic = np.array([v[2] for v in vectors], float)
         self.weight = np.array([v[3] for v in vectors], float)
+        self.copies = np.array([v[4] for v in vectors], float)
         sizes = np.array([len(v[0]) for v in vectors], np.int64)
         self.start = np.concatenate([[0], np.cumsum(sizes)])
         self.term = np.concatenate([v[0] for v in vectors]) if vectors else np.zeros(0, np.int64)
@@ -168,8 +172,8 @@ class ExampleIndex:
 
     @staticmethod
     def _share(vectors: list[tuple]) -> float:
-        total = sum(v[3] for v in vectors)
-        return sum(v[2] * v[3] for v in vectors) / total if total else 0.0
+        total = sum(v[3] * v[4] for v in vectors)
+        return sum(v[2] * v[3] * v[4] for v in vectors) / total if total else 0.0
 
     def vector(self, ids, counts) -> tuple[np.ndarray, np.ndarray]:
         ids = np.array(ids, np.int64)
@@ -194,7 +198,13 @@ class ExampleIndex:
         rows, cosines = self.nearest(ids, values)
         if not len(rows):
             return self.blank, []
-        votes = cosines * self.weight[rows] / self.weight[rows].mean()
+        # Each copy is a neighbour of its own, until there are enough; equally near ones share the last places.
+        _, tie = np.unique(-np.round(cosines, 9), return_inverse=True)
+        there = np.bincount(tie, self.copies[rows])
+        taken = np.clip(self.neighbours - (np.cumsum(there) - there), 0, there)
+        copies = self.copies[rows] * (taken / there)[tie]
+        rows, cosines, copies = rows[copies > 0], cosines[copies > 0], copies[copies > 0]
+        votes = cosines * copies * self.weight[rows] / np.average(self.weight[rows], weights=copies)
         score = (votes @ self.toxic[rows] + self.PRIOR_WEIGHT * self.prior) / (votes.sum() + self.PRIOR_WEIGHT)
         near = rows[self.toxic[rows] == 1][:1]
         shared = np.isin(ids, self.term[self.start[near[0]] : self.start[near[0] + 1]]) if len(near) else ids < 0

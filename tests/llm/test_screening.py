@@ -2,6 +2,7 @@
 
 import random
 
+from rentlake.llm.common import sampled_texts
 from rentlake.llm.decontamination import contaminated, without_contaminated
 from rentlake.llm.license_scan import NOTICES, license_blocks
 from rentlake.llm.page_text import main_text
@@ -119,6 +120,15 @@ def test_nearest_examples_equal_brute_force():
         assert [round(c, 9) for c in index.nearest(ids, values)[1]] == [round(c, 9) for c in cosines if c > 0]
 
 
+def test_copies_of_one_text_take_one_place_in_the_sample(spark):
+    rows = spark.createDataFrame([("same text", 1)] * 3000 + [(f"text {i}", i % 2) for i in range(40)], "text string, grade int")
+    for per_label in (False, True):
+        found = {r.text: r.copies for r in sampled_texts(rows, "grade", 1000, per_label).collect()}
+        assert len(found) == 41 and found["same text"] == 3000 and found["text 7"] == 1
+    many = spark.range(20000).selectExpr("concat('text ', id) as text", "1 as grade")
+    assert 700 < sampled_texts(many, "grade", 1000).count() < 1300
+
+
 def test_quality_orders_three_grades(spark):
     rng = random.Random(6)
     words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(400)]
