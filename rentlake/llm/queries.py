@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +17,15 @@ from rentlake.llm import (
     license_scan,
     page_text,
     quality,
+    repeat_removal,
     simhash_dedup,
     source_mix,
+    target_sampling,
     token_counts,
     toxicity,
     url_filter,
     vector_dedup,
+    whitening,
 )
 from rentlake.session import new_work_dir
 
@@ -34,6 +38,12 @@ TOXIC_SCORE = 0.7
 #: Quality grade that a document must probably reach to stay.
 GOOD_GRADE = 1
 
+#: Words of a passage that must not occur twice in the corpus.
+REPEATED_WORDS = 20
+
+#: Principal components kept of each embedding.
+COMPONENTS = 32
+
 #: Hosts and sections that a crawl may or may not use: host, path, action.
 URL_RULES = [
     ("com", "/", "allow"),
@@ -125,3 +135,54 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the crawl may use each page, by URL rules and redirects."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, action string")
     return url_filter.filter_urls(spark, _table(spark, data_dir, "pages"), rules).drop("url")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's place along the principal components, one row for each component.
+
+    Components are fitted to embeddings in steps of 1/64, as whole numbers. ``deviation`` is the
+    squared distance from the mean times the squared number of vectors, which keeps it whole; null
+    where it exceeds 64 bits. ``identity_error`` is how far the result's covariance is from the
+    identity at most.
+    """
+    steps = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    vectors = whitening.usable_vectors(_table(spark, data_dir, "embeddings"), "embedding").select(
+        "vec_id", steps.alias("vector")
+    )
+    fitted = whitening.fit_whitening(spark, vectors, COMPONENTS)
+    whitened = whitening.whiten(spark, vectors, fitted)
+    found = len(fitted.variances)
+    spread = whitening.scatter(whitened, "whitened", np.zeros(found), np.eye(found)) / max(fitted.n, 1)
+    sums = vectors.agg(*[F.sum(F.get("vector", F.lit(i))).alias(f"s{i}") for i in range(len(fitted.mean))]).first() if found else ()
+    squares = F.zip_with(
+        "vector",
+        F.array(*[F.lit(s).cast("long") for s in sums]),
+        lambda x, s: F.try_multiply(F.lit(fitted.n).cast("long") * x - s, F.lit(fitted.n).cast("long") * x - s),
+    )
+    explained = F.array(*[F.lit(float(v / fitted.total_variance)) for v in fitted.variances])
+    return whitened.select(
+        "vec_id",
+        F.aggregate(squares, F.lit(0).cast("long"), F.try_add).alias("deviation"),
+        F.posexplode("whitened").alias("place", "whitened"),
+    ).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fitted.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).cast("double").alias("explained"),
+        F.lit(float(np.abs(spread - np.eye(found)).max(initial=0.0))).alias("identity_error"),
+    )
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to passages that occur earlier, and a digest of the rest."""
+    left = repeat_removal.remove_repeats(spark, _table(spark, data_dir, "documents").select("doc_id", "text"), REPEATED_WORDS)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by their likeness to the benchmark's texts."""
+    return target_sampling.target_sample(
+        spark, _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), percent=10
+    )
