@@ -22,6 +22,18 @@ def staged(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def staged_lean(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """``staged``, and the shuffle files that led to ``df`` are deleted as soon as it is written,
+    so a job of several steps only holds those of one."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        return staged(spark, df, job)
+    finally:
+        spark.conf.set(setting, before)
+
+
 def sampled_texts(rows: DataFrame, label: str, limit: int, per_label: bool = False) -> DataFrame:
     """``text``, ``label`` and ``copies``: about ``limit`` different texts at most (of each label
     if ``per_label``), chosen by a hash of the text, each with the number of its rows.

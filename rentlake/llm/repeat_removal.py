@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlake.llm.common import staged
+from rentlake.llm.common import staged_lean
 
 #: Rounds of recompression: after two, a symbol stands for 1.8 words on average.
 ROUNDS = 2
@@ -27,9 +27,9 @@ ROUNDS = 2
 PHRASE = 4
 
 #: Words worked on at once, which bounds a task's memory.
-WORDS_AT_ONCE = 250_000
+WORDS_AT_ONCE = 150_000
 
-#: Documents with fewer ranges than this are sent to all tasks; beyond it both sides are shuffled.
+#: Up to so many ranges to remove (24 MB) are sent to all tasks; beyond it both sides are shuffled.
 BROADCAST_RANGES = 3_000_000
 
 #: Place of documents without an id: after all others.
@@ -58,7 +58,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, window: int = 20) -> Da
         F.coalesce("text", F.lit("")).alias("text"),
     ).withColumn("edition", F.xxhash64("text").bitwiseAND(2**31 - 1).cast("int"))
 
-    phrases = staged(
+    phrases = staged_lean(
         spark,
         texts.mapInPandas(
             _per_document(lambda words, _: window_phrases(words, window), "phrase", "start", "windows"),
@@ -66,10 +66,13 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, window: int = 20) -> Da
         ),
         "repeats-phrases",
     ).select("id", "edition", F.inline(F.arrays_zip("phrase", "start", "windows")))
-    seen_again = phrases.groupBy("phrase").count().where("count > 1").select("phrase")
-    suspects = staged(
+    # Stored first, so that the join below can split a phrase that very many documents hold.
+    seen_again = staged_lean(
+        spark, phrases.groupBy("phrase").count().where("count > 1").select("phrase"), "repeats-seen-again"
+    )
+    suspects = staged_lean(
         spark,
-        phrases.join(seen_again, "phrase")
+        phrases.join(seen_again.hint("merge"), "phrase")
         .groupBy("id", "edition")
         .agg(F.sort_array(F.collect_list(F.struct("start", "windows"))).alias("spans"))
         .select("id", "edition", F.col("spans.start").alias("start"), F.col("spans.windows").alias("windows")),
@@ -78,7 +81,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, window: int = 20) -> Da
 
     # Each document names every suspected window once, where it first has it. The document with
     # the smallest id owns the window.
-    named = _with_ranges(texts, suspects, "inner").mapInPandas(
+    named = texts.join(suspects.hint("merge"), ["id", "edition"]).mapInPandas(
         _per_document(lambda words, row: first_windows(words, window, row), "name", "check", "place"),
         "id long, edition int, name array<long>, check array<int>, place array<int>",
     )
@@ -91,23 +94,19 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, window: int = 20) -> Da
         .groupBy("id", "edition")
         .agg(F.collect_list("place").alias("owned"))
     )
-    repeats = staged(
+    repeats = staged_lean(
         spark,
         suspects.join(owned, ["id", "edition"], "left").mapInPandas(
             _repeated_ranges(window), "id long, edition int, start array<int>, stop array<int>"
         ),
         "repeats-ranges",
     )
-    return _with_ranges(texts, repeats, "left").mapInPandas(
+    few = (repeats.agg(F.sum(F.size("start") + 2)).first()[0] or 0) <= BROADCAST_RANGES
+    return texts.join(F.broadcast(repeats) if few else repeats, ["id", "edition"], "left").mapInPandas(
         _cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text string, n_words long, n_removed long"
     )
 
 
-def _with_ranges(texts: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
-    few = (ranges.agg(F.sum(F.size("start") + 2)).first()[0] or 0) <= BROADCAST_RANGES
-    return texts.join(F.broadcast(ranges) if few else ranges, ["id", "edition"], how)
-
-
 def split_words(text: str) -> list[bytes]:
     return text.encode().split()
 
@@ -116,7 +115,7 @@ class _Names(dict):
     """Words by their 64-bit hash."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 300_000:
             self.clear()
         name = self[word] = xxhash.xxh3_64_intdigest(word)
         return name
