@@ -16,8 +16,9 @@ import argparse
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rentlake.plans import activity, catalog, ingestion, payments, sales
+from rentlake.plans import activity, catalog, customers, facts, ingestion, payments, quarantine, sales, stock
 from rentlake.session import new_work_dir
 from rentlake.sinks import read_purchases_avro, read_sales_csv
 from rentlake.sources.tables import read_csv_table, write_csv_table
@@ -261,12 +262,64 @@ def repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.repeated_records(Tables(spark, data_dir).api_pages)
 
 
+def reload_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.reload_differences(Tables(spark, data_dir).api_pages)
+
+
 def approx_distinct_clients_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.approx_distinct_clients_per_day(Tables(spark, data_dir).api_pages)
 
 
+# --- customers and stock -------------------------------------------------------------
+
+
+def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return customers.revenue_by_country(t.payment, t.rental_customer, t.address, t.city, t.country)
+
+
+def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return customers.customer_profiles(
+        t.rental_customer, t.address, t.city, t.country, t.rental, t.payment, t.inventory, t.film_category, t.category
+    )
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the customer states in two batches that are mixed in time, as late ones arrive, then
+    the first batch again, and return the stored history."""
+    changes = Tables(spark, data_dir).customer_changes
+    table = f"{new_work_dir(spark, 'customer_history')}/history"
+    late = F.xxhash64("customer_id", "last_update") % 2 == 0
+    for batch in (changes.where(~late), changes.where(late), changes.where(~late)):
+        history = customers.load_customer_history(spark, batch, table)
+    return history
+
+
+def film_stock_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return stock.film_stock_peaks(t.inventory, t.rental)
+
+
+def films_also_rented(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return stock.films_also_rented(t.rental, t.inventory)
+
+
+def rental_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the wide rental table, load one of its months again, and return what is stored."""
+    t = Tables(spark, data_dir)
+    table = f"{new_work_dir(spark, 'rental_facts')}/facts"
+    wide = facts.rental_facts(t.rental, t.inventory, t.film, t.film_category, t.category, t.payment)
+    facts.load_rental_facts(spark, wide, table)
+    return facts.load_rental_facts(spark, wide, table, months=[RELOADED_MONTH])
+
+
 # --- loads ---------------------------------------------------------------------------
 
+# The month that ``rental_facts`` loads again.
+RELOADED_MONTH = "2024-03"
+
 # Request days read back by ``read_sales_partitions``.
 READ_BACK_START, READ_BACK_END = "2024-01-10", "2024-01-11"
 # The period whose unloaded feed-days ``backfill_missing_dates`` lists.
@@ -286,6 +339,16 @@ def conform_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.conform_records(api_pages)
 
 
+def quarantine_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the rejects of the first half of all runs, then those of all runs, whose newer ones
+    replace their days; return the backlog."""
+    api_pages = Tables(spark, data_dir).api_pages
+    table = f"{new_work_dir(spark, 'quarantine_backlog')}/backlog"
+    half = api_pages.agg(F.percentile_approx("run_id", 0.5)).first()[0]
+    quarantine.load_quarantine(spark, api_pages.where(F.col("run_id") <= half), table)
+    return quarantine.load_quarantine(spark, api_pages, table)
+
+
 def raw_page_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land raw pages below a fresh folder and return the stored manifest."""
     t = Tables(spark, data_dir)

@@ -425,6 +425,23 @@ def fetch_and_land(spark: SparkSession, load_requests: DataFrame, settings, log_
     return paged_api.land_responses(paged_api.fetch_responses(accepted_requests(load_requests), settings), log_dir)
 
 
+def fetched_records(responses: DataFrame, skip_failed: bool = False) -> DataFrame:
+    """The records of whole days: ``feed, request_date, page`` and the four fields, for every run in
+    ``responses`` that got to its end marker.
+
+    A run that didn't gives no record at all. It raises an error that names the first such days,
+    unless ``skip_failed``."""
+    pages, walks = sales.run_walks(responses)
+    outcomes = sales.run_outcomes(pages, walks)
+    failed = outcomes.where("status = 'error'").orderBy("run_id").limit(5).collect()
+    if failed and not skip_failed:
+        raise RuntimeError("No end marker was reached for: " + ", ".join(f"{r.feed} {r.request_date}" for r in failed))
+    whole = outcomes.where("status = 'ok'").select("run_id", "feed", "request_date")
+    data = sales.with_bodies(sales.walked_data_pages(pages, walks, whole), responses)
+    records = sales.records_of(data, ["run_id", "page"]).join(whole, "run_id")
+    return records.select("feed", "request_date", "page", "client", "purchase_date", "product", "price")
+
+
 def backfill(
     spark: SparkSession,
     load_requests: DataFrame,

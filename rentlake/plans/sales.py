@@ -35,23 +35,24 @@ INT_MAX = 2**31 - 1
 # --- pages -----------------------------------------------------------------------------
 
 
-def json_body(body: Column, opening: str) -> Column:
-    """Whether the whole body is one JSON value that starts with ``opening``.
+def json_type(body: Column) -> Column:
+    """'[' or '{' where the whole body is one JSON array or object, else null or another character.
 
-    Spark's JSON functions accept single quotes and ignore what follows the first value.
-    Here the body stands between two fields of an object, so the second is only reached if
-    nothing but the value was there."""
-    framed = F.concat(F.lit('{"body":'), body, F.lit(',"end":1}'))
-    parsed = F.from_json(framed, "body string, end int", {"allowSingleQuotes": "false"})
-    return F.coalesce(F.ltrim(F.translate(body, "\t\r\n", "   ")).startswith(opening) & (parsed["end"] == 1), F.lit(False))
+    Spark's JSON functions ignore what follows the first value. Here the body stands once inside an
+    array and once between two fields of an object: a body that closes the array early breaks the
+    object, and the other way round."""
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    in_array = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", strict)
+    in_object = F.from_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":1}')), "body string, end int", strict)
+    first = F.substring(F.ltrim(F.translate(body, "\t\r\n", "   ")), 1, 1)
+    return F.when((F.size(in_array) == 1) & (in_object["end"] == 1), first)
 
 
-def page_kind(status: Column, body: Column) -> Column:
+def page_kind(status: Column, body_type: Column) -> Column:
     """'data', 'end' or 'error' for one response (see the module notes)."""
-    is_array, is_object = json_body(body, "["), json_body(body, "{")
     return (
-        F.when((status == 200) & is_array, F.lit("data"))
-        .when(is_object & status.isin(200, 404), F.lit("end"))
+        F.when((status == 200) & (body_type == "["), F.lit("data"))
+        .when((body_type == "{") & status.isin(200, 404), F.lit("end"))
         .otherwise(F.lit("error"))
     )
 
@@ -59,16 +60,11 @@ def page_kind(status: Column, body: Column) -> Column:
 def response_facts(api_pages: DataFrame) -> DataFrame:
     """Per response, without its body: kind and record count, computed map-side while
     scanning so that no body ever travels through a shuffle for the page walk."""
-    kind = page_kind(F.col("http_status"), F.col("body"))
-    return api_pages.select(
-        "run_id",
-        "feed",
-        "request_date",
-        "page",
-        "attempt",
-        "http_status",
-        kind.alias("kind"),
-        F.when(kind == "data", F.json_array_length("body")).cast("int").alias("records"),
+    response = ["run_id", "feed", "request_date", "page", "attempt", "http_status"]
+    typed = api_pages.select(*response, "body", json_type(F.col("body")).alias("_type"))
+    kinds = typed.select(*response, "body", page_kind(F.col("http_status"), F.col("_type")).alias("kind"))
+    return kinds.select(
+        *response, "kind", F.when(F.col("kind") == "data", F.json_array_length("body")).cast("int").alias("records")
     )
 
 
@@ -217,15 +213,6 @@ def latest_run_per_day(api_pages: DataFrame) -> DataFrame:
 # --- records ---------------------------------------------------------------------------
 
 
-def _field(name: str, kind: str, spark_type: str) -> Column:
-    """A record's field if it has the JSON type ``kind``. Where the record is no variant, since
-    a field name repeats, the last value counts."""
-    value = F.try_variant_get(F.try_parse_json("record"), f"$.{name}", "variant")
-    typed = F.when(F.schema_of_variant(value) == kind, F.try_variant_get(value, "$", spark_type))
-    last = F.from_json("record", f"{name} {spark_type}")[name]
-    return F.when(F.try_parse_json("record").isNull() & F.col("record").startswith("{"), last).otherwise(typed)
-
-
 def records_of(data_pages: DataFrame, keep: list[str], original: bool = False) -> DataFrame:
     """Explode data-page bodies into one row per array element.
 
@@ -235,19 +222,29 @@ def records_of(data_pages: DataFrame, keep: list[str], original: bool = False) -
     """
     # Elements are split as text and parsed one by one, so an odd one costs no other record.
     exploded = data_pages.select(*keep, F.posexplode(F.from_json("body", "array<string>")).alias("position", "record"))
-    return exploded.select(
+    parsed = exploded.withColumn("_variant", F.try_parse_json("record"))
+    # A record that repeats a field name is no variant; there the last value counts.
+    repeats = F.col("_variant").isNull() & F.col("record").startswith("{")
+    parsed = parsed.withColumn("_last", F.when(repeats, F.from_json("record", "client string, purchase_date string, product string, price bigint")))
+
+    def field(name: str, kind: str, spark_type: str) -> Column:
+        value = F.try_variant_get("_variant", f"$.{name}", "variant")
+        typed = F.when(F.schema_of_variant(value) == kind, F.try_variant_get("_variant", f"$.{name}", spark_type))
+        return F.coalesce(typed, F.col("_last")[name]).alias(name)
+
+    return parsed.select(
         *keep,
         F.col("position").cast("int").alias("position"),
         *(["record"] if original else []),
-        *[_field(name, "STRING", "string").alias(name) for name in ("client", "purchase_date", "product")],
-        _field("price", "BIGINT", "bigint").alias("price"),
+        *[field(name, "STRING", "string") for name in ("client", "purchase_date", "product")],
+        field("price", "BIGINT", "bigint"),
     )
 
 
 def decode_json_pages(api_pages: DataFrame, original: bool = False) -> DataFrame:
     """Every stored data response (status 200, JSON array body), any attempt, as one row
     per record."""
-    data = api_pages.where((F.col("http_status") == 200) & json_body(F.col("body"), "["))
+    data = api_pages.where((F.col("http_status") == 200) & (json_type(F.col("body")) == "["))
     return records_of(data, ["run_id", "page", "attempt"], original)
 
 
@@ -399,6 +396,29 @@ def repeated_records(api_pages: DataFrame) -> DataFrame:
     return records.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
+def reload_differences(api_pages: DataFrame) -> DataFrame:
+    """For each feed-day with two or more ok runs, the records that the newest one holds more or
+    less often than the one before it. Nulls equal nulls; where a record stands doesn't matter."""
+    pages, walks = run_walks(api_pages)
+    ok = run_outcomes(pages, walks).where("status = 'ok'").select("feed", "request_date", "run_id")
+    newest = ok.groupBy("feed", "request_date").agg(F.max("run_id").alias("new_run"))
+    earlier = ok.join(newest, ["feed", "request_date"]).where("run_id < new_run")
+    compared = earlier.groupBy("feed", "request_date", "new_run").agg(F.max("run_id").alias("old_run")).select(
+        "feed", "request_date",
+        F.inline(F.array(
+            F.struct(F.col("new_run").alias("run_id"), F.lit(1).alias("_new"), F.lit(0).alias("_old")),
+            F.struct(F.col("old_run").alias("run_id"), F.lit(0).alias("_new"), F.lit(1).alias("_old")),
+        )),
+    )
+    data = with_bodies(walked_data_pages(pages, walks, compared), api_pages)
+    records = records_of(data, ["run_id"]).join(compared, "run_id")
+    return (
+        records.groupBy("feed", "request_date", "client", "purchase_date", "product", "price")
+        .agg(F.sum("_old").alias("old_copies"), F.sum("_new").alias("new_copies"))
+        .where("old_copies <> new_copies")
+    )
+
+
 def approx_distinct_clients_per_day(api_pages: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct clients per loaded feed-day (HyperLogLog++, relative standard
     deviation ``rsd``)."""
@@ -555,3 +575,24 @@ SELECT l.feed, l.request_date, l.run_id, count(*) AS responses,
 FROM loaded l JOIN api_pages a ON a.run_id = l.run_id
 GROUP BY 1, 2, 3
 """
+
+RELOAD_DIFFERENCES_SQL = PAGE_WALK_SQL + """
+, ranked AS (
+  SELECT run_id, feed, request_date, walk_end, row_number() OVER (PARTITION BY feed, request_date ORDER BY run_id DESC) AS age
+  FROM outcome WHERE status = 'ok'
+), compared AS (
+  SELECT r.feed, r.request_date, r.age, unnest(from_json(c.body, '["json"]')) AS e
+  FROM ranked r JOIN cls c ON c.run_id = r.run_id AND c.page < r.walk_end AND c.kind = 'data'
+  WHERE r.age <= 2 AND EXISTS (SELECT 1 FROM ranked o WHERE o.feed = r.feed AND o.request_date = r.request_date AND o.age = 2)
+), fields AS (
+  SELECT feed, request_date, age,
+         CASE WHEN json_type(e, '$.client') = 'VARCHAR' THEN json_extract_string(e, '$.client') END AS client,
+         CASE WHEN json_type(e, '$.purchase_date') = 'VARCHAR' THEN json_extract_string(e, '$.purchase_date') END AS purchase_date,
+         CASE WHEN json_type(e, '$.product') = 'VARCHAR' THEN json_extract_string(e, '$.product') END AS product,
+         CASE WHEN json_type(e, '$.price') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(e, '$.price') AS BIGINT) END AS price
+  FROM compared
+)
+SELECT feed, request_date, client, purchase_date, product, price,
+       count(*) FILTER (WHERE age = 2) AS old_copies, count(*) FILTER (WHERE age = 1) AS new_copies
+FROM fields GROUP BY 1, 2, 3, 4, 5, 6 HAVING old_copies <> new_copies
+"""

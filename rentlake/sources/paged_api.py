@@ -13,8 +13,8 @@ the current one has been read. Fetching is the one place where Python runs per p
 responses should be written out (``land_responses``) before they are used more than once,
 because every Spark action would otherwise fetch again.
 
-Retries: 429 and 5xx answers and network failures are retried up to ``max_attempts``
-with exponential back-off; 401 and 403 stop the run at once; any other answer is final.
+Retries: 429 and 5xx answers and network failures are retried until ``max_attempts``
+attempts were made (the first and three more), with exponential back-off; 401 and 403 stop the run at once; any other answer is final.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 
 import pandas as pd
@@ -52,7 +52,7 @@ class FetchSettings:
     token_env: str | None = None
     transport: str = "http"
     max_pages: int | None = None
-    max_attempts: int = 3
+    max_attempts: int = 4
     timeout: float = 30.0
     backoff: float = 1.0
 
@@ -138,9 +138,15 @@ def fetch_run(transport, settings: FetchSettings, run_id: int, feed: str, date:
             return
 
 
-def fetch_responses(requests: DataFrame, settings: FetchSettings, partitions: int | None = None) -> DataFrame:
+def fetch_responses(
+    requests: DataFrame,
+    settings: FetchSettings,
+    partitions: int | None = None,
+    transport_for: Callable[[FetchSettings], object] = make_transport,
+) -> DataFrame:
     """Fetch every request (columns ``run_id, feed, date``) on the executors and return
-    the response log. Requests are spread round-robin over ``partitions`` tasks."""
+    the response log. Requests are spread round-robin over ``partitions`` tasks. In each task
+    ``transport_for`` makes what answers ``get(feed, date, page, attempt)`` with a status and a body."""
     from rentlake.session import ship_library
 
     ship_library()
@@ -148,7 +154,7 @@ def fetch_responses(requests: DataFrame, settings: FetchSettings, partitions: in
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         conf = FetchSettings.from_json(encoded)
-        transport = make_transport(conf)
+        transport = transport_for(conf)
         for batch in batches:
             for request in batch.itertuples(index=False):
                 run = fetch_run(transport, conf, int(request.run_id), request.feed, request.date)

@@ -12,6 +12,7 @@ import duckdb
 TABLES = [
     "category", "film", "actor", "film_actor", "film_category", "inventory",
     "rental", "payment", "load_requests", "api_pages",
+    "rental_customer", "customer_changes", "address", "city", "country",
 ]
 
 

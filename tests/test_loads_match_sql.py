@@ -7,7 +7,7 @@ import os
 import pytest
 
 from rentlake import jobs
-from rentlake.plans import ingestion, payments, sales
+from rentlake.plans import customers, facts, ingestion, sales
 from tests.compare import duck, rows_of_spark, rows_of_sql, same_rows
 from tests.conftest import data_root
 
@@ -20,6 +20,8 @@ CASES = [
     ("read_sales_partitions", ingestion.READ_SALES_PARTITIONS_SQL),
     ("sales_avro_load", ingestion.SALES_AVRO_LOAD_SQL),
     ("rental_csv_load", ingestion.RENTAL_CSV_LOAD_SQL),
+    ("customer_history", customers.CUSTOMER_HISTORY_SQL),
+    ("rental_facts", facts.RENTAL_FACTS_SQL),
     ("payment_dedup", ingestion.PAYMENT_DEDUP_SQL),
     ("conform_records", sales.CONFORM_RECORDS_SQL),
     ("stream_sales_records", ingestion.SALES_AVRO_LOAD_SQL),

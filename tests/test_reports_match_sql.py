@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from rentlake import jobs
-from rentlake.plans import activity, catalog, payments, sales
+from rentlake.plans import activity, catalog, customers, payments, sales, stock
 from tests.compare import duck, rows_of_spark, rows_of_sql, same_rows
 
 # (report, SQL, whether row order is part of the result)
@@ -42,6 +42,10 @@ CASES = [
     ("late_payments", payments.LATE_PAYMENTS_SQL, False),
     ("store_monthly_revenue", payments.STORE_MONTHLY_REVENUE_SQL, False),
     ("staff_activity", payments.STAFF_ACTIVITY_SQL, False),
+    ("revenue_by_country", customers.REVENUE_BY_COUNTRY_SQL, False),
+    ("customer_profiles", customers.CUSTOMER_PROFILES_SQL, False),
+    ("film_stock_peaks", stock.FILM_STOCK_PEAKS_SQL, False),
+    ("films_also_rented", stock.FILMS_ALSO_RENTED_SQL, False),
     ("feed_page_latency", sales.FEED_PAGE_LATENCY_SQL, False),
     ("classify_pages", sales.CLASSIFY_PAGES_SQL, False),
     ("page_retry_summary", sales.PAGE_RETRY_SUMMARY_SQL, False),
@@ -53,6 +57,7 @@ CASES = [
     ("top_clients_by_spend", sales.TOP_CLIENTS_BY_SPEND_SQL, True),
     ("records_date_mismatch", sales.RECORDS_DATE_MISMATCH_SQL, False),
     ("repeated_records", sales.REPEATED_RECORDS_SQL, False),
+    ("reload_differences", sales.RELOAD_DIFFERENCES_SQL, False),
     ("client_name_variants", sales.CLIENT_NAME_VARIANTS_SQL, False),
 ]
 
