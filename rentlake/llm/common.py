@@ -36,17 +36,33 @@ def staged_lean(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
 
 def sampled_texts(rows: DataFrame, label: str, limit: int, per_label: bool = False) -> DataFrame:
     """``text``, ``label`` and ``copies``: about ``limit`` different texts at most (of each label
-    if ``per_label``), chosen by a hash of the text, each with the number of its rows.
+    if ``per_label``), chosen by a hash of the text, each with the number of its rows."""
+    digested = rows.withColumn("digest", F.xxhash64("text"))
+    return _chosen(digested, label, limit, per_label).groupBy("text", label).agg(F.count("*").alias("copies"))
+
+
+def sampled_documents(known: DataFrame, docs: DataFrame, label: str, limit: int) -> DataFrame:
+    """The same as ``sampled_texts`` of each label, for ``known`` rows without their texts: ``doc_id``,
+    ``digest`` (hash of the text) and ``label``. Only the texts chosen are fetched from ``docs``."""
+    chosen = (
+        _chosen(known, label, limit, per_label=True)
+        .groupBy("digest", label)
+        .agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"))
+    )
+    fetched = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # ``limit`` bounds it
+    return fetched.where(F.xxhash64("text") == F.col("digest")).dropDuplicates(["digest", label]).select("text", label, "copies")
 
-    How many texts differ is estimated from those with the lowest sixteenth of the hashes.
-    """
-    chance = F.shiftright(F.xxhash64("text"), 11) / F.lit(2.0**53) + 0.5
-    part = rows.where(chance < 1 / 16).groupBy(label).agg(F.count_distinct(F.xxhash64("text")).alias("n"))
+
+def _chosen(rows: DataFrame, label: str, limit: int, per_label: bool) -> DataFrame:
+    """The rows whose ``digest`` is among the lowest. How many differ is estimated from those in the
+    lowest sixteenth."""
+    chance = F.shiftright("digest", 11) / F.lit(2.0**53) + 0.5
+    part = rows.where(chance < 1 / 16).groupBy(label).agg(F.count_distinct("digest").alias("n"))
     texts = {r[label]: 16 * r.n for r in part.collect()}
     rate = F.lit(1.0 if per_label else min(1.0, limit / max(1, sum(texts.values()))))
     for value, n in texts.items() if per_label else ():
         rate = F.when(F.col(label) == value, min(1.0, limit / n)).otherwise(rate)
-    return rows.where(chance < rate).groupBy("text", label).agg(F.count("*").alias("copies"))
+    return rows.where(chance < rate)
 
 
 def small_side(df: DataFrame, rows: int) -> DataFrame:

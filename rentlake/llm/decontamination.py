@@ -8,6 +8,9 @@ for one value of the document throughout a copy.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,10 +52,20 @@ def _window(words: Column, at: Column | int, size: int = WINDOW_WORDS) -> Column
     return F.xxhash64(*[F.get(words, F.lit(at) + k if isinstance(at, int) else at + k) for k in range(size)])
 
 
-def _windows(words: Column, size: int = WINDOW_WORDS) -> Column:
-    """``at, window`` for all windows of an array of words; none if it is shorter."""
+def _windows(words: Column, size: int = WINDOW_WORDS, raw: Column | None = None) -> Column:
+    """``at, window`` for all windows of an array of words; none if it is shorter.
+
+    Placeholders alone say nothing, since any table of numbers has them. With ``raw``, the same words
+    in lower case, such windows go by the values."""
     starts = F.when(F.size(words) >= size, F.sequence(F.lit(0), F.size(words) - size))
-    return F.transform(starts, lambda i: F.struct(i.alias("at"), _window(words, i, size).alias("window")))
+
+    def window(i: Column) -> Column:
+        if raw is None:
+            return _window(words, i, size)
+        slots = reduce(and_, [F.get(words, i + k).isin(NUMBER, UNIT, NAME) for k in range(size)])
+        return F.when(slots, _window(raw, i, size)).otherwise(_window(words, i, size))
+
+    return F.transform(starts, lambda i: F.struct(i.alias("at"), window(i).alias("window")))
 
 
 def _item_windows(words: Column, raw: Column) -> Column:
@@ -73,18 +86,18 @@ def _item_windows(words: Column, raw: Column) -> Column:
 
     short = F.concat(F.array(lower), F.filter(forms, lambda f: f.isNotNull() & (own_words(f) >= 2)))
     at_start = F.transform(
-        F.when(n < WINDOW_WORDS, short).otherwise(F.filter(forms, lambda f: f.isNotNull())),
+        F.when(n < WINDOW_WORDS, short).otherwise(F.filter(forms, lambda f: f.isNotNull() & (own_words(F.slice(f, 1, WINDOW_WORDS)) >= 1))),
         lambda f: F.struct(F.lit(0).alias("at"), _window(f, 0).alias("window")),
     )
-    return F.array_distinct(F.when(n < WINDOW_WORDS, at_start).otherwise(F.concat(at_start, _windows(words))))
+    return F.array_distinct(F.when(n < WINDOW_WORDS, at_start).otherwise(F.concat(at_start, _windows(words, raw=lower))))
 
 
 def _document_windows(words: Column, raw: Column, short_sizes: list[int]) -> Column:
     """``at, window`` of a document, with windows for items of the sizes ``short_sizes``."""
-    if not short_sizes:
-        return _windows(words)
     lower = F.transform(raw, F.lower)
-    found = [_windows(words), *(_windows(w, size) for size in short_sizes for w in (words, lower))]
+    if not short_sizes:
+        return _windows(words, raw=lower)
+    found = [_windows(words, raw=lower), *(_windows(w, size) for size in short_sizes for w in (words, lower))]
     none = F.array().cast("array<struct<at:int,window:bigint>>")
     return F.array_distinct(F.concat(*[F.coalesce(f, none) for f in found]))
 
@@ -93,11 +106,17 @@ def contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) ->
     """``doc_id, item_id, coverage`` for every document that holds a benchmark item.
 
     ``benchmark`` has ``item_id`` and ``text``. Null and empty texts hold nothing and are
-    held by nothing. Repeated documents each get their rows; repeated items count once.
+    held by nothing. Repeated documents each get their rows; repeated items count once. Items are
+    told apart by their texts, so a null or repeated ``item_id`` hides none.
     """
-    return _hits(spark, docs, benchmark).join(
-        docs.select("doc_id", _row_key().alias("key")), "key"
-    ).select("doc_id", "item_id", "coverage")
+    named = benchmark.select(F.xxhash64("text").alias("item"), "item_id").distinct()
+    return (
+        _hits(spark, docs, benchmark)
+        .withColumnRenamed("item_id", "item")
+        .join(named, "item")
+        .join(docs.select("doc_id", _row_key().alias("key")), "key")
+        .select("doc_id", "item_id", "coverage")
+    )
 
 
 def without_contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -111,10 +130,11 @@ def _row_key() -> Column:
 
 
 def _hits(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``key, item_id, coverage``; ``key`` stands for a document's id and text."""
+    """``key, item_id, coverage``; ``key`` stands for a document's id and text, ``item_id`` for an
+    item's text."""
     items = staged(
         spark,
-        benchmark.select("item_id", tokens(F.col("text")).alias("raw"), tokens(template(F.col("text"))).alias("words"))
+        benchmark.select(F.xxhash64("text").alias("item_id"), tokens(F.col("text")).alias("raw"), tokens(template(F.col("text"))).alias("words"))
         .where(F.size("words") > 0)
         .dropDuplicates(["item_id"]),
         "benchmark-items",

@@ -132,8 +132,8 @@ def quality_grades(
     its cost doesn't grow with the tables. ``p_wanted`` is the probability of grade ``wanted`` or better.
 
     Null and empty texts have no features and get the grades that the thresholds alone give.
-    Rows with null ratings teach nothing; with one grade only, or none, nothing is told apart
-    and ``p_wanted`` is 1. Repeated rows stay.
+    Rows with null ratings teach nothing. ``p_wanted`` is 1 if no rating is below the wanted grade,
+    and 0 if all are. Repeated rows stay.
     """
     known = ratings.where("text is not null and grade is not null").select("text", F.col("grade").cast("int").alias("grade"))
     sample = (
@@ -165,7 +165,8 @@ def _grader(shared, wanted: int):
             lowest = float(model.grades[0]) if model.grades else None
             batch["expected_grade"] = [None if lowest is None else lowest + float(a @ steps) for a in above]
             place = int(np.searchsorted(model.grades, wanted))
-            batch["p_wanted"] = [float(a[place - 1]) if 0 < place <= len(a) else 1.0 for a in above]
+            # Chances of each grade but the lowest, between certainty for it and none for a better one.
+            batch["p_wanted"] = [float([1.0, *a, 0.0][place]) for a in above]
             yield batch
 
     return grade

@@ -115,8 +115,8 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     teach nothing, so they measure the score."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    examples = docs.join(_table(spark, data_dir, "labels").where(~held_out), "doc_id")
-    scores = toxicity.toxicity_scores(spark, docs, examples)
+    known = _table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    scores = toxicity.toxicity_scores(spark, docs, known)
     return scores.select(
         "doc_id",
         held_out.alias("held_out"),

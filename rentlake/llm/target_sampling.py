@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from rentlake.llm.common import staged
 
 #: Rows in one segment of the sort, unless that gives more than MAX_SEGMENTS.
-SEGMENT_ROWS = 20_000
+SEGMENT_ROWS = 1_000
 MAX_SEGMENTS = 10_000
 
 #: Evenly spaced rows looked at for each splitter.

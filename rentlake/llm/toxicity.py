@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlake.llm.common import sampled_texts, staged
+from rentlake.llm.common import sampled_documents, sampled_texts, staged
 
 #: Lengths of word beginnings used besides whole words: they also catch inflected and compound forms.
 STEMS = (4, 5, 6)
@@ -42,7 +42,8 @@ def toxicity_scores(
 ) -> DataFrame:
     """``doc_id, score, evidence`` for every row of ``docs``.
 
-    ``examples`` has ``text`` and ``toxic`` (0 or 1; rows with nulls teach nothing). At most
+    ``examples`` has ``toxic`` (0 or 1; rows with nulls teach nothing) and either ``text`` or the
+    ``doc_id`` of a text in ``docs``, which is then only fetched if it is chosen. At most
     about ``examples_per_label`` different texts of each label, chosen by a hash, and ``max_terms``
     terms make the index, so its size doesn't grow with the tables; votes are weighted back to
     the labels' real shares. ``score`` lies between 0 and 1; ``evidence`` lists the terms that
@@ -51,9 +52,16 @@ def toxicity_scores(
     Null and empty texts, and texts without any telling term, score the share of toxic ones
     among examples without any. Without examples every score is 0. Repeated rows stay.
     """
-    known = examples.where("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
+    labelled = examples.where("toxic in (0, 1)").withColumn("toxic", F.col("toxic").cast("int"))
+    if "text" in examples.columns:
+        known = labelled.where("text is not null").select("text", "toxic")
+        chosen = sampled_texts(known, "toxic", examples_per_label, per_label=True)
+    else:
+        digests = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("digest"))
+        known = staged(spark, digests.join(labelled.select("doc_id", "toxic"), "doc_id"), "toxicity-labels")
+        chosen = sampled_documents(known, docs, "toxic", examples_per_label)
     totals = {r.toxic: r.n for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    sample = staged(spark, sampled_texts(known, "toxic", examples_per_label, per_label=True), "toxicity-examples")
+    sample = staged(spark, chosen, "toxicity-examples")
     sizes = {r.toxic: r.n for r in sample.groupBy("toxic").agg(F.sum("copies").alias("n")).collect()}
 
     terms = _telling_terms(sample, sizes, max_terms)

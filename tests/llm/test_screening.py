@@ -46,6 +46,37 @@ def test_short_items_are_found_within_longer_texts(spark):
     assert found == [(0, 1), (1, 2), (3, 3), (5, 4), (6, 2)]
 
 
+def test_items_without_an_id_of_their_own_are_found(spark):
+    rows = [(None, "Which of these rivers is the longest one in Europe?"), (1, "How many legs does a grown spider have in all?"), (1, ITEM)]
+    bench = spark.createDataFrame(rows, "item_id long, text string")
+    found = [(r.doc_id, r.item_id) for r in contaminated(spark, docs_of(spark, [t for _, t in rows]), bench).collect()]
+    assert sorted(found, key=str) == [(0, None), (1, 1), (2, 1)]
+
+
+def test_tables_of_numbers_only_match_by_their_values(spark):
+    rng = random.Random(4)
+    numbers = [str(rng.randrange(1000)) for _ in range(60)]
+    bench = spark.createDataFrame([(1, "The readings of the day were " + " ".join(numbers))], "item_id long, text string")
+    other = " ".join(str(rng.randrange(1000)) for _ in range(3000))
+    found = contaminated(spark, docs_of(spark, [other, "Some words. " + " ".join(numbers)]), bench).collect()
+    assert [r.doc_id for r in found] == [1]
+
+
+def test_a_grade_above_all_rated_ones_is_never_reached(spark):
+    ratings = spark.createDataFrame([("some text", 0), ("other words", 0)], "text string, grade int")
+    for wanted, chance in ((1, 0.0), (0, 1.0), (-1, 1.0)):
+        assert {r.p_wanted for r in quality_grades(spark, docs_of(spark, ["text", None]), ratings, wanted).collect()} == {chance}
+
+
+def test_examples_named_by_id_teach_the_same(spark):
+    rng = random.Random(6)
+    texts = [" ".join(rng.choice(["grump", "snarl", "leaf"] if i % 3 else ["leaf", "tree", "hill"]) for _ in range(9)) for i in range(300)]
+    docs = docs_of(spark, texts)
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(200)] + [(201, None), (999, 1)], "doc_id long, toxic int")
+    by_id = {r.doc_id: r.score for r in toxicity_scores(spark, docs, labels).collect()}
+    assert by_id == {r.doc_id: r.score for r in toxicity_scores(spark, docs, docs.join(labels, "doc_id")).collect()}
+
+
 def test_exact_copies_with_runs_of_numbers_are_found(spark):
     item = "Sort this list in rising order: 2 1 2 1 1 2 2 1 1 2 1 2 2 2 1"
     bench = spark.createDataFrame([(1, item)], "item_id long, text string")
