@@ -26,8 +26,7 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that score under the toxicity limit."""
-    examples = docs.select("doc_id", "text").join(_labels(spark, data_dir), "doc_id")
-    scores = toxicity.toxicity_scores(spark, docs, examples)
+    scores = toxicity.toxicity_scores(spark, docs, _labels(spark, data_dir).select("doc_id", "toxic"))
     return _without(docs, scores.where(F.col("score") >= TOXIC_SCORE))
 
 
