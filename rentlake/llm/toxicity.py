@@ -27,6 +27,10 @@ MIN_RATIO = 19.5
 MIN_DOCS = 4
 
 
+#: Texts compared with the examples in one step.
+TEXTS_AT_ONCE = 64
+
+
 def terms_of(word: str) -> list[str]:
     """A word in lower case and its beginnings, marked with a hyphen."""
     return [word, *(word[:n] + "-" for n in STEMS if len(word) > n)]
@@ -177,6 +181,27 @@ class ExampleIndex:
         order = np.argsort(self.term, kind="stable")
         self.row_of, self.value_of = np.repeat(np.arange(len(vectors)), sizes)[order], value[order]
         self.postings = np.searchsorted(self.term[order], np.arange(len(terms) + 1))
+        self.common: np.ndarray | None = None  # made where it is used, so that it needn't travel
+
+    #: Terms in this share of the examples or more are common.
+    COMMON = 1 / 30
+
+    def _common_cosines(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """What common terms add to the cosines, for several texts at once: a product of two
+        matrices takes a tenth of the time of adding to scattered places."""
+        if self.common is None:
+            often = np.flatnonzero(np.diff(self.postings) >= max(1, self.COMMON * len(self.toxic)))
+            self.place = np.full(len(self.terms), -1)
+            self.place[often] = np.arange(len(often))
+            self.common = np.zeros((len(often), len(self.toxic)))
+            for i, t in enumerate(often):
+                at = slice(self.postings[t], self.postings[t + 1])
+                self.common[i, self.row_of[at]] = self.value_of[at]
+        weights = np.zeros((len(texts), len(self.common)))
+        for row, (ids, values) in zip(weights, texts):
+            there = self.place[ids] >= 0
+            row[self.place[ids[there]]] = values[there]
+        return weights @ self.common
 
     @staticmethod
     def _share(vectors: list[tuple]) -> float:
@@ -188,22 +213,35 @@ class ExampleIndex:
         values = (1 + np.log(np.array(counts, float))) * self.idf[ids] if len(ids) else np.zeros(0)
         return ids, values / (np.linalg.norm(values) or 1.0)
 
-    def nearest(self, ids: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and cosines of the nearest examples that share a term, nearest first."""
-        cosines = np.zeros(len(self.toxic))
-        for t, v in zip(ids, values):
+    def nearest(self, ids: np.ndarray, values: np.ndarray, cosines: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and cosines of the nearest examples that share a term, nearest first. ``cosines`` holds
+        what common terms add, if that is known."""
+        if cosines is None:
+            cosines = self._common_cosines([(ids, values)])[0]
+        rare = self.place[ids] < 0
+        for t, v in zip(ids[rare], values[rare]):
             at = slice(self.postings[t], self.postings[t + 1])
             cosines[self.row_of[at]] += v * self.value_of[at]
         rows = np.flatnonzero(cosines)
         if len(rows) > self.neighbours:
             least = np.partition(cosines[rows], -self.neighbours)[-self.neighbours]
-            rows = rows[cosines[rows] >= least]
-        rows = rows[np.lexsort((rows, -cosines[rows]))[: self.neighbours]]
-        return rows, cosines[rows]
+            rows = rows[cosines[rows] >= least - 1e-12]
+        near = np.round(cosines[rows], 12)  # equal examples may differ by the order of additions
+        order = np.lexsort((rows, -near))[: self.neighbours]
+        return rows[order], near[order]
+
+    def scores(self, counted: list[Counter]) -> Iterator[tuple[float, list[str]]]:
+        """Score and evidence of each text, from its counts of terms."""
+        for i in range(0, len(counted), TEXTS_AT_ONCE):
+            texts = [self.vector(list(c.keys()), list(c.values())) for c in counted[i : i + TEXTS_AT_ONCE]]
+            for (ids, values), cosines in zip(texts, self._common_cosines(texts)):
+                yield self._score(ids, values, cosines)
 
     def score(self, counts: Counter) -> tuple[float, list[str]]:
-        ids, values = self.vector(list(counts.keys()), list(counts.values()))
-        rows, cosines = self.nearest(ids, values)
+        return next(self.scores([counts]))
+
+    def _score(self, ids: np.ndarray, values: np.ndarray, cosines: np.ndarray) -> tuple[float, list[str]]:
+        rows, cosines = self.nearest(ids, values, cosines)
         if not len(rows):
             return self.blank, []
         # Each copy is a neighbour of its own, until there are enough; equally near ones share the last places.
@@ -224,7 +262,7 @@ def _scorer(index):
         examples: ExampleIndex = index.value
         vocabulary = Vocabulary(examples.terms)
         for batch in batches:
-            found = [examples.score(vocabulary.counts(t)) for t in batch.pop("text")]
+            found = list(examples.scores([vocabulary.counts(t) for t in batch.pop("text")]))
             batch["score"] = [f[0] for f in found]
             batch["evidence"] = [f[1] for f in found]
             yield batch

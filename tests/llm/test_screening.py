@@ -234,3 +234,14 @@ def test_url_rules_and_redirects(spark):
         9: ("saved.info", "/a", None, "allow"), 10: ("saved.info", "/a", None, "allow"),
         11: ("", "", None, "allow"), 12: ("", "", None, "allow"), 13: ("x.com", "", None, "allow"),
     }
+
+
+def test_stray_quotes_in_tags_cost_no_text(spark):
+    html = (
+        "<html><body><nav>Menu</nav><article><p class=\"x\" \">Second \"quoted\" text of the page</p>"
+        "<p title=it's>It is Anna's text and no one else's</p><p data-a=\"1 > 0\" b='>'>Third one here</p></article></body></html>"
+    )
+    pages = spark.createDataFrame([(1, "http://a.example/x", html)], "page_id long, url string, html string")
+    assert main_text(spark, pages).first().text == (
+        "Second \"quoted\" text of the page\nIt is Anna's text and no one else's\nThird one here"
+    )
