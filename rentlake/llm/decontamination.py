@@ -55,15 +55,16 @@ def _window(words: Column, at: Column | int, size: int = WINDOW_WORDS) -> Column
 def _windows(words: Column, size: int = WINDOW_WORDS, raw: Column | None = None) -> Column:
     """``at, window`` for all windows of an array of words; none if it is shorter.
 
-    Placeholders alone say nothing, since any table of numbers has them. With ``raw``, the same words
-    in lower case, such windows go by the values."""
+    Placeholders alone say nothing, since any table of numbers has them. With ``raw``, the text's own
+    words, such windows go by the values in lower case."""
     starts = F.when(F.size(words) >= size, F.sequence(F.lit(0), F.size(words) - size))
 
     def window(i: Column) -> Column:
         if raw is None:
             return _window(words, i, size)
         slots = reduce(and_, [F.get(words, i + k).isin(NUMBER, UNIT, NAME) for k in range(size)])
-        return F.when(slots, _window(raw, i, size)).otherwise(_window(words, i, size))
+        values = F.xxhash64(*[F.lower(F.get(raw, i + k)) for k in range(size)])
+        return F.when(slots, values).otherwise(_window(words, i, size))
 
     return F.transform(starts, lambda i: F.struct(i.alias("at"), window(i).alias("window")))
 
@@ -89,15 +90,15 @@ def _item_windows(words: Column, raw: Column) -> Column:
         F.when(n < WINDOW_WORDS, short).otherwise(F.filter(forms, lambda f: f.isNotNull() & (own_words(F.slice(f, 1, WINDOW_WORDS)) >= 1))),
         lambda f: F.struct(F.lit(0).alias("at"), _window(f, 0).alias("window")),
     )
-    return F.array_distinct(F.when(n < WINDOW_WORDS, at_start).otherwise(F.concat(at_start, _windows(words, raw=lower))))
+    return F.array_distinct(F.when(n < WINDOW_WORDS, at_start).otherwise(F.concat(at_start, _windows(words, raw=raw))))
 
 
 def _document_windows(words: Column, raw: Column, short_sizes: list[int]) -> Column:
     """``at, window`` of a document, with windows for items of the sizes ``short_sizes``."""
-    lower = F.transform(raw, F.lower)
     if not short_sizes:
-        return _windows(words, raw=lower)
-    found = [_windows(words, raw=lower), *(_windows(w, size) for size in short_sizes for w in (words, lower))]
+        return _windows(words, raw=raw)
+    lower = F.transform(raw, F.lower)
+    found = [_windows(words, raw=raw), *(_windows(w, size) for size in short_sizes for w in (words, lower))]
     none = F.array().cast("array<struct<at:int,window:bigint>>")
     return F.array_distinct(F.concat(*[F.coalesce(f, none) for f in found]))
 
