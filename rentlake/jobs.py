@@ -18,7 +18,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlake.plans import activity, catalog, customers, facts, ingestion, payments, quarantine, sales, stock
+from rentlake.plans import activity, catalog, customers, documents, facts, ingestion, payments, profile, quarantine, sales, stock, warehouse
 from rentlake.session import new_work_dir
 from rentlake.sinks import read_purchases_avro, read_sales_csv
 from rentlake.sources.tables import read_csv_table, write_csv_table
@@ -211,6 +211,11 @@ def late_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.late_payments(t.payment, t.rental)
 
 
+def payment_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return payments.payment_matches(t.payment, t.rental)
+
+
 # --- sales API responses -------------------------------------------------------------
 
 
@@ -285,6 +290,11 @@ def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def customer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return customers.customer_scores(t.rental, t.payment)
+
+
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the customer states in two batches that are mixed in time, as late ones arrive, then
     the first batch again, and return the stored history."""
@@ -301,6 +311,11 @@ def film_stock_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.film_stock_peaks(t.inventory, t.rental)
 
 
+def rental_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return stock.rental_forecast(t.rental, t.inventory, FORECAST_WEEK)
+
+
 def films_also_rented(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return stock.films_also_rented(t.rental, t.inventory)
@@ -315,8 +330,27 @@ def rental_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.load_rental_facts(spark, wide, table, months=[RELOADED_MONTH])
 
 
+def film_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every film as a JSON document and return what is stored."""
+    t = Tables(spark, data_dir)
+    texts = documents.film_documents(t.film, t.film_category, t.category, t.film_actor, t.actor, t.inventory)
+    return documents.write_film_documents(spark, texts, f"{new_work_dir(spark, 'film_documents')}/documents")
+
+
+def extract_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return profile.extract_profile({name: t.as_delivered(name) for name in RENTAL_EXTRACTS})
+
+
 # --- loads ---------------------------------------------------------------------------
 
+# The tables that the shop's database exports.
+RENTAL_EXTRACTS = [
+    "film", "actor", "film_actor", "film_category", "category", "inventory",
+    "rental", "payment", "rental_customer", "address", "city", "country",
+]
+# First day of the week that ``rental_forecast`` looks ahead to.
+FORECAST_WEEK = "2024-06-24"
 # The month that ``rental_facts`` loads again.
 RELOADED_MONTH = "2024-03"
 
@@ -349,6 +383,16 @@ def quarantine_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.load_quarantine(spark, api_pages, table)
 
 
+def sales_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the first half of all runs into a warehouse, then all runs, whose newer ones replace
+    their days; return the facts."""
+    api_pages = Tables(spark, data_dir).api_pages
+    folder = f"{new_work_dir(spark, 'sales_facts')}/warehouse"
+    half = api_pages.agg(F.percentile_approx("run_id", 0.5)).first()[0]
+    warehouse.load_sales_facts(spark, api_pages.where(F.col("run_id") <= half), folder)
+    return warehouse.load_sales_facts(spark, api_pages, folder)
+
+
 def raw_page_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land raw pages below a fresh folder and return the stored manifest."""
     t = Tables(spark, data_dir)

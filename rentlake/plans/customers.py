@@ -6,7 +6,9 @@ nobody's rentals are ever gathered in one list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentlake.functions import full_name
@@ -110,6 +112,69 @@ def customer_profiles(
     )
 
 
+# --- scores --------------------------------------------------------------------------------
+
+#: Scores run from 1 to this.
+TOP_SCORE = 5
+
+
+def customer_scores(rental: DataFrame, payment: DataFrame) -> DataFrame:
+    """Every renting customer with a score from 1 to 5 for how recently and how often they rented and
+    how much they paid; payments that name no rental count too.
+
+    A score is 1 plus the whole part of 5 times the share of customers with a smaller value."""
+    activity = rental.groupBy("customer_id").agg(F.max("rental_date").alias("last_rental"), F.count(F.lit(1)).alias("rentals"))
+    money = one_per_key(payment, "payment_id").groupBy("customer_id").agg(F.sum("amount").alias("paid"))
+    customers = (
+        activity.join(money, "customer_id", "left")
+        .withColumn("paid", F.coalesce("paid", F.lit(0)).cast("decimal(22,2)"))
+        .checkpoint()
+    )
+    measures = {
+        "recency": F.unix_micros("last_rental").cast("decimal(22,2)"),
+        "frequency": F.col("rentals").cast("decimal(22,2)"),
+        "monetary": F.col("paid"),
+    }
+    starts = _score_starts(customers, measures)
+    scores = []
+    for name, value in measures.items():
+        reached = [F.when(value >= start, score) for score, start in sorted(starts.get(name, {}).items(), reverse=True)]
+        scores.append(F.coalesce(*reached, F.lit(1)).cast("int").alias(name))
+    return customers.select("customer_id", "last_rental", "rentals", "paid", *scores)
+
+
+def _score_starts(customers: DataFrame, measures: dict[str, Column]) -> dict[str, dict[int, Decimal]]:
+    """Per measure, the smallest value that reaches each score: at most ``TOP_SCORE`` numbers.
+
+    The number of smaller values is a running sum over all values in order. Values are counted, then
+    sorted into ranges; the sum runs over the ranges first and then inside each."""
+    each = F.inline(F.array(*[F.struct(F.lit(name).alias("measure"), value.alias("value")) for name, value in measures.items()]))
+    ranged = (
+        customers.select(each)
+        .groupBy("measure", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .repartitionByRange("measure", "value")
+        .withColumn("range", F.spark_partition_id())
+        .checkpoint()  # ranges are drawn from a sample, so they may differ when computed again
+    )
+    by_range = Window.partitionBy("measure").orderBy("range")
+    before = ranged.groupBy("measure", "range").agg(F.sum("n").alias("in_range")).select(
+        "measure",
+        "range",
+        (F.sum("in_range").over(by_range) - F.col("in_range")).alias("before"),
+        F.sum("in_range").over(Window.partitionBy("measure")).alias("total"),
+    )
+    inside = Window.partitionBy("measure", "range").orderBy("value")
+    below = F.col("before") + F.sum("n").over(inside) - F.col("n")
+    scored = ranged.join(before, ["measure", "range"]).select(
+        "measure", "value", (F.floor(TOP_SCORE * below / F.col("total")) + 1).alias("score")
+    )
+    starts: dict[str, dict[int, Decimal]] = {}
+    for row in scored.groupBy("measure", "score").agg(F.min("value").alias("start")).collect():
+        starts.setdefault(row.measure, {})[row.score] = row.start
+    return starts
+
+
 # --- history -------------------------------------------------------------------------------
 
 STATE = ["store_id", "address_id", "active"]
@@ -204,6 +269,19 @@ SELECT c.customer_id, c.first_name || ' ' || coalesce(c.last_name, '') AS custom
 FROM rental_customer c LEFT JOIN homes h ON h.customer_id = c.customer_id LEFT JOIN best b ON b.customer_id = c.customer_id
 """
 
+CUSTOMER_SCORES_SQL = """
+WITH paid AS (SELECT customer_id, sum(amount) AS paid FROM (SELECT DISTINCT ON (payment_id) * FROM payment) GROUP BY 1),
+customers AS (
+  SELECT r.customer_id, max(r.rental_date) AS last_rental, count(*) AS rentals,
+         CAST(coalesce(any_value(p.paid), 0) AS DECIMAL(22,2)) AS paid
+  FROM rental r LEFT JOIN paid p ON p.customer_id = r.customer_id GROUP BY 1
+)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_rental) - 1) // count(*) OVER () AS INTEGER) AS recency,
+       CAST(1 + 5 * (rank() OVER (ORDER BY rentals) - 1) // count(*) OVER () AS INTEGER) AS frequency,
+       CAST(1 + 5 * (rank() OVER (ORDER BY paid) - 1) // count(*) OVER () AS INTEGER) AS monetary
+FROM customers
+"""
+
 CUSTOMER_HISTORY_SQL = """
 WITH states AS (
   SELECT DISTINCT ON (customer_id, last_update) customer_id, last_update, store_id, address_id, active FROM customer_changes

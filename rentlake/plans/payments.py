@@ -10,10 +10,10 @@ when every amount in the group is null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlake.functions import micros_between, utc_month
+from rentlake.functions import micros_between, utc_date, utc_month
 from rentlake.functions.timeparts import MICROS_PER_DAY
 from rentlake.operators import fixed_size, one_per_key, rental_copy, revenue_per_rental, top_k, unmatched
 
@@ -321,3 +321,63 @@ SELECT coalesce(r.staff_id, p.staff_id) AS staff_id, coalesce(r.month, p.month)
        coalesce(r.rentals, 0) AS rentals, coalesce(p.payments, 0) AS payments, p.paid
 FROM r FULL OUTER JOIN p ON r.staff_id = p.staff_id AND r.month = p.month
 """
+
+
+def payment_matches(payment: DataFrame, rental: DataFrame) -> DataFrame:
+    """Per payment without a valid rental, the customer's latest unpaid rental up to its date, or
+    nulls where there is none.
+
+    Unpaid rentals and stray payments of a customer are laid on one time line, in which the latest
+    rental so far is a running maximum. It runs over the days first and then inside each day, so
+    the time line of a customer with very many rentals is spread over tasks."""
+    stray = unmatched(distinct_payments(payment), rental, "rental_id")
+    unpaid = unmatched(rental, payment, "rental_id", distinct_keys=True)
+    events = unpaid.select(
+        "customer_id",
+        F.col("rental_date").alias("at"),
+        F.struct("rental_date", "rental_id").alias("rental"),
+        F.lit(None).cast("struct<payment_id:bigint,amount:decimal(12,2)>").alias("payment"),
+    ).unionByName(
+        stray.select(
+            "customer_id",
+            F.col("payment_date").alias("at"),
+            F.lit(None).cast("struct<rental_date:timestamp,rental_id:bigint>").alias("rental"),
+            F.struct("payment_id", "amount").alias("payment"),
+        )
+    )
+    # Few of all rows are left, and two branches read them.
+    events = events.withColumn("day", utc_date("at")).checkpoint()
+    days = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (
+        events.groupBy("customer_id", "day")
+        .agg(F.max("rental").alias("latest"))
+        .select("customer_id", "day", F.max("latest").over(days).alias("earlier"))
+    )
+    so_far = Window.partitionBy("customer_id", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        events.withColumn("same_day", F.max("rental").over(so_far))
+        .where("payment is not null")
+        .join(earlier, ["customer_id", "day"])
+        .withColumn("proposed", F.coalesce("same_day", "earlier"))
+        .select(
+            "payment.payment_id",
+            "customer_id",
+            F.col("at").alias("payment_date"),
+            "payment.amount",
+            F.col("proposed.rental_id").alias("proposed_rental_id"),
+            "proposed.rental_date",
+        )
+    )
+
+
+PAYMENT_MATCHES_SQL = """
+WITH stray AS (
+  SELECT DISTINCT ON (payment_id) payment_id, customer_id, payment_date, amount FROM payment p
+  WHERE NOT EXISTS (SELECT 1 FROM rental r WHERE r.rental_id = p.rental_id)
+), unpaid AS (
+  SELECT * FROM rental r WHERE NOT EXISTS (SELECT 1 FROM payment p WHERE p.rental_id = r.rental_id)
+)
+SELECT DISTINCT ON (s.payment_id) s.payment_id, s.customer_id, s.payment_date, s.amount, u.rental_id AS proposed_rental_id, u.rental_date
+FROM stray s LEFT JOIN unpaid u ON u.customer_id = s.customer_id AND u.rental_date <= s.payment_date
+ORDER BY s.payment_id, u.rental_date DESC, u.rental_id DESC
+"""

@@ -1,11 +1,13 @@
-"""What to stock and what to recommend: copies out at once, and films rented by the same people."""
+"""What to stock and what to recommend: copies out at once, demand ahead, and films rented by the same people."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlake.functions import utc_month
+from rentlake.functions import utc_date, utc_month
 
 # --- copies out at once ------------------------------------------------------------------
 
@@ -127,6 +129,36 @@ def films_also_rented(rental: DataFrame, inventory: DataFrame, k: int = 5) -> Da
     )
 
 
+# --- demand ahead --------------------------------------------------------------------------
+
+#: Weeks that a forecast looks back on at most.
+WEEKS_BACK = 26
+
+
+def rental_forecast(rental: DataFrame, inventory: DataFrame, first_day: str) -> DataFrame:
+    """Per film and store, the rentals to expect in the seven days from ``first_day`` on: the weekly
+    mean of the last half year, or of the time since the first rental if that is shorter.
+
+    A film goes out a few times a week at most in most stores, so one week says little about the next,
+    and a long mean misses by far less. Only rentals before ``first_day`` (UTC) are read."""
+    start = F.to_date(F.lit(first_day))
+    per_day = (
+        rental.where(F.col("rental_date") < F.lit(dt.datetime.fromisoformat(first_day).replace(tzinfo=dt.timezone.utc)))
+        .select("inventory_id", F.datediff(start, utc_date("rental_date")).alias("days_ago"))
+        .where(F.col("days_ago") <= 7 * WEEKS_BACK)
+    )
+    days = per_day.agg(F.max("days_ago")).scalar()
+    copies = inventory.where("film_id is not null").select("inventory_id", "film_id", "store_id")
+    per_copy = per_day.where("inventory_id is not null").groupBy("inventory_id").agg(F.count(F.lit(1)).alias("rentals"))
+    weeks = F.greatest(days, F.lit(7)) / 7  # greatest skips the null of an empty history
+    return (
+        copies.join(per_copy, "inventory_id", "left")
+        .groupBy("film_id", "store_id")
+        .agg(F.coalesce(F.sum("rentals"), F.lit(0)).alias("rentals"))
+        .select("film_id", "store_id", (F.col("rentals") / weeks).alias("forecast"))
+    )
+
+
 # --- the same results in plain SQL ---------------------------------------------------------
 
 FILM_STOCK_PEAKS_SQL = """

@@ -48,6 +48,10 @@ class Tables:
             reader = reader.schema(TABLES[name])
         return reader.parquet(f"{self.root}/{name}.parquet")
 
+    def as_delivered(self, name: str) -> DataFrame:
+        """The table with the columns and types that its files have."""
+        return self.spark.read.parquet(f"{self.root}/{name}.parquet")
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)

@@ -44,6 +44,8 @@ CASES = [
     ("staff_activity", payments.STAFF_ACTIVITY_SQL, False),
     ("revenue_by_country", customers.REVENUE_BY_COUNTRY_SQL, False),
     ("customer_profiles", customers.CUSTOMER_PROFILES_SQL, False),
+    ("customer_scores", customers.CUSTOMER_SCORES_SQL, False),
+    ("payment_matches", payments.PAYMENT_MATCHES_SQL, False),
     ("film_stock_peaks", stock.FILM_STOCK_PEAKS_SQL, False),
     ("films_also_rented", stock.FILMS_ALSO_RENTED_SQL, False),
     ("feed_page_latency", sales.FEED_PAGE_LATENCY_SQL, False),
