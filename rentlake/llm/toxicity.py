@@ -2,8 +2,9 @@
 
 Texts are TF-IDF vectors over the words and word beginnings that tell the labels apart. A
 text's nearest examples by exact cosine vote on its score, weighted by their cosine. The
-examples lie in an inverted index, so a text is compared with every example that shares a
-term with it, and costs nothing for the others.
+examples lie in blocks, and an inverted index holds each term's greatest weight in every block.
+That bounds the cosine of all examples in a block, so a text is compared only with the blocks that
+may hold one of its nearest examples, and none of those is missed.
 """
 
 from __future__ import annotations
@@ -26,9 +27,14 @@ WORDS = re.compile(r"[^\W\d_]+").findall
 MIN_RATIO = 19.5
 MIN_DOCS = 4
 
+#: Examples in a block of the index.
+BLOCK = 16
 
-#: Texts compared with the examples in one step.
-TEXTS_AT_ONCE = 64
+
+def _spans(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All positions from each start up to its end."""
+    sizes = ends - starts
+    return np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
 
 
 def terms_of(word: str) -> list[str]:
@@ -149,7 +155,7 @@ def _vectorizer(terms: list[str]):
 
 
 class ExampleIndex:
-    """Exact nearest examples by cosine, from the examples of each term."""
+    """Exact nearest examples by cosine, from the greatest weight of each term in blocks of examples."""
 
     #: Weight of the overall share of toxic texts beside the neighbours' votes.
     PRIOR_WEIGHT = 0.5
@@ -167,41 +173,28 @@ class ExampleIndex:
         vectors = [(*self.vector(e[0], e[1]), *e[2:]) for e in examples]
         self.blank = self._share([v for v in vectors if not len(v[0])])
         self.prior = self._share(vectors)
-        # Of equally near examples the first rows are taken; a mixed order favours neither label.
         vectors = sorted((v for v in vectors if len(v[0])), key=lambda v: (sorted(zip(v[0], v[1])), v[2]))
-        vectors = [vectors[i] for i in np.random.default_rng(0).permutation(len(vectors))]
+        # Of equally near examples the first in turn are taken; a mixed order favours neither label.
+        turns = np.random.default_rng(0).permutation(len(vectors))
+        # Examples with the same strongest terms lie in one block, which keeps its bound low.
+        strongest = [v[0][np.argsort(-v[1], kind="stable")][:4].tolist() for v in vectors]
+        order = sorted(range(len(vectors)), key=strongest.__getitem__)
+        vectors, self.turn = [vectors[i] for i in order], turns[order]
         self.toxic = np.array([v[2] for v in vectors], float)
         self.weight = np.array([v[3] for v in vectors], float)
         self.copies = np.array([v[4] for v in vectors], float)
         sizes = np.array([len(v[0]) for v in vectors], np.int64)
         self.start = np.concatenate([[0], np.cumsum(sizes)])
         self.term = np.concatenate([v[0] for v in vectors]) if vectors else np.zeros(0, np.int64)
-        value = np.concatenate([v[1] for v in vectors]) if vectors else np.zeros(0)
-        # For each term: its examples, and its weight in each.
-        order = np.argsort(self.term, kind="stable")
-        self.row_of, self.value_of = np.repeat(np.arange(len(vectors)), sizes)[order], value[order]
-        self.postings = np.searchsorted(self.term[order], np.arange(len(terms) + 1))
-        self.common: np.ndarray | None = None  # made where it is used, so that it needn't travel
-
-    #: Terms in this share of the examples or more are common.
-    COMMON = 1 / 30
-
-    def _common_cosines(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """What common terms add to the cosines, for several texts at once: a product of two
-        matrices takes a tenth of the time of adding to scattered places."""
-        if self.common is None:
-            often = np.flatnonzero(np.diff(self.postings) >= max(1, self.COMMON * len(self.toxic)))
-            self.place = np.full(len(self.terms), -1)
-            self.place[often] = np.arange(len(often))
-            self.common = np.zeros((len(often), len(self.toxic)))
-            for i, t in enumerate(often):
-                at = slice(self.postings[t], self.postings[t + 1])
-                self.common[i, self.row_of[at]] = self.value_of[at]
-        weights = np.zeros((len(texts), len(self.common)))
-        for row, (ids, values) in zip(weights, texts):
-            there = self.place[ids] >= 0
-            row[self.place[ids[there]]] = values[there]
-        return weights @ self.common
+        self.value = np.concatenate([v[1] for v in vectors]) if vectors else np.zeros(0)
+        self.blocks = -(-len(vectors) // BLOCK)
+        # For each term: the blocks that hold it, and its greatest weight in each.
+        place = self.term * self.blocks + np.repeat(np.arange(len(vectors)) // BLOCK, sizes)
+        places, at = np.unique(place, return_inverse=True)
+        self.greatest = np.zeros(len(places))
+        np.maximum.at(self.greatest, at, self.value)
+        self.block_of = places % max(1, self.blocks)
+        self.postings = np.searchsorted(places, np.arange(len(terms) + 1) * self.blocks)
 
     @staticmethod
     def _share(vectors: list[tuple]) -> float:
@@ -213,35 +206,39 @@ class ExampleIndex:
         values = (1 + np.log(np.array(counts, float))) * self.idf[ids] if len(ids) else np.zeros(0)
         return ids, values / (np.linalg.norm(values) or 1.0)
 
-    def nearest(self, ids: np.ndarray, values: np.ndarray, cosines: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and cosines of the nearest examples that share a term, nearest first. ``cosines`` holds
-        what common terms add, if that is known."""
-        if cosines is None:
-            cosines = self._common_cosines([(ids, values)])[0]
-        rare = self.place[ids] < 0
-        for t, v in zip(ids[rare], values[rare]):
-            at = slice(self.postings[t], self.postings[t + 1])
-            cosines[self.row_of[at]] += v * self.value_of[at]
-        rows = np.flatnonzero(cosines)
-        if len(rows) > self.neighbours:
-            least = np.partition(cosines[rows], -self.neighbours)[-self.neighbours]
-            rows = rows[cosines[rows] >= least - 1e-12]
-        near = np.round(cosines[rows], 12)  # equal examples may differ by the order of additions
-        order = np.lexsort((rows, -near))[: self.neighbours]
+    def nearest(self, ids: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and cosines of the nearest examples that share a term, nearest first.
+
+        A block's bound is the cosine of an example with the block's greatest weight of every term.
+        Blocks are opened by falling bound, until it is below the last cosine that counts."""
+        rows, cosines, least = np.zeros(0, np.int64), np.zeros(0), 0.0
+        held = self.postings[ids + 1] - self.postings[ids]
+        at = _spans(self.postings[ids], self.postings[ids + 1])
+        bounds = np.bincount(self.block_of[at], np.repeat(values, held) * self.greatest[at], self.blocks)
+        waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
+        query = np.zeros(len(self.terms))
+        query[ids] = values
+        opened = 2
+        while len(waiting := waiting[bounds[waiting] >= least - 1e-9]):
+            some, waiting = waiting[:opened], waiting[opened:]
+            opened *= 2
+            inside = _spans(some * BLOCK, np.minimum((some + 1) * BLOCK, len(self.toxic)))
+            first, last = self.start[inside], self.start[inside + 1]
+            at = _spans(first, last)
+            found = np.add.reduceat(query[self.term[at]] * self.value[at], np.cumsum(last - first) - (last - first))
+            rows, cosines = np.concatenate([rows, inside[found > 0]]), np.concatenate([cosines, found[found > 0]])
+            if len(rows) > self.neighbours:
+                least = np.partition(cosines, -self.neighbours)[-self.neighbours]
+                near = cosines >= least - 1e-9
+                rows, cosines = rows[near], cosines[near]
+        near = np.round(cosines, 12)  # equal examples may differ by the order of additions
+        order = np.lexsort((self.turn[rows], -near))[: self.neighbours]
         return rows[order], near[order]
 
-    def scores(self, counted: list[Counter]) -> Iterator[tuple[float, list[str]]]:
-        """Score and evidence of each text, from its counts of terms."""
-        for i in range(0, len(counted), TEXTS_AT_ONCE):
-            texts = [self.vector(list(c.keys()), list(c.values())) for c in counted[i : i + TEXTS_AT_ONCE]]
-            for (ids, values), cosines in zip(texts, self._common_cosines(texts)):
-                yield self._score(ids, values, cosines)
-
     def score(self, counts: Counter) -> tuple[float, list[str]]:
-        return next(self.scores([counts]))
-
-    def _score(self, ids: np.ndarray, values: np.ndarray, cosines: np.ndarray) -> tuple[float, list[str]]:
-        rows, cosines = self.nearest(ids, values, cosines)
+        """Score and evidence of a text, from its counts of terms."""
+        ids, values = self.vector(list(counts.keys()), list(counts.values()))
+        rows, cosines = self.nearest(ids, values)
         if not len(rows):
             return self.blank, []
         # Each copy is a neighbour of its own, until there are enough; equally near ones share the last places.
@@ -262,7 +259,7 @@ def _scorer(index):
         examples: ExampleIndex = index.value
         vocabulary = Vocabulary(examples.terms)
         for batch in batches:
-            found = list(examples.scores([vocabulary.counts(t) for t in batch.pop("text")]))
+            found = [examples.score(vocabulary.counts(t)) for t in batch.pop("text")]
             batch["score"] = [f[0] for f in found]
             batch["evidence"] = [f[1] for f in found]
             yield batch
