@@ -55,18 +55,6 @@ def top_actors_by_rentals_by_id(
     return top_k(per_actor, k, [F.desc("rental_count"), F.asc("actor_id")])
 
 
-TOP_ACTORS_BY_RENTALS_BY_ID_SQL = """
-SELECT a.actor_id, concat(a.first_name, ' ', a.last_name) AS actor_name, count(*) AS rental_count
-FROM rental r
-JOIN inventory i ON i.inventory_id = r.inventory_id
-JOIN film_actor fa ON fa.film_id = i.film_id
-JOIN actor a ON a.actor_id = fa.actor_id
-GROUP BY a.actor_id, actor_name
-ORDER BY rental_count DESC, a.actor_id
-LIMIT 10
-"""
-
-
 def _per_category(per_film_measures: DataFrame, film_category: DataFrame, category: DataFrame, measures: list[str]) -> DataFrame:
     per_cat = (
         per_film_measures.join(film_category.select("film_id", "category_id"), "film_id")

@@ -54,7 +54,7 @@ def validate_requests(load_requests: DataFrame) -> DataFrame:
 
 
 def _landing_plan(load_requests: DataFrame, api_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(manifest, data pages to land) for every request.
+    """(manifest, data pages to land, without their bodies) for every request.
 
     An accepted request's run is the responses whose run_id is its request_id, walked
     as in ``sales.run_outcome``; its data pages before the stop are landed.
@@ -68,14 +68,13 @@ def _landing_plan(load_requests: DataFrame, api_pages: DataFrame) -> tuple[DataF
     )
     walked = sales.walked_data_pages(pages, walks, accepted.select(F.col("request_id").alias("run_id")))
     landed = (
-        sales.with_bodies(walked, api_pages)
-        .join(accepted.withColumnRenamed("request_id", "run_id"), "run_id")
+        walked.join(accepted.withColumnRenamed("request_id", "run_id"), "run_id")
         .select(
             F.col("run_id").alias("request_id"),
             "raw_dir",
             "date",
             "page",
-            "body",
+            "attempt",
             F.concat(F.col("raw_dir"), F.lit("/"), F.col("date"), F.lit("_"), F.col("page").cast("string"), F.lit(".json")).alias("path"),
         )
     )
@@ -115,20 +114,20 @@ def _landing_plan(load_requests: DataFrame, api_pages: DataFrame) -> tuple[DataF
 
 
 def final_raw_files(landed: DataFrame, manifest: DataFrame) -> DataFrame:
-    """The files left after applying the requests in request order: each file holds the
-    body of the newest request that wrote it, and a successful reload removes the
-    higher-numbered pages of earlier runs of its date. Each file is written once.
+    """The files left after applying the requests in request order, each with the response
+    that it holds (``run_id, page, attempt``): that of the newest request that wrote it. A successful
+    reload removes the higher-numbered pages of earlier runs of its date.
 
     Folders are compared after collapsing repeated slashes, since ``raw/x/`` and
     ``raw/x`` name the same place."""
     folder = F.regexp_replace(F.col("raw_dir"), "/+$", "")
     writes = landed.select(
-        "request_id", folder.alias("folder"), "date", "page", "body",
+        "request_id", folder.alias("folder"), "date", "page", "attempt",
         F.regexp_replace(F.col("path"), "/{2,}", "/").alias("file"),
     )
     newest = writes.groupBy("folder", "date", "page", "file").agg(
-        F.max_by(F.struct("request_id", "body"), "request_id").alias("_w")
-    ).select("folder", "date", "page", "file", F.col("_w.request_id").alias("request_id"), F.col("_w.body").alias("body"))
+        F.max(F.struct("request_id", "attempt")).alias("_w")
+    ).select("folder", "date", "page", "file", "_w.request_id", "_w.attempt")
     ok_reloads = (
         manifest.where(F.col("status") == "ok")
         .select("request_id", F.col("n_files").alias("later_pages"))
@@ -138,7 +137,9 @@ def final_raw_files(landed: DataFrame, manifest: DataFrame) -> DataFrame:
     removed = newest.join(ok_reloads, ["folder", "date"]).where(
         (F.col("later_id") > F.col("request_id")) & (F.col("later_pages") < F.col("page"))
     ).select("file")
-    return newest.join(removed.distinct(), "file", "left_anti").select(F.col("file").alias("path"), "body")
+    return newest.join(removed.distinct(), "file", "left_anti").select(
+        F.col("request_id").alias("run_id"), "page", "attempt", F.col("file").alias("path")
+    )
 
 
 def land_raw_pages(spark: SparkSession, load_requests: DataFrame, api_pages: DataFrame, base_dir: str) -> DataFrame:
@@ -147,7 +148,8 @@ def land_raw_pages(spark: SparkSession, load_requests: DataFrame, api_pages: Dat
     (request_id, feed, date, status, n_files, files, error)."""
     manifest, landed = _landing_plan(load_requests, api_pages)
     named_files.register(spark)
-    final_raw_files(landed, manifest).write.format(named_files.FORMAT).mode("append").option("base", base_dir).save()
+    files = sales.with_bodies(final_raw_files(landed, manifest), api_pages).select("path", "body")
+    files.write.format(named_files.FORMAT).mode("append").option("base", base_dir).save()
     return manifest
 
 

@@ -6,9 +6,12 @@ from __future__ import annotations
 import datetime as dt
 import json
 import random
+from collections import Counter, defaultdict
 
+from rentlake import jobs
 from rentlake.plans import sales
 from rentlake.schemas import API_PAGES
+from tests.compare import duck
 
 END = json.dumps({"message": "You requested page that doesn't exist"})
 
@@ -153,3 +156,16 @@ def test_decode_matches_python(spark):
         for r in sales.decode_json_pages(df).collect()
     }
     assert got == want
+
+
+def test_top_actors_equal_a_plain_count(spark, sf001):
+    """Over the whole tables: each rental adds one for every cast row of the rented film, repeated ones too."""
+    con = duck(sf001)
+    films = dict(con.execute("SELECT inventory_id, film_id FROM inventory").fetchall())
+    cast = defaultdict(list)
+    for film, person in con.execute("SELECT film_id, actor_id FROM film_actor WHERE film_id IS NOT NULL").fetchall():
+        cast[film].append(person)
+    counts = Counter(person for (copy,) in con.execute("SELECT inventory_id FROM rental").fetchall() for person in cast[films.get(copy)])
+    known = {row[0] for row in con.execute("SELECT actor_id FROM actor").fetchall()}
+    expected = sorted((-n, person) for person, n in counts.items() if person in known)[:10]
+    assert [(-r.rental_count, r.actor_id) for r in jobs.top_actors_by_rentals_by_id(spark, sf001).collect()] == expected

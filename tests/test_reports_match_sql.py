@@ -22,7 +22,6 @@ CASES = [
     ("actor_namesakes", catalog.ACTOR_NAMESAKES_SQL, False),
     ("duplicate_titles", catalog.DUPLICATE_TITLES_SQL, False),
     ("orphan_bridge_rows", catalog.ORPHAN_BRIDGE_ROWS_SQL, False),
-    ("top_actors_by_rentals_by_id", activity.TOP_ACTORS_BY_RENTALS_BY_ID_SQL, True),
     ("category_rental_counts", activity.CATEGORY_RENTAL_COUNTS_SQL, True),
     ("rental_duration_by_category", activity.RENTAL_DURATION_BY_CATEGORY_SQL, False),
     ("film_rental_counts", activity.FILM_RENTAL_COUNTS_SQL, False),
