@@ -81,7 +81,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates the two star steps of Kiveris et al. (2014): neighbours above a node link to
     its least neighbour, then those below it do. Every step is a minimum per node and a
     join, so a hub's neighbours never gather in one list, and the number of rounds grows
-    with the logarithm of the graph's size. Each round is checkpointed.
+    with the logarithm of the graph's size. Each round is checkpointed. Joins are shuffled
+    at any size, since broadcasts of many rounds would add up in the driver's memory.
     """
     edges = (
         links.where("a <> b")
@@ -104,10 +105,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    return both.where("b > a").join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("a").agg(F.min("b").alias("m"))
-    below = edges.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    below = edges.join(least.hint("merge"), "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return below.unionByName(least.select("a", F.col("m").alias("b"))).distinct()

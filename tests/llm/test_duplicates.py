@@ -5,7 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from rentlake.llm.common import connected_components
+from rentlake.llm.common import _large_star, _small_star, connected_components
 from rentlake.llm.simhash_dedup import close_pairs, fingerprint, keep_one_of_each, simhash_groups
 from rentlake.llm.vector_dedup import embedding_groups
 
@@ -57,6 +57,13 @@ def test_variants_of_fingerprints_are_never_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_links_are_never_broadcast(spark):
+    links = spark.range(50).selectExpr("id + 1 as a", "id as b")
+    for step in (_large_star, _small_star):
+        plan = step(links)._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_fingerprint_is_the_majority_of_spark_hashes(spark):
     text = "One two\tTHREE four five six\nseven É é one two three"
     words = ["one", "two", "three", "four five", "six", "seven", "É", "é", "one", "two", "three"]
