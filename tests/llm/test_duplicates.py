@@ -5,6 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from rentlake.llm import vector_dedup
 from rentlake.llm.common import _large_star, _small_star, connected_components
 from rentlake.llm.simhash_dedup import close_pairs, fingerprint, keep_one_of_each, simhash_groups
 from rentlake.llm.vector_dedup import embedding_groups
@@ -89,6 +90,20 @@ def test_groups_of_odd_documents(spark):
     assert simhash_groups(spark, docs.limit(0)).count() == 0
 
 
+def test_vectors_out_of_reach_are_found_without_wide_beams(monkeypatch):
+    exact = vector_dedup.unit(np.random.default_rng(4).normal(size=(2000, 8)))
+    no_neighbours = [np.full((2000, 24), -1, np.int32)]
+    widths, beam = [], vector_dedup.Graph.beam
+    monkeypatch.setattr(vector_dedup.Graph, "beam", lambda g, q, e, width, level: widths.append(width) or beam(g, q, e, width, level))
+    found = set()
+    for q, v in vector_dedup.Graph(exact, no_neighbours, np.arange(2000)).near(exact, 0.95):
+        pairs = set(zip(q.tolist(), v.tolist()))
+        assert not pairs & found
+        found |= pairs
+    assert found == {tuple(p) for p in np.argwhere(exact @ exact.T >= 0.95).tolist()}
+    assert max(widths) <= vector_dedup.WIDEST_BEAM
+
+
 def test_embeddings_against_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(300, 16))
