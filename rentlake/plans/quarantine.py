@@ -56,24 +56,27 @@ def load_quarantine(spark: SparkSession, api_pages: DataFrame, table: str) -> Da
     The rejects of a feed-day's newest ok run replace what its partition held, also if there are
     none; days without a newer ok run stay as they are. Each stored day has one more row, without a
     record, that says which run it is from: it empties a day, and keeps an older run from replacing
-    a newer one."""
+    a newer one. All feeds share a date's folder, since rejects are few and feeds may be many."""
     ship_library()
     pages, walks = sales.run_walks(api_pages)
     runs = sales.loaded_runs(sales.run_outcomes(pages, walks))
-    if matching_paths(spark, table):
-        stored = spark.read.schema(COLUMNS).parquet(table).where("position < 0")
-        held = stored.select("feed", "request_date", F.col("run_id").alias("held"))
+    stored = spark.read.schema(COLUMNS).parquet(table) if matching_paths(spark, table) else None
+    if stored is not None:
+        held = stored.where("position < 0").select("feed", "request_date", F.col("run_id").alias("held"))
         runs = runs.join(held, ["feed", "request_date"], "left").where("held is null or held < run_id").drop("held")
     runs = runs.checkpoint()
     data = sales.with_bodies(sales.walked_data_pages(pages, walks, runs), api_pages).join(runs, "run_id")
     marks = runs.selectExpr(
         "run_id", "0 as page", "-1 as position", "string(null) as reject_reason", "string(null) as record", "feed", "request_date"
     )
+    rows = data.mapInPandas(_rejects, COLUMNS).unionByName(marks)
+    if stored is not None:  # the other feeds of the dates written
+        dates = runs.select("request_date").distinct()
+        others = stored.join(dates, "request_date", "left_semi").join(runs, ["feed", "request_date"], "left_anti")
+        rows = rows.unionByName(others)
     (
-        data.mapInPandas(_rejects, COLUMNS)
-        .unionByName(marks)
-        .hint("rebalance", "feed", "request_date")
-        .write.partitionBy("feed", "request_date")
+        rows.hint("rebalance", "request_date")
+        .write.partitionBy("request_date")
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .parquet(table)

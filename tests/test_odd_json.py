@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from rentlake.plans import quarantine, sales
 
@@ -61,6 +62,18 @@ def test_newer_runs_replace_their_day(spark, tmp_path):
     assert load(run(3, [9], "d1"), run(6, [3], "d2")) == [("d2", 6, "3")]  # older and repeated runs change nothing
 
 
+def test_feeds_share_the_folder_of_a_date(spark, tmp_path):
+    def load(*runs):
+        pages = [p for n, _, records in runs for p in (_page(n, 1, json.dumps(records)), _page(n, 2, '{"message": "end"}', 404))]
+        feeds = F.create_map(*[F.lit(x) for n, feed, _ in runs for x in (n, feed)])
+        df = spark.createDataFrame(pages, PAGES).withColumn("feed", feeds[F.col("run_id").cast("int")])
+        return sorted((r.feed, r.run_id, r.record) for r in quarantine.load_quarantine(spark, df, f"{tmp_path}/backlog").collect())
+
+    assert load((5, "a", [1]), (6, "b", [2])) == [("a", 5, "1"), ("b", 6, "2")]
+    assert load((7, "a", [3])) == [("a", 7, "3"), ("b", 6, "2")]
+    assert len(list(tmp_path.glob("backlog/request_date=*"))) == 1
+
+
 def test_a_day_without_end_is_never_cut_short(spark):
     from rentlake.plans import ingestion
 
