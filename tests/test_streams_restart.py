@@ -60,6 +60,14 @@ def test_sales_feed_restart_matches_batch(spark):
     assert same_rows(rows_of_spark(sales_feed.read_daily_totals(spark, work)), want_totals, ordered=False)
 
 
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    spark.range(40).repartition(4).write.parquet(f"{tmp_path}/numbers.parquet")
+    batches = []
+    stream = Tables(spark, str(tmp_path)).stream("numbers").writeStream.foreachBatch(lambda df, n: batches.append(df.count()))
+    stream.option("checkpointLocation", f"{tmp_path}/progress").trigger(availableNow=True).start().awaitTermination()
+    assert batches == [40]
+
+
 def test_category_revenue_restart_matches_batch(spark):
     data = os.path.join(data_root(), "sf0.01")
     t = Tables(spark, data)
