@@ -59,6 +59,16 @@ def _previous_snapshot(spark: SparkSession, out_dir: str, batch_id: int) -> Data
     return spark.read.schema("category_name string, paid decimal(22,2)").parquet(f"{out_dir}/batch_id={max(earlier)}")
 
 
+def paid_per_category(per_rental: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The money of a micro-batch's rentals per category. The join is shuffled at any size:
+    broadcasts would send every micro-batch's rentals through the driver."""
+    return (
+        per_rental.join(mapping.hint("merge"), ["id_range", "rental_id"])
+        .groupBy("category_name")
+        .agg(F.sum("paid").cast("decimal(22,2)").alias("paid"))
+    )
+
+
 def start_category_revenue(
     payments: DataFrame,
     map_path: str,
@@ -81,11 +91,7 @@ def start_category_revenue(
         # A handful of range numbers reaches the driver, to prune the map's folders.
         ranges = [r[0] for r in per_rental.select("id_range").distinct().collect()]
         mapping = spark.read.parquet(map_path).where(F.col("id_range").isin(ranges))
-        delta = (
-            per_rental.join(mapping, ["id_range", "rental_id"])
-            .groupBy("category_name")
-            .agg(F.sum("paid").cast("decimal(22,2)").alias("paid"))
-        )
+        delta = paid_per_category(per_rental, mapping)
         totals = (
             _previous_snapshot(spark, out_dir, batch_id)
             .unionByName(delta)

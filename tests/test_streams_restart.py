@@ -68,6 +68,13 @@ def test_small_files_share_a_micro_batch(spark, tmp_path):
     assert batches == [40]
 
 
+def test_rentals_of_a_micro_batch_are_never_broadcast(spark):
+    rentals = spark.range(9).selectExpr("id as rental_id", "0L as id_range", "cast(id as decimal(12,2)) as paid")
+    mapping = spark.range(9).selectExpr("id as rental_id", "0L as id_range", "'x' as category_name")
+    plan = cr.paid_per_category(rentals, mapping)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_category_revenue_restart_matches_batch(spark):
     data = os.path.join(data_root(), "sf0.01")
     t = Tables(spark, data)
