@@ -37,6 +37,16 @@ def test_no_cartesian_products(spark, name):
     assert "BroadcastNestedLoopJoin" not in text
 
 
+def test_payments_without_rental_id_stay_out_of_the_join(spark):
+    from rentlake.plans import payments
+
+    t = Tables(spark, sf())
+    plan = payments.stray_payments(t.payment, t.rental)._jdf.queryExecution().optimizedPlan().toString()
+    union, join = plan.index("Union"), plan.index("Join LeftAnti")
+    assert union < join < plan.index("Filter isnotnull(rental_id")
+    assert "Filter isnull(rental_id" in plan
+
+
 def scan_metadata(df) -> dict:
     leaf = df._jdf.queryExecution().executedPlan().collectLeaves().head()
     meta = leaf.metadata()
