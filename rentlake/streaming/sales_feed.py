@@ -19,6 +19,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from rentlake.plans import ingestion, sales
 from rentlake.schemas import API_PAGES
 from rentlake.sinks.tables import empty_purchase_days, read_purchases_avro, write_purchases_avro
+from rentlake.sources.tables import matching_paths
 
 LANDING_SCHEMA = StructType([*API_PAGES.fields, StructField("batch_id", LongType())])
 
@@ -45,12 +46,17 @@ def refresh_days(spark: SparkSession, responses: DataFrame, work_dir: str, recor
         write_purchases_avro(chosen_records, f"{work_dir}/records")
         empty_purchase_days(chosen.where("no_records"), f"{work_dir}/records")
     if totals:
+        # One row per feed-day: all feeds share a date's folder, and those not touched are kept.
+        rows, stored = sales.daily_sales_totals(history), f"{work_dir}/daily_totals"
+        if matching_paths(spark, stored):
+            same_dates = read_daily_totals(spark, work_dir).where(F.col("request_date").isin(dates))
+            rows = rows.unionByName(same_dates.join(touched, ["feed", "request_date"], "left_anti"))
         (
-            sales.daily_sales_totals(history)
+            rows.hint("rebalance", "request_date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("feed", "request_date")
-            .parquet(f"{work_dir}/daily_totals")
+            .partitionBy("request_date")
+            .parquet(stored)
         )
 
 

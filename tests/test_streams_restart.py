@@ -58,6 +58,7 @@ def test_sales_feed_restart_matches_batch(spark):
     assert same_rows(rows_of_spark(sales_feed.read_records(spark, work)), want_records, ordered=False)
     want_totals = rows_of_spark(sales.daily_sales_totals(api_pages))
     assert same_rows(rows_of_spark(sales_feed.read_daily_totals(spark, work)), want_totals, ordered=False)
+    assert not [f for f in os.listdir(f"{work}/daily_totals") if f.startswith("feed=")]  # one folder a date, not one a row
 
 
 def test_small_files_share_a_micro_batch(spark, tmp_path):
