@@ -78,8 +78,10 @@ def film_stock_peaks(inventory: DataFrame, rental: DataFrame) -> DataFrame:
 
 # --- films rented by the same people -------------------------------------------------------
 
-#: Films of one customer that one task pairs with all of that customer's films.
+#: Films of one customer that travel in one row.
 FILMS_AT_ONCE = 200
+#: Pairs of films that one task counts, as long as no film alone has more.
+PAIRS_AT_ONCE = 4_000_000
 
 
 def films_also_rented(rental: DataFrame, inventory: DataFrame, k: int = 5) -> DataFrame:
@@ -87,8 +89,11 @@ def films_also_rented(rental: DataFrame, inventory: DataFrame, k: int = 5) -> Da
     the customers of either. Only films with two or more shared customers count.
 
     Such a pair has a customer besides the one who rented the most films, so that one's films
-    need no pairing, however many they are: they only add one to pairs that others make. The films
-    of other busy customers are paired in blocks that different tasks take."""
+    need no pairing, however many they are: they only add one to pairs that others make.
+
+    The films are dealt into blocks. A block gets the whole film list of every customer who rented one
+    of its films, makes the pairs, counts them and ranks them. So lists are shuffled, once for
+    a block, and never the pairs, whose number grows with the square of a list."""
     rented = (
         rental.where("inventory_id is not null")
         .select("customer_id", "inventory_id")
@@ -98,14 +103,8 @@ def films_also_rented(rental: DataFrame, inventory: DataFrame, k: int = 5) -> Da
         .distinct()
         .checkpoint()
     )
-    per_customer = rented.groupBy("customer_id").agg(F.count(F.lit(1)).alias("films"))
+    per_customer = rented.groupBy("customer_id").agg(F.count(F.lit(1)).alias("films")).checkpoint()
     busiest = per_customer.orderBy(F.desc("films"), "customer_id").limit(1)
-    others = rented.join(busiest, "customer_id", "left_anti").join(per_customer, "customer_id")
-    blocks = F.ceil(F.col("films") / FILMS_AT_ONCE).cast("int")
-    one = others.select("customer_id", F.pmod(F.xxhash64("film_id"), blocks).cast("int").alias("block"), F.col("film_id").alias("a"))
-    two = others.select("customer_id", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.col("film_id").alias("b"))
-    pairs = one.join(two, ["customer_id", "block"]).where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("met"))
-
     of_busiest = rented.join(busiest.select("customer_id"), "customer_id", "left_semi").select("film_id", F.lit(1).alias("busiest"))
     films = (
         rented.groupBy("film_id")
@@ -113,18 +112,37 @@ def films_also_rented(rental: DataFrame, inventory: DataFrame, k: int = 5) -> Da
         .join(of_busiest, "film_id", "left")
         .select("film_id", "renters", F.coalesce("busiest", F.lit(0)).alias("busiest"))
     )
-    known = pairs
-    for side in ("a", "b"):
-        known = known.join(films.select(*[F.col(c).alias(f"{c}_{side}") for c in films.columns]), F.col(side) == F.col(f"film_id_{side}"))
-    shared = F.col("met") + F.col("busiest_a") * F.col("busiest_b")
-    counted = known.withColumn("shared", shared).where("shared >= 2")
-    similarity = F.col("shared") / (F.col("renters_a") + F.col("renters_b") - F.col("shared"))
-    both = counted.select("shared", similarity.alias("similarity"), F.inline(F.array(
-        F.struct(F.col("a").alias("film_id"), F.col("b").alias("other_film_id")),
-        F.struct(F.col("b").alias("film_id"), F.col("a").alias("other_film_id")),
-    )))
-    nearest = Window.partitionBy("film_id").orderBy(F.desc("similarity"), "other_film_id")
-    return both.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).select(
+    others = per_customer.join(busiest, "customer_id", "left_anti")
+    pairs = others.agg(F.sum(F.col("films").cast("double") * F.col("films"))).first()[0] or 0
+    blocks = int(pairs // PAIRS_AT_ONCE) + 1
+
+    part = F.pmod(F.xxhash64("film_id"), F.ceil(F.col("films") / FILMS_AT_ONCE))
+    block = F.pmod(F.xxhash64("film_id", F.lit("block")), F.lit(blocks)).cast("int")
+    listed = rented.join(others, "customer_id").join(films, "film_id").select(
+        "customer_id", part.alias("part"), block.alias("block"), F.struct("film_id", "renters", "busiest").alias("film")
+    )
+    one = listed.groupBy("customer_id", "block").agg(F.collect_list("film").alias("one"))
+    two = listed.groupBy("customer_id", "part").agg(F.collect_list("film").alias("two"))
+    # Arrays of numbers take a third of the room that an array of structs does.
+    lists = one.join(two, "customer_id").select("block", "one", *[F.col(f"two.{c}").alias(c) for c in films.columns])
+    shared = F.col("met") + F.col("by_busiest")
+    counted = (
+        lists.repartitionById(blocks, "block")
+        .select("block", F.explode("one").alias("a"), *films.columns)
+        .select("block", "a", F.explode(F.arrays_zip(*films.columns)).alias("b"))
+        .where("a.film_id <> b.film_id")
+        .select(
+            "block", F.col("a.film_id").alias("film_id"), F.col("b.film_id").alias("other_film_id"),
+            (F.col("a.renters") + F.col("b.renters")).alias("renters"), (F.col("a.busiest") * F.col("b.busiest")).alias("busiest"),
+        )
+        .groupBy("block", "film_id", "other_film_id")
+        .agg(F.count(F.lit(1)).alias("met"), F.max("renters").alias("renters"), F.max("busiest").alias("by_busiest"))
+        .withColumn("shared", shared)
+        .where("shared >= 2")
+        .withColumn("similarity", F.col("shared") / (F.col("renters") - F.col("shared")))
+    )
+    nearest = Window.partitionBy("film_id", "block").orderBy(F.desc("similarity"), "other_film_id")
+    return counted.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).select(
         "film_id", "rank", "other_film_id", "shared", "similarity"
     )
 

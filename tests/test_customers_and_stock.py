@@ -83,6 +83,22 @@ def test_films_also_rented_with_busy_customers(spark, monkeypatch):
     assert sorted(map(tuple, got.collect())) == sorted(expected)
 
 
+def test_films_also_rented_in_many_blocks(spark, monkeypatch):
+    rng = random.Random(5)
+    copies = spark.createDataFrame([(i, i) for i in range(40)], "inventory_id long, film_id long")
+    rentals = spark.createDataFrame([(i, START, rng.randrange(40), rng.randrange(1, 15), None, 1) for i in range(250)], RENTALS)
+    whole = sorted(stock.films_also_rented(rentals, copies).collect())
+    monkeypatch.setattr(stock, "PAIRS_AT_ONCE", 100)
+    assert whole and sorted(stock.films_also_rented(rentals, copies).collect()) == whole
+
+
+def test_films_also_rented_shuffles_no_pairs(spark):
+    copies = spark.createDataFrame([(1, 1), (2, 2)], "inventory_id long, film_id long")
+    rentals = spark.createDataFrame([(i, START, 1 + i % 2, i // 2, None, 1) for i in range(8)], RENTALS)
+    plan = stock.films_also_rented(rentals, copies)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Exchange")  # printed from the result down
+
+
 def test_facts_replace_only_the_loaded_months(spark, tmp_path):
     table = f"{tmp_path}/facts"
 
