@@ -91,10 +91,13 @@ def read_purchases_avro(spark: SparkSession, path: str) -> DataFrame:
 
 def write_sales_csv(records: DataFrame, path: str) -> None:
     """Write (feed, year, month, day, client, purchase_date, product, price) as CSV with a
-    header under ``feed=/year=/month=/day=``, replacing only the days present."""
+    header under ``feed=/year=/month=/day=``, replacing only the days present.
+
+    Rows are rebalanced by month, not by day: one task then makes a feed's month folder with all its
+    days, and the commit moves it whole, instead of every task making that folder for a day or two."""
     (
         records.select("feed", "year", "month", "day", "client", "purchase_date", "product", "price")
-        .hint("rebalance", "feed", "year", "month", "day")
+        .hint("rebalance", "feed", "year", "month")
         .write.options(**CSV_OPTIONS)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("feed", "year", "month", "day")
