@@ -285,7 +285,8 @@ def load_sales_csv_resumable(
     """
     ledger = f"{out_dir}/_loaded_days"
     pages, walks = sales.run_walks(api_pages)
-    outcomes = sales.run_outcomes(pages, walks)
+    # One row per run, which every batch uses several times.
+    outcomes = sales.run_outcomes(pages, walks).checkpoint()
     runs = sales.loaded_runs(outcomes)
     ledger_schema = "feed string, request_date string, run_id bigint"
     if matching_paths(spark, ledger):
